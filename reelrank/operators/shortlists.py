@@ -1,0 +1,130 @@
+"""Nearly the best movies of each user, at a fraction of the cost of scoring the whole catalog.
+
+Users are grouped by taste, that is by the direction of their vectors. Each taste gets a shortlist:
+the movies that its centre scores almost as high as its own best ones. A user is scored against
+that shortlist only. How wide "almost" must be is measured on a sample of users whose exact lists
+are known, so the recall holds for any model; a model without structure just gets long shortlists.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbers import COMPARISON_SCALE, uniform_draw
+from reelrank.functions.vectors import is_nonzero, to_lists, to_matrix, unit_rows
+from reelrank.operators.ranking import flatten
+from reelrank.operators.top_movies import best_per_tile, blocks_for, merge_lists, tiled, top_movies
+from reelrank.sources.models import FactorModel
+from reelrank.sources.scratch import materialize
+
+# These bound the sample: at most 1024 * 16 + 1000 users, whatever the size of the model.
+MAX_TASTES = 1024
+SAMPLE_PER_TASTE = 16
+CALIBRATION_USERS = 1000
+
+CLUSTERING_STEPS = 8
+
+
+def nearly_top_movies(model: FactorModel, length: int, recall: float, seed: int) -> DataFrame:
+    """``(uid, recs)`` with exact scores, holding about the share ``recall`` of the true lists' entries.
+
+    Users whose shortlist cannot fill a list are searched exactly.
+    """
+    users = model.users.where(is_nonzero("features")).select("uid", "features")
+    movies = model.movies.select("mid", "features")
+    n_users = users.count()
+    n_tastes = min(MAX_TASTES, math.isqrt(n_users) // 2, n_users // (4 * SAMPLE_PER_TASTE))
+    if n_tastes < 2:
+        return top_movies(model, length)
+
+    n_clustered = n_tastes * SAMPLE_PER_TASTE
+    sample = users.orderBy(uniform_draw(seed, "uid")).limit(n_clustered + min(CALIBRATION_USERS, n_users // 4))
+    directions = unit_rows(to_matrix(sample.toArrow()["features"]))
+    centres = _centres(directions[:n_clustered], n_tastes)
+    floors = _calibrated_floors(centres, directions[n_clustered:], movies, length, recall)
+
+    found = materialize(_search(_with_taste(users, centres), _shortlisted(movies, centres, floors), length))
+    full = found.where(F.size("recs") == length)
+    return full.unionByName(top_movies(FactorModel(users.join(full, "uid", "left_anti"), movies), length))
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T).argmax(axis=1)
+
+
+def _centres(directions: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means on a random sample."""
+    centres = directions[:count]
+    for _ in range(CLUSTERING_STEPS):
+        sums = centres.copy()
+        np.add.at(sums, _nearest(directions, centres), directions)
+        centres = unit_rows(sums)
+    return centres
+
+
+def _calibrated_floors(
+    centres: np.ndarray, probes: np.ndarray, movies: DataFrame, length: int, recall: float
+) -> np.ndarray:
+    """Per taste, the score from its centre that a movie needs to be shortlisted.
+
+    It is the lowest score in the centre's own list, less a margin that is just wide enough for the
+    wanted share of the probe users' true movies.
+    """
+    queries = np.vstack([centres, probes])
+    asked = pa.table({"uid": np.arange(len(queries)), "features": to_lists(queries)})
+    lists = top_movies(FactorModel(movies.sparkSession.createDataFrame(asked), movies), length)
+    best = flatten(lists).join(movies, "mid").toArrow()
+    query = best["uid"].to_numpy()
+    of_probe = query >= len(centres)
+    if not of_probe.any():
+        return np.full(len(centres), -np.inf)
+
+    lowest = np.zeros(len(centres))
+    last = ~of_probe & (best["pos"].to_numpy() == length)
+    lowest[query[last]] = best["score"].to_numpy()[last]
+    taste = _nearest(queries, centres)[query[of_probe]]
+    shortfall = lowest[taste] - (to_matrix(best["features"])[of_probe] * centres[taste]).sum(axis=1)
+    return lowest - np.quantile(shortfall, recall, method="higher") - 1 / COMPARISON_SCALE
+
+
+def _with_taste(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def taste(features: pa.Array) -> pa.Array:
+        return pa.array(_nearest(to_matrix(features), centres))
+
+    # Marked so that the optimizer does not evaluate it once more for a join's null check.
+    return users.withColumn("taste", taste.asNondeterministic()("features"))
+
+
+def _shortlisted(movies: DataFrame, centres: np.ndarray, floors: np.ndarray) -> DataFrame:
+    """Each movie once for every taste whose shortlist it makes."""
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for taste, chosen in enumerate(centres @ to_matrix(batch["features"]).T >= floors[:, None]):
+                if chosen.any():
+                    yield batch.filter(chosen).append_column("taste", pa.array(np.full(chosen.sum(), taste)))
+
+    return movies.mapInArrow(shortlist, movies.withColumn("taste", F.expr("bigint(NULL)")).schema)
+
+
+def _search(users: DataFrame, movies: DataFrame, length: int) -> DataFrame:
+    """Score users against their taste's movies. Each taste has a grid of tiles that fits its size."""
+    sides = users.selectExpr("taste", "true AS is_user").union(movies.selectExpr("taste", "false"))
+    sizes = sides.groupBy("taste").agg(F.count_if("is_user"), F.count_if(~F.col("is_user"))).collect()
+    user_blocks = np.array([blocks_for(n_users) for _, n_users, _ in sizes])
+    movie_blocks = np.array([blocks_for(n_movies) for _, _, n_movies in sizes])
+    n_tiles = user_blocks * movie_blocks
+    grids = {
+        "taste": [taste for taste, _, _ in sizes],
+        "first_tile": np.cumsum(n_tiles) - n_tiles,
+        "user_blocks": user_blocks,
+        "movie_blocks": movie_blocks,
+    }
+    grids = F.broadcast(users.sparkSession.createDataFrame(pa.table(grids)))
+    lists = best_per_tile(*tiled(users.join(grids, "taste"), movies.join(grids, "taste")), length)
+    return lists if movie_blocks.max() == 1 else merge_lists(lists, length)

@@ -1,0 +1,26 @@
+"""Fetching from a large table just the rows that a micro-batch is about."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many ids become a filter that Parquet answers from its indexes.
+MAX_FILTER_IDS = 2_000
+# Up to this many are broadcast, so that the table is scanned but not shuffled.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+class BatchIds:
+    """The distinct ids in one column of a batch. Their number decides how a table is searched."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._ids = rows.select(F.col(column).alias("id")).distinct()
+        self._count = self._ids.count()
+        self._listed = [row.id for row in self._ids.collect()] if self._count <= MAX_FILTER_IDS else None
+
+    def rows_of(self, table: DataFrame, column: str, prefix: str = "") -> DataFrame:
+        """The rows whose column is one of the ids or, with a ``prefix``, that text and then an id."""
+        if self._listed is not None:
+            values = ", ".join(f"'{prefix}{id_}'" if prefix else f"{id_}L" for id_ in self._listed)
+            return table.where(f"{column} IN ({values or 'NULL'})")
+        keys = self._ids.select((F.concat(F.lit(prefix), "id") if prefix else F.col("id")).alias(column))
+        return table.join(F.broadcast(keys) if self._count <= MAX_BROADCAST_IDS else keys, column, "left_semi")
