@@ -14,12 +14,10 @@ from reelrank.sources.warehouse import Warehouse
 MAX_TOPIC_PARTITIONS = 2**16
 
 
-def file_stream(source: Warehouse, dataset: Dataset, max_files: int | None = None) -> DataFrame:
+def file_stream(source: Warehouse, dataset: Dataset, max_files: int) -> DataFrame:
     """The rows of ``NAME.parquet``: a folder into which files keep arriving, or a single file."""
     name = f"{dataset.name}.parquet"
-    reader = source.spark.readStream.schema(dataset.schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = source.spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", max_files)
     # Spark streams a single file only if it does not look for partition folders around it.
     return reader.option("recursiveFileLookup", source.folder.has_file(name)).parquet(source.folder / name)
 

@@ -48,15 +48,15 @@ class Warehouse:
         """Replace a table with these rows and return it as read back."""
         return self.table(name).replace(rows, partition_by=partition_by).read()
 
+    def tables(self) -> dict[str, Table]:
+        """The published tables by name."""
+        return {name: table for name in self.folder.names_in("") if (table := self.table(name)).exists()}
+
     def register_views(self) -> None:
         """Let SQL in this session use every table by its name, and the ``year_month`` function."""
         register_year_month(self.spark)
-        names = self.folder.names_in("")
-        views = {
-            name.removesuffix(".parquet"): self.spark.read.parquet(self.folder / name)
-            for name in names
-            if name.endswith(".parquet")
-        }
-        views |= {name: self.table(name).read() for name in names if self.table(name).exists()}
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        for name in self.folder.names_in(""):
+            if name.endswith(".parquet"):
+                self.spark.read.parquet(self.folder / name).createOrReplaceTempView(name.removesuffix(".parquet"))
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)

@@ -28,7 +28,7 @@ class StreamOptions:
     progress: str | None = None
     interval: str = "2 seconds"
     catch_up: bool = False
-    max_files: int | None = None
+    max_files: int = 1000
     kafka: str | None = None
     log_topic: str = "log"
     rating_topic: str = "ratings"
