@@ -29,6 +29,8 @@ Job = Callable[..., DataFrame]
 BATCH_MODULES = (refresh, loading, documents, history, statistics, training, scoring, neighbors, content, replay)
 STREAM_MODULES = (ingest, live_statistics, recents, recommender)
 
+KEY_VALUE_OPTION = {"action": "append", "default": [], "metavar": "KEY=VALUE", "type": lambda text: text.split("=", 1)}
+
 
 def jobs() -> dict[str, Job]:
     """Every function of the job modules that starts with the parameters ``spark`` and ``source``."""
@@ -46,8 +48,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--source", required=True, help="the folder of input tables")
+        command.add_argument("--conf", help="a Spark setting", **KEY_VALUE_OPTION)
         return command
 
     for name, job in jobs().items():
@@ -56,9 +60,11 @@ def build_parser() -> argparse.ArgumentParser:
         if "output" in inspect.signature(job).parameters:
             command.add_argument("--output", required=True, help="the folder to publish tables in")
         for option, default in _job_parameters(job).items():
-            settings = {field.name: field.default for field in fields(default)} if is_dataclass(default) else {option: default}
-            for setting, value in settings.items():
-                _add_option(command, setting, value)
+            if is_dataclass(default):
+                for field in fields(default):
+                    _add_option(command, field.name, field.default)
+            else:
+                _add_option(command, option, default)
         _add_result_options(command)
 
     command = add_command("sql", run_sql)
@@ -96,7 +102,7 @@ def list_unused_files(spark: SparkSession, arguments: argparse.Namespace) -> Non
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    arguments.run(open_session(f"reelrank {arguments.command}"), arguments)
+    arguments.run(open_session(f"reelrank {arguments.command}", dict(arguments.conf)), arguments)
 
 
 def _job_parameters(job: Job) -> dict[str, object]:
@@ -119,12 +125,11 @@ def _add_result_options(command: argparse.ArgumentParser) -> None:
     result.add_argument("--save", metavar="PATH", help="where to write the result")
     result.add_argument("--format", default="parquet", help="any Spark data source; default: parquet")
     result.add_argument("--mode", default="error", help="Spark's save mode; default: error")
-    result.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="for the data source")
+    result.add_argument("--option", help="an option of the data source", **KEY_VALUE_OPTION)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save is None:
         result.show(truncate=60)
     else:
-        options = dict(option.split("=", 1) for option in arguments.option)
-        result.write.options(**options).save(arguments.save, arguments.format, arguments.mode)
+        result.write.options(**dict(arguments.option)).save(arguments.save, arguments.format, arguments.mode)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def is_nonzero(features: Column | str) -> Column:
     return (F.array_min(features) != 0) | (F.array_max(features) != 0)
 
 
+def norm(features: Column | str) -> Column:
+    """The Euclidean length of a vector, in double precision."""
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def unit_vector(features: Column | str) -> Column:
+    """A non-zero vector scaled to length 1."""
+    return F.zip_with(features, F.array_repeat(norm(features), F.size(features)), lambda x, length: x / length)
+
+
 def dot_products(left: Column | str, right: Column | str, lengths: Sequence[int] = ()) -> Column:
     """An array of double-precision dot products; null if either side is.
 
@@ -41,11 +52,9 @@ def dot_products(left: Column | str, right: Column | str, lengths: Sequence[int]
     return multiply(left, right)
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix of doubles."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, number: type = np.float64) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(number, copy=False)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -64,5 +73,5 @@ def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
 
 
 def rounded(scores: np.ndarray) -> np.ndarray:
-    """Scores rounded for comparison, as ``nine_decimals`` rounds a column."""
+    """Scores rounded for comparison, exactly like ``nine_decimals``."""
     return np.rint(scores * COMPARISON_SCALE) / COMPARISON_SCALE

@@ -61,3 +61,22 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
         "ifnull(max(n) FILTER (WHERE is_user), 0) AS max_user_ratings",
         "ifnull(max(n) FILTER (WHERE NOT is_user), 0) AS max_movie_ratings",
     )
+
+
+def bursts(ratings: DataFrame, min_movies: int) -> DataFrame:
+    """The users who rated ``min_movies`` or more different movies within one minute of the clock.
+
+    Ratings without a usable time are in no minute; a time of 0 stands for a missing one.
+    """
+    minute = F.when(is_valid_time("ts") & (F.col("ts") > 0), F.expr("ts div 60"))
+    minutes = ratings.groupBy("uid", minute.alias("minute")).agg(
+        F.count("*").alias("n"), F.count_distinct("mid").alias("n_movies")
+    )
+    in_burst = f"FILTER (WHERE minute IS NOT NULL AND n_movies >= {min_movies})"
+    users = minutes.groupBy("uid").agg(
+        F.expr("sum(n) AS n_ratings"),
+        F.expr(f"count(*) {in_burst} AS n_bursts"),
+        F.expr(f"sum(n) {in_burst} AS burst_ratings"),
+        F.expr(f"max(n_movies) {in_burst} AS peak_movies"),
+    )
+    return users.where("n_bursts > 0")

@@ -1,27 +1,42 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor 2020).
 
-In each pass, every node merges into the node of its neighbourhood that has the lowest hash. The
-graph shrinks by a constant factor whatever its shape, so even a long chain takes few passes, and
-a hub is only ever the key of a minimum or of a join that Spark can split.
+In each pass, the edges are dealt evenly into blocks, and every node merges into the node with the
+lowest hash that any one block connects it to. The graph shrinks by a constant factor whatever its
+shape, so even a long chain takes few passes, and a hub is only ever the key of a minimum or of a
+join that Spark can split.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.ranking import both_ways
+from reelrank.functions.numbers import hash_block
 from reelrank.operators.skew import skew_join
+from reelrank.session import core_count
 from reelrank.sources.scratch import materialize
 
+# The most edges in a block, and the fewest that are worth a task of their own.
+MAX_BLOCK_EDGES = 2_000_000
+MIN_BLOCK_EDGES = 5_000
+
 
 def connected_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
     """``(mid, group_id, group_size)`` for distinct movies and ``(mid, other_mid)`` links among them.
 
     Links count in both directions. A group is named after its lowest movie.
     """
-    edges, merges = _simplified(links.select("mid", "other_mid").toDF("a", "b")), []
-    while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = _simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
+    edges, merges = links.selectExpr("mid AS a", "other_mid AS b"), []
+    while n_edges := edges.count():
+        busy_cores = min(core_count(edges.sparkSession), math.ceil(n_edges / MIN_BLOCK_EDGES))
+        n_blocks = max(busy_cores, math.ceil(n_edges / MAX_BLOCK_EDGES))
+        merges.append(materialize(_merge_targets(edges, n_blocks, seed=len(merges))))
+        if n_blocks == 1:
+            break
+        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
+        edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = movies.selectExpr("mid", "mid AS label")
     if merges:
@@ -34,15 +49,26 @@ def connected_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(labels, groups, "label").drop("label")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _merge_targets(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
+    """``(node, target)``: the node itself or the connected node that it merges into."""
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
+    blocks = hashed.withColumn("block", hash_block(F.struct("a", "b"), n_blocks)).repartitionById(n_blocks, "block")
+    choices = blocks.groupBy("block").applyInArrow(_lowest_connected, "node bigint, choice bigint")
+    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS target"))
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, target)``: the node itself or the neighbour that it merges into."""
-    nearer = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    choices = both_ways(edges, "a", "b").selectExpr("a AS node", f"{nearer} AS choice")
-    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS target"))
+def _lowest_connected(edges: pa.Table) -> pa.Table:
+    """Each node of a block with the lowest-hashed node that the block connects it to."""
+    hashes = np.concatenate([edges["a_hash"], edges["b_hash"]])
+    _, first_seen, ends = np.unique(hashes, return_index=True, return_inverse=True)
+    nodes, (a, b) = np.concatenate([edges["a"], edges["b"]])[first_seen], ends.reshape(2, -1)
+    lowest = np.arange(len(nodes))
+    while (a != b).any():
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        a, b = lowest[a], lowest[b]
+    return pa.table({"node": nodes, "choice": nodes[lowest]})
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import COMPARISON_SCALE, hash_block
-from reelrank.functions.vectors import is_nonzero, rounded, to_lists, to_matrix, unit_rows
+from reelrank.functions.numbers import COMPARISON_SCALE, hash_block, nine_decimals
+from reelrank.functions.vectors import is_nonzero, rounded, to_lists, to_matrix, unit_rows, unit_vector
 from reelrank.operators.ranking import best_first, both_ways, nest_in_pages, ranked
-from reelrank.operators.skew import skew_join
+from reelrank.operators.skew import skew_join, spread
+from reelrank.operators.top_movies import top_movies
 from reelrank.session import core_count, task_count
+from reelrank.sources.models import FactorModel
 from reelrank.sources.scratch import materialize
 
 SIMILAR_ABOVE = 0.6
@@ -68,12 +70,20 @@ def most_similar_pairs(movies: DataFrame, threshold: float, recall: float, seed:
     )
     crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_blocks"))
     members = skew_join(members, crowded.where("n_blocks > 1"), "bucket", "left").fillna({"n_blocks": 1})
-    tiles = _block_pairs(members).repartition(task_count(movies.sparkSession), "bucket", "tile")
+    tiles = spread(_block_pairs(members), "bucket", "tile")
     meetings = _compare(tiles.groupBy("bucket", "tile"), threshold)
     pairs = meetings.groupBy("mid", "other_mid").agg(F.max("score").alias("score"))
     return both_ways(pairs, "mid", "other_mid")
 
 
+def closest_movies(movies: DataFrame, threshold: float, length: int) -> DataFrame:
+    """``(mid, recs)``: the heads of the lists of ``similar_pairs``, without ever forming their tails."""
+    units = movies.where(is_nonzero("features")).select("mid", unit_vector("features").alias("features"))
+    lists = top_movies(FactorModel(units.withColumnRenamed("mid", "uid"), units), length + 1)
+    others = F.filter("recs", lambda entry: (entry.mid != F.col("uid")) & (nine_decimals(entry.score) > threshold))
+    return lists.select("uid", F.slice(others, 1, length)).toDF("mid", "recs").where("size(recs) > 0")
+
+
 def neighbor_lists(pairs: DataFrame) -> DataFrame:
     """``(mid, first_pos, recs)``: each movie's partners, however many, from the most similar down."""
     return nest_in_pages(ranked(pairs, ["mid"], best_first("other_mid")), "mid", "other_mid")

@@ -15,7 +15,8 @@ def neighbor_pairs(lists: DataFrame) -> DataFrame:
     """
 
     def most_similar_first(entry: Column) -> Column:
-        return F.struct((-_comparable(entry["score"])).alias("order"), entry["mid"].alias("mid"), entry["score"].alias("score"))
+        score = entry["score"]
+        return F.struct((-_comparable(score)).alias("order"), entry["mid"].alias("mid"), score.alias("score"))
 
     ordered = F.sort_array(F.transform(_distinct_entries(), most_similar_first))
     return _with_entries(lists).select("mid", "first_pos", F.posexplode(ordered).alias("index", "entry")).selectExpr(
@@ -31,6 +32,11 @@ def similarities(lists: DataFrame, above: float | None = None) -> DataFrame:
     return entries.selectExpr("mid", "entry.mid AS other_mid", "entry.score AS score")
 
 
+def usable_lists(lists: DataFrame) -> DataFrame:
+    """The lists that name at least one other movie with a finite score."""
+    return lists.where(F.exists(_sound_entries(), lambda entry: entry["mid"] != F.col("mid")))
+
+
 def list_faults(lists: DataFrame, movies: DataFrame, threshold: float) -> DataFrame:
     """Per list, how many entries break each of the rules that freshly computed lists obey."""
     sound = lists.withColumn("sound", _sound_entries())

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import dot_products
+from reelrank.functions.vectors import dot_products, norm
 from reelrank.operators.ranking import flatten
 from reelrank.operators.ratings import with_score
 from reelrank.sources.models import FactorModel
@@ -55,17 +55,26 @@ def prediction_errors(ratings: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def vector_changes(ratings: DataFrame, start: DataFrame, model: FactorModel) -> DataFrame:
+def vector_changes(start: DataFrame, retrained: DataFrame) -> DataFrame:
     """Per retrained movie: its vector's length, its mean prediction and how far the vector moved."""
-    cells = with_score(ratings).groupBy("uid", "mid").agg(F.count("*").alias("n"))
-    means = predict(cells, model).groupBy("mid").agg(F.expr("sum(n * prediction) / sum(n) AS mean_prediction"))
-    length = "sqrt(aggregate({}, 0D, (total, x) -> total + x * x))"
-    return model.movies.join(means, "mid").join(start.selectExpr("mid", "features AS old"), "mid").selectExpr(
+    return retrained.join(start.selectExpr("mid", "features AS old"), "mid").select(
         "mid",
         "n_ratings",
-        f"{length.format('features')} AS vector_length",
+        norm("features").alias("vector_length"),
         "mean_prediction",
-        f"{length.format('zip_with(features, old, (a, b) -> a - b)')} AS drift",
+        norm(F.zip_with("features", "old", lambda new, old: new - old)).alias("drift"),
+    )
+
+
+def list_churn(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user with a list in either set: both lengths, the movies in both, and if the first one stays."""
+    old, new = old.selectExpr("uid", "recs.mid AS old"), new.selectExpr("uid", "recs.mid AS new")
+    return old.join(new, "uid", "full").selectExpr(
+        "uid",
+        "ifnull(array_size(old), 0) AS n_old",
+        "ifnull(array_size(new), 0) AS n_new",
+        "ifnull(array_size(array_intersect(old, new)), 0) AS n_kept",
+        "old[0] <=> new[0] AS same_first",
     )
 
 

@@ -16,7 +16,7 @@ def best_first(item: str = "mid") -> list[Column]:
     return [F.desc(nine_decimals("score")), F.asc(item)]
 
 
-def ranked(rows: DataFrame, owner: Sequence[str], order: Sequence[Column | str], limit: int | None = None):
+def ranked(rows: DataFrame, owner: Sequence[str], order: Sequence[Column | str], limit: int | None = None) -> DataFrame:
     """Add ``pos``, each row's place from 1 among its owner's rows, and keep the first ``limit``.
 
     Spark applies the limit in every task before it shuffles, so a heavy owner stays cheap.

@@ -49,7 +49,8 @@ def nearly_top_movies(model: FactorModel, length: int, recall: float, seed: int)
 
     found = materialize(_search(_with_taste(users, centres), _shortlisted(movies, centres, floors), length))
     full = found.where(F.size("recs") == length)
-    return full.unionByName(top_movies(FactorModel(users.join(full, "uid", "left_anti"), movies), length))
+    underserved = materialize(users.join(full, "uid", "left_anti"))
+    return full.union(top_movies(FactorModel(underserved, movies), length))
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

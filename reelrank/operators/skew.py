@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelrank.session import task_count
 from reelrank.sources.scratch import materialize
 
 # A sliding window sees a key's rows in segments of at most this many.
@@ -23,6 +24,14 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str
     return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all tasks by some columns, ahead of work that is far larger than they are.
+
+    The columns are hashed in reverse, or Spark would drop the shuffle after a grouping by them.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *reversed(columns))
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given total order, without sorting them in one task.
 
@@ -40,21 +49,20 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     return placed.selectExpr(*rows.columns, f"_serial + {shift} AS {name}")
 
 
+def in_segments(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Sort rows by key and order, and add their ``index`` and the short ``segment`` that they fall in."""
+    return numbered(rows, [key, order], "index").withColumn("segment", F.expr(f"index div {SEGMENT_ROWS}"))
+
+
 def sliding(
-    rows: DataFrame,
-    key: str,
-    order: str,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    before: int,
-    after: int = 0,
+    rows: DataFrame, key: str, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int
 ) -> DataFrame:
     """Add window columns that look at most ``before`` rows back and ``after`` rows on within a key.
 
-    The ordered rows are cut into short segments, each with a copy of the rows just outside it, so no
-    task sorts all rows of a heavy key. Each row's ``segment`` stays in the result.
+    The rows come ``in_segments``. Each segment gets a copy of the rows just outside it, so no task
+    sorts all rows of a heavy key.
     """
-    size = max(SEGMENT_ROWS, before, after)
-    segments = f"sequence(greatest(_index - {after}, 0) div {size}, (_index + {before}) div {size})"
-    padded = numbered(rows, [key, order], "_index").withColumn("segment", F.explode(F.expr(segments)))
-    windowed = padded.withColumns(columns(Window.partitionBy(key, "segment").orderBy(order)))
-    return windowed.where(f"segment = _index div {size}").drop("_index")
+    nearby = f"sequence(greatest(index - {after}, 0) div {SEGMENT_ROWS}, (index + {before}) div {SEGMENT_ROWS})"
+    padded = rows.withColumn("_host", F.explode(F.expr(nearby)))
+    windowed = padded.withColumns(columns(Window.partitionBy(key, "_host").orderBy("index")))
+    return windowed.where("_host = segment").drop("_host")

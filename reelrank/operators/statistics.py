@@ -70,6 +70,13 @@ def average_scores(movie_totals: DataFrame) -> DataFrame:
     return movie_totals.where("n_scores > 0").select("mid", mean_score().alias("avg_score"), "n_scores")
 
 
+def damped_averages(movie_totals: DataFrame, prior_ratings: int) -> DataFrame:
+    """``(mid, avg_score)`` as if every movie had ``prior_ratings`` more ratings at the overall mean."""
+    overall = movie_totals.selectExpr("try_divide(sum(score_sum), sum(n_scores))").scalar()
+    damped = (F.col("score_sum") + prior_ratings * overall) / (F.col("n_scores") + prior_ratings)
+    return movie_totals.where("n_scores > 0").select("mid", damped.alias("avg_score"))
+
+
 def movie_genres(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """Each ``(mid, genre)`` once where any of the movie's rows holds the genre's name, in any case.
 

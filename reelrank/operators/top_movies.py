@@ -23,7 +23,7 @@ LIST_LENGTH = 20
 # The most users, and the most movies, in one tile.
 TILE_SIDE = 200_000
 # How many scores a task holds at a time.
-SLAB_SCORES = 2**22
+SLAB_SCORES = 2**21
 
 USER_LISTS = pa.schema(
     {"uid": pa.int64(), "recs": pa.list_(pa.struct({"mid": pa.int64(), "score": pa.float64()}))}

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,46 +55,46 @@ class Progress(NamedTuple):
 
 def train(ratings: DataFrame, setting: Setting, iterations: int, seed: int) -> FactorModel:
     """Fit a model to the ratings with a finite score, from start values that the seed fixes."""
-    return _train_from_seed(_cells(with_score(ratings)), [setting], iterations, seed)
+    return _train_from_seed(_training_rows(ratings), [setting], iterations, seed)
 
 
 def retrain(ratings: DataFrame, movies: DataFrame, setting: Setting, iterations: int) -> FactorModel:
-    """Fit a model starting from given movie vectors; ratings of other movies are left out."""
-    with RatingMatrix(_cells_of_movies(ratings, movies), [setting]) as matrix:
-        return _alternate(matrix, matrix.owners("mid").join(movies, "mid"), iterations)
+    """Fit a model starting from given movie vectors; ratings of other movies are left out.
+
+    Each movie also gets the ``mean_prediction`` of its ratings.
+    """
+    model = _alternate(*_started_from(ratings, movies, setting), iterations)
+    mean_prediction = "predicted[0] / n_ratings AS mean_prediction"
+    return model._replace(movies=model.movies.selectExpr("mid", "n_ratings", mean_prediction, "features"))
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, setting: Setting) -> DataFrame:
     """``(uid, n_ratings, features)`` of the raters whom the model lacks, fitted to its movie vectors."""
-    cells = _cells_of_movies(ratings.join(model.users, "uid", "left_anti"), model.movies)
-    with RatingMatrix(cells, [setting]) as matrix:
-        users = matrix.fit("uid", matrix.owners("mid").join(model.movies, "mid"))
-        return materialize(users.select("uid", "n_ratings", "features"))
+    matrix, movies = _started_from(ratings.join(model.users, "uid", "left_anti"), model.movies, setting)
+    return matrix.fit("uid", movies).select("uid", "n_ratings", "features")
 
 
 def convergence(
     ratings: DataFrame, movies: DataFrame, setting: Setting, max_iterations: int, min_gain: float
 ) -> list[Progress]:
     """Iterate from given movie vectors until the error falls by no more than the share ``min_gain``."""
+    matrix, movies = _started_from(ratings, movies, setting)
+    spread = matrix.spread()
     curve: list[Progress] = []
-    with RatingMatrix(_cells_of_movies(ratings, movies), [setting]) as matrix:
-        n_ratings, spread = matrix.cells.agg(F.sum("n"), F.sum("spread")).first()
-        movies = matrix.owners("mid").join(movies, "mid")
-        while n_ratings and len(curve) < max_iterations and not (curve and curve[-1].converged):
-            movies = materialize(matrix.fit("mid", matrix.fit("uid", movies)))
-            error, penalty = movies.selectExpr("sum(error[0])", "sum(penalty[0])").first()
-            rmse = math.sqrt((error + spread) / n_ratings)
-            converged = bool(curve) and rmse >= (1 - min_gain) * curve[-1].rmse
-            curve.append(Progress(len(curve) + 1, rmse, error + spread + penalty, converged))
+    while spread is not None and len(curve) < max_iterations and not (curve and curve[-1].converged):
+        movies = materialize(matrix.fit("mid", matrix.fit("uid", movies)))
+        n_ratings, error, penalty = movies.selectExpr("sum(n_ratings)", "sum(error[0])", "sum(penalty[0])").first()
+        error = max(error + spread, 0.0)
+        rmse = math.sqrt(error / n_ratings)
+        converged = bool(curve) and rmse >= (1 - min_gain) * curve[-1].rmse
+        curve.append(Progress(len(curve) + 1, rmse, error + penalty, converged))
     return curve
 
 
 def tune(ratings: DataFrame, settings: Sequence[Setting], iterations: int, seed: int) -> list[Trial]:
     """Fit all settings together on one random 80% of the ratings and measure them on the rest."""
     split = materialize(split_copies(with_score(ratings), seed))
-    training = split.where("n_train > 0").groupBy("uid", "mid").agg(
-        F.expr("sum(n_train) AS n"), F.expr("sum(n_train * score) / sum(n_train) AS mean")
-    )
+    training = split.where("n_train > 0").withColumnRenamed("n_train", "copies")
     model = _train_from_seed(training, settings, iterations, seed)
     predictions = dot_products("user_vector", "movie_vector", [setting.rank for setting in settings])
     scored = with_vectors(split.where("n_test > 0"), model).withColumn("guess", predictions)
@@ -105,21 +106,23 @@ def tune(ratings: DataFrame, settings: Sequence[Setting], iterations: int, seed:
     return [trial._replace(is_best=trial is best) for trial in trials]
 
 
-def _cells(ratings: DataFrame) -> DataFrame:
-    """One row per user and movie. ``spread`` is the squared error that no prediction can remove."""
-    return ratings.groupBy("uid", "mid").agg(
-        F.expr("count(*) AS n"), F.expr("avg(score) AS mean"), F.expr("count(*) * var_pop(score) AS spread")
-    )
+def _training_rows(ratings: DataFrame) -> DataFrame:
+    return with_score(ratings).selectExpr("uid", "mid", "score", "1L AS copies")
 
 
-def _cells_of_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    return _cells(with_score(ratings)).join(movies, "mid", "left_semi")
+def _started_from(ratings: DataFrame, movies: DataFrame, setting: Setting) -> tuple[RatingMatrix, DataFrame]:
+    """The matrix of the ratings of some movies, and those movies' vectors ready for its first step."""
+    matrix = RatingMatrix(_training_rows(ratings).join(movies, "mid", "left_semi"), [setting])
+    return matrix, matrix.owners("mid").join(movies, "mid")
 
 
-def _train_from_seed(cells: DataFrame, settings: Sequence[Setting], iterations: int, seed: int):
-    with RatingMatrix(cells, settings) as matrix:
-        start = F.concat(*(_start_vector(setting.rank, seed) for setting in settings))
-        return _alternate(matrix, matrix.owners("mid").withColumn("features", start), iterations)
+def _train_from_seed(rows: DataFrame, settings: Sequence[Setting], iterations: int, seed: int) -> FactorModel:
+    """From a random start, single precision is as good as double and halves what is shuffled."""
+    matrix = RatingMatrix(rows, settings, np.float32)
+    by_rank = {rank: _start_vector(rank, seed) for rank in {setting.rank for setting in settings}}
+    start = F.concat(*(by_rank[setting.rank] for setting in settings)).cast("array<float>")
+    model = _alternate(matrix, matrix.owners("mid").withColumn("features", start), iterations)
+    return model._replace(movies=model.movies.select("mid", "n_ratings", "features"))
 
 
 def _start_vector(rank: int, seed: int) -> Column:
@@ -142,6 +145,5 @@ def _alternate(matrix: RatingMatrix, movies: DataFrame, iterations: int) -> Fact
         movies = matrix.fit("mid", matrix.fit("uid", movies))
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             movies = materialize(movies)
-    users = materialize(matrix.fit("uid", movies).drop("error", "penalty"))
-    movies = materialize(matrix.fit("mid", users).select("mid", "n_ratings", "features"))
-    return FactorModel(users.drop("blocks"), movies)
+    users = materialize(matrix.fit("uid", movies).select("uid", "n_ratings", "blocks", "features"))
+    return FactorModel(users.drop("blocks"), materialize(matrix.fit("mid", users).drop("blocks")))

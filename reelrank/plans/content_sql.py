@@ -42,6 +42,11 @@ WHERE mid <> other_mid AND round(score, 9) > 0.6
 QUALIFY pos <= 20
 """
 
+COLD_MOVIE_NEIGHBORS = f"""
+WITH {STORED_PAIRS}
+SELECT * FROM ({TOP_GENRE_NEIGHBORS}) WHERE mid NOT IN (SELECT mid FROM stored_pairs WHERE mid <> other_mid)
+"""
+
 PROFILE_PAIRS = f"""
 WITH {CATALOG}, {genre_cosines('catalog')},
 profiles AS (SELECT mid, array_to_string(list_sort(terms), '|') AS profile FROM term_lists)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import recents
-from reelrank.operators.audits import data_faults
+from reelrank.operators.audits import bursts, data_faults
 from reelrank.operators.ratings import current_ratings, merged_ratings, rated_sets, with_score
 from reelrank.operators.records import RECENT_ENTRY
 from reelrank.plans.delivery import RATING_FILE
@@ -23,6 +23,11 @@ def stored_data_audit(spark: SparkSession, source: str) -> DataFrame:
     return data_faults(stored.read(MOVIES), stored.read(RATINGS), stored.read(USER_TAGS))
 
 
+def rating_bursts(spark: SparkSession, source: str, *, min_movies: int = 5) -> DataFrame:
+    """Find users who rate faster than people do, with how many of their ratings came in such bursts."""
+    return bursts(Warehouse(spark, source).read(RATINGS), min_movies)
+
+
 def ratings_delivery_merge(
     spark: SparkSession, source: str, output: str | None = None, *, delivery: str | None = None
 ) -> DataFrame:

@@ -17,6 +17,19 @@ UNION ALL SELECT 'movies_no_genres', count(*) FILTER (genres IS NULL OR genres =
 UNION ALL SELECT 'movies_unrated', count(*) FILTER (mid NOT IN (SELECT mid FROM ratings)), count(*) FROM movies
 """
 
+BURSTING_USERS = f"""
+WITH bursts AS (
+    SELECT uid, count(*) AS n, count(DISTINCT mid) AS n_movies
+    FROM ratings
+    WHERE ts <> 0 AND {VALID_TIME}
+    GROUP BY uid, ts // 60
+    HAVING n_movies >= 5
+)
+SELECT uid, n_ratings, count(*) AS n_bursts, sum(n)::BIGINT AS burst_ratings, max(n_movies) AS peak_movies
+FROM bursts JOIN (SELECT uid, count(*) AS n_ratings FROM ratings GROUP BY uid) USING (uid)
+GROUP BY ALL
+"""
+
 MERGED_RATINGS = f"""
 WITH {DELIVERED_RATINGS},
 versions AS (

@@ -7,6 +7,8 @@ WITH {FACTOR_PAIRS}
 SELECT mid, other_mid, {place('mid', 'round(sim, 9) DESC, other_mid')} AS pos, sim AS score FROM factor_pairs
 """
 
+TOP_FACTOR_NEIGHBORS = f"SELECT mid, pos, other_mid, score FROM ({FACTOR_NEIGHBORS}) WHERE pos <= 20"
+
 PAIR_CHANGES = f"""
 WITH {FACTOR_PAIRS}, {STORED_PAIRS}
 SELECT mid, other_mid, s.sim AS old_score, f.sim AS new_score,

@@ -27,6 +27,17 @@ WITH {AVERAGES}, {GENRE_CHARTS}
 SELECT genre, list(struct_pack(mid, score) ORDER BY pos) AS recs FROM genre_charts GROUP BY genre
 """
 
+DAMPED_GENRE_CHARTS = f"""
+WITH averages AS (
+    SELECT mid, (sum(score) + 25 * (SELECT {MEAN_SCORE} FROM ratings)) / (count(*) + 25) AS score
+    FROM ratings
+    WHERE isfinite(score)
+    GROUP BY mid
+),
+{GENRE_CHARTS}
+SELECT * FROM genre_charts
+"""
+
 STACKED_STATISTICS = f"""
 WITH {AVERAGES}, {GENRE_CHARTS}
 SELECT 'genre' AS stat, genre AS bucket, mid, pos, score AS amount FROM genre_charts
@@ -80,6 +91,15 @@ WHERE {VALID_TIME}
 GROUP BY ALL
 """
 
+SITE_ACTIVITY = f"""
+WITH dated AS (SELECT uid, {YEAR_MONTH} AS yearmonth FROM ratings WHERE {VALID_TIME}),
+debuts AS (SELECT uid, min(yearmonth) AS debut FROM dated GROUP BY uid)
+SELECT yearmonth, count(*) AS n_ratings, count(DISTINCT uid) AS n_raters,
+    count(DISTINCT uid) FILTER (yearmonth = debut) AS n_new_raters
+FROM dated JOIN debuts USING (uid)
+GROUP BY yearmonth
+"""
+
 # The true figures that ``approx_movie_audience`` estimates.
 EXACT_AUDIENCE = f"""
 SELECT mid, yearmonth, count(*) AS n_ratings, count(DISTINCT uid) AS n_raters

@@ -1,15 +1,18 @@
 """The Spark session and the resources that jobs take from it."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A job serves no web page unless it is told to, and plans faster without call sites in its errors.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # Results depend on none of these; they make large runs faster and safer.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,12 +24,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def open_session(name: str) -> SparkSession:
-    """A session with the recommended settings, except for those set when it was submitted."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    submitted = SparkConf()
+def open_session(name: str, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the given settings, and the recommended ones that neither they nor the cluster set."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **settings}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
-        if not submitted.contains(key):
+        if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
 

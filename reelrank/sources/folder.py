@@ -1,8 +1,12 @@
 """Small file operations on whichever file system Spark reads and writes."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The numbers in vectors hardly ever repeat, so Parquet need not try to build a dictionary of them.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
 
 
 class Folder:
@@ -10,8 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._path_class(self.path).getFileSystem(hadoop_settings)
 
@@ -33,9 +36,18 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._entry(name))]
 
+    def last_match(self, pattern: str) -> str | None:
+        """The base name of the entry that sorts last among those matching a glob pattern."""
+        matches = self._files.globStatus(self._entry(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def bytes_in(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    def write_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a new subfolder of Parquet files; fail if the name is taken."""
+        rows.write.options(**PARQUET_OPTIONS).parquet(self / name, partitionBy=list(partition_by) or None)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

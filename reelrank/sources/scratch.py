@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table cuts the lineage, outlives lost executors and tells the planner its size.
     """
-    spark = rows.sparkSession
-    folder, name = shared_folder(spark), f"scratch-{uuid4().hex}"
-    rows.write.parquet(folder / name)
+    folder, name = shared_folder(rows.sparkSession), f"scratch-{uuid4().hex}"
+    table = _written(rows, folder, name)
     folder.remove_on_exit(name)
-    return spark.read.schema(rows.schema).parquet(folder / name)
+    return table
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the block, so that streams pile up no files."""
+    folder, name = shared_folder(rows.sparkSession), f"scratch-{uuid4().hex}"
+    try:
+        yield _written(rows, folder, name)
+    finally:
+        folder.remove(name)
+
+
+def _written(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
+    folder.write_rows(name, rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder / name)

@@ -33,6 +33,12 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, dataset: Dataset
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), dataset)
 
 
+def kafka_contents(spark: SparkSession, servers: str, topic: str, dataset: Dataset) -> DataFrame:
+    """The records that a topic holds at this moment."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    return from_kafka_records(spark.read.format("kafka").options(**options).load(), dataset)
+
+
 def kafka_sink(messages: DataFrame, servers: str, topic: str) -> DataStreamWriter:
     """Send rating messages to a topic. After a failure, Kafka may receive a batch twice."""
     options = {"kafka.bootstrap.servers": servers, "topic": topic}

@@ -63,8 +63,8 @@ class Table:
 
     def version(self) -> Version | None:
         """The current version; None if nothing was ever published here."""
-        names = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
-        return Version(**json.loads(self._folder.read_text(f"versions/{max(names)}"))) if names else None
+        name = self._folder.last_match("versions/*.json")
+        return Version(**json.loads(self._folder.read_text(f"versions/{name}"))) if name else None
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -159,7 +159,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int]:
         name = f"data/{uuid4().hex}"
-        rows.write.parquet(self._folder / name, partitionBy=list(partition_by) or None)
+        self._folder.write_rows(name, rows, partition_by)
         self._own_files.add(name)
         return {name: self._folder.bytes_in(name)}
 

@@ -67,6 +67,12 @@ class StreamJob:
     def forwarded(self) -> DataFrame:
         return self._read(self.output, RATING_MESSAGES, self.options.rating_topic)
 
+    def forwarded_so_far(self) -> DataFrame:
+        """The same messages as a batch instead of a stream."""
+        if self.options.kafka:
+            return streams.kafka_contents(self.spark, self.options.kafka, self.options.rating_topic, RATING_MESSAGES)
+        return self.spark.read.schema(RATING_MESSAGES.schema).parquet(self.output.files_of(RATING_MESSAGES))
+
     def on_batches(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start handing each micro-batch to ``handle``; of an aggregation, that is the changed groups.
 

@@ -16,7 +16,6 @@ from reelrank.operators.records import RATING_MESSAGE
 from reelrank.operators.statistics import TOP_MOVIES, TOTALS
 from reelrank.session import cached
 from reelrank.sources.schemas import MOVIES, RATINGS
-from reelrank.sources.scratch import materialize
 from reelrank.sources.table import Batch
 from reelrank.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 

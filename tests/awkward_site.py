@@ -101,7 +101,8 @@ class _Site(Random):
 
     def movie_lines(self) -> list[tuple]:
         def line(mid: int) -> str:
-            texts = [self.mostly(text or "", ["", " x\t", "\xa0x", "a^b"], 0.05) for text in movie(1, mid, self.genres())[2:]]
+            stored = movie(1, mid, self.genres())[2:]
+            texts = [self.mostly(text or "", ["", " x\t", "\xa0x", "a^b"], 0.05) for text in stored]
             return "^".join([self.mostly(str(mid), ODD_INTEGERS), *texts][: self.mostly(10, [0, 1, 9])])
 
         unchanged = ["^".join(map(str, movie(500, 500, "Drama")[1:]))]
@@ -111,7 +112,8 @@ class _Site(Random):
         return self.numbered(["uid,mid,score,ts", *(self.rating_text(",") for _ in range(700))])
 
     def tag_lines(self) -> list[tuple]:
-        return self.numbered([self.record(",", self.mostly(self.choice(TAGS), ["x,y", "x,5", '"q"'])) for _ in range(150)])
+        odd_tags = ["x,y", "x,5", '"q"']
+        return self.numbered([self.record(",", self.mostly(self.choice(TAGS), odd_tags)) for _ in range(150)])
 
     def movies(self) -> list[tuple]:
         mids = MIDS[:-15] + self.choices(MIDS[:20], k=12)

@@ -128,6 +128,6 @@ def warm_start_report(folder: str, iterations: int = 5) -> list[tuple]:
     for uid, mid, _ in ratings:
         predictions[mid].append(users[uid] @ movies[mid])
     return [
-        (mid, len(predictions[mid]), *map(float, (np.linalg.norm(y), np.mean(predictions[mid]), np.linalg.norm(y - start[mid]))))
+        (mid, len(predictions[mid]), math.hypot(*y), float(np.mean(predictions[mid])), math.dist(y, start[mid]))
         for mid, y in movies.items()
     ]

@@ -83,7 +83,8 @@ def test_user_lists_when_almost_nothing_scores_above_zero(spark, tmp_path):
 @pytest.mark.parametrize("name", ["larger", "awkward", "empty"])
 def test_audience(spark, request, name):
     folder = request.getfixturevalue(name)
-    exact, found = rows(query(folder, statistics_sql.EXACT_AUDIENCE)), rows(statistics.approx_movie_audience(spark, folder))
+    exact = rows(query(folder, statistics_sql.EXACT_AUDIENCE))
+    found = rows(statistics.approx_movie_audience(spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert all(abs(got[3] - true[3]) <= 0.03 * true[3] for got, true in zip(found, exact))
 

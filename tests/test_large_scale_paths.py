@@ -3,12 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import dense_similarity, least_squares, ranking, skew, sparse_similarity, top_movies, unseen
-from reelrank.operators.components import connected_groups
+from reelrank.operators import (
+    components,
+    dense_similarity,
+    least_squares,
+    lookups,
+    ranking,
+    skew,
+    sparse_similarity,
+    top_movies,
+    unseen,
+)
 from reelrank.plans import content, neighbors, neighbors_sql, replay, scoring, training
 from reelrank.sources.table import for_lookup
 from reelrank.sources.warehouse import Warehouse
-from reelrank.streaming import lookups, recommender
+from reelrank.streaming import recommender
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows, settings
 from tests.test_results_against_sql import JOBS
@@ -25,6 +34,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(sparse_similarity, "SLICE_PROFILES", 3)
     monkeypatch.setattr(least_squares, "BLOCK_BYTES", 20 * 50 * 8)
     monkeypatch.setattr(least_squares, "BATCH_NUMBERS", 400)
+    monkeypatch.setattr(components, "MAX_BLOCK_EDGES", 50)
     monkeypatch.setattr(ranking, "PAGE_ENTRIES", 7)
     monkeypatch.setattr(skew, "SEGMENT_ROWS", 23)
     monkeypatch.setattr(unseen, "FIRST_TIER_PLACES", 4)
@@ -40,7 +50,9 @@ def tiny_limits(spark, monkeypatch):
         scoring.factor_user_recs,
         scoring.unseen_recs_with_fallback,
         neighbors.factor_movie_neighbors,
+        neighbors.factor_top_neighbors,
         neighbors.neighbor_refresh_merge,
+        neighbors.neighbor_groups,
         content.content_top_neighbors,
         content.content_genre_pairs,
         content.tag_top_neighbors,
@@ -92,15 +104,17 @@ def test_numbering_runs_across_range_partitions(spark):
     assert rows(numbered) == [(value, 4999 - value) for value in range(5000)]
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+@pytest.mark.parametrize("block_edges", [300, components.MAX_BLOCK_EDGES])
+def test_components_of_a_long_chain_and_a_large_star(spark, monkeypatch, block_edges):
+    monkeypatch.setattr(components, "MAX_BLOCK_EDGES", block_edges)
     chain = spark.range(1, 3000).selectExpr("id AS mid", "id - 1 AS other_mid")
     star = spark.range(3000, 5999).selectExpr("5999L AS mid", "id AS other_mid")
-    groups = connected_groups(spark.range(6001).toDF("mid"), chain.union(star))
+    groups = components.connected_groups(spark.range(6001).toDF("mid"), chain.union(star))
     assert rows(groups.groupBy("group_id", "group_size").count()) == [(0, 3000, 3000), (3000, 3000, 3000), (6000, 1, 1)]
 
 
 def test_a_small_batch_pushes_its_ids_down_to_the_files(spark):
     table = Warehouse(spark).publish("ratings", for_lookup(spark.range(1000).toDF("uid"), "uid"))
-    found = lookups.BatchIds(spark.range(3, 5).toDF("uid"), "uid").rows_of(table, "uid")
+    found = lookups.BatchIds(spark.range(3, 5).toDF("uid"), "uid", 2).rows_of(table, "uid")
     assert rows(found) == [(3,), (4,)]
     assert "PushedFilters: [In(uid" in final_plan(found)

@@ -1,7 +1,7 @@
 """Alternating least squares: exact where the start is given, and held to its laws where it is random."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -31,6 +31,20 @@ def test_warm_start_matches_brute_force(spark, site):
     assert_same_rows(jobs.als_warm_start(spark, site), brute_force.warm_start_report(site))
 
 
+def test_refresh_churn_matches_brute_force(spark, awkward):
+    users, movies = (brute_force.stored_vectors(awkward, table) for table in ("user_factors", "movie_factors"))
+    ratings = [rating for rating in brute_force.finite_ratings(awkward) if rating[1] in movies]
+    old, new = defaultdict(list), defaultdict(list)
+    for lists, model in ((old, (users, movies)), (new, brute_force.iterate(ratings, movies))):
+        for uid, _, mid, _ in brute_force.top_lists(*model):
+            lists[uid].append(mid)
+    expected = [
+        (uid, len(old[uid]), len(new[uid]), len({*old[uid]} & {*new[uid]}), old[uid][:1] == new[uid][:1])
+        for uid in {*old, *new}
+    ]
+    assert_same_rows(jobs.als_refresh_churn(spark, awkward, iterations=1), expected)
+
+
 def test_convergence_curve_matches_brute_force(spark, site):
     movies = brute_force.stored_vectors(site, "movie_factors")
     ratings = [rating for rating in brute_force.finite_ratings(site) if rating[1] in movies]

@@ -40,7 +40,8 @@ def test_decimals(apply):
 
 
 def test_genre_terms(apply):
-    examples = {"Sci-Fi|TV Movie": ["sci-fi", "tv", "movie"], "|a||b| ": ["", "a", "", "b"], "|": [], "": [""], None: [""]}
+    examples = {"Sci-Fi|TV Movie": ["sci-fi", "tv", "movie"], "|a||b| ": ["", "a", "", "b"]}
+    examples |= {"|": [], "": [""], None: [""]}
     assert apply(genre_terms, examples) == examples
 
 
