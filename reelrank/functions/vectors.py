@@ -34,10 +34,10 @@ def unit_vector(features: Column | str) -> Column:
     return F.zip_with(features, F.array_repeat(norm(features), F.size(features)), lambda x, length: x / length)
 
 
-def dot_products(left: Column | str, right: Column | str, lengths: Sequence[int] = ()) -> Column:
-    """An array of double-precision dot products; null if either side is.
+def dot_products(left: str, right: str, lengths: Sequence[int] = (), number: type = np.float64) -> Column:
+    """An array of dot products, multiplied as type ``number``; null if either side is.
 
-    The columns hold one vector each, or several of the given lengths, packed end to end.
+    The columns hold one vector each, or several of the given lengths, end to end.
     """
     starts = np.cumsum([0, *lengths[:-1]])
 
@@ -46,15 +46,27 @@ def dot_products(left: Column | str, right: Column | str, lengths: Sequence[int]
         known = np.asarray(a.is_valid()) & np.asarray(b.is_valid())
         if not known.any():
             return pa.nulls(len(known), pa.list_(pa.float64()))
-        products = np.add.reduceat(to_matrix(a.filter(known)) * to_matrix(b.filter(known)), starts, axis=1)
+        a, b = (to_matrix(side if known.all() else side.filter(known), number) for side in (a, b))
+        products = np.add.reduceat(a * b, starts, axis=1).astype(np.float64)
         return to_lists(products).take(pa.array(np.cumsum(known) - 1, mask=~known))
 
     return multiply(left, right)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, number: type = np.float64) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(number, copy=False)
+    """A non-empty Arrow column of equally long lists, or one made by ``to_bytes``, as a matrix."""
+    if pa.types.is_nested(vectors.type):
+        numbers = pc.list_flatten(vectors).to_numpy().astype(number, copy=False)
+    else:
+        joined = pa.concat_arrays(vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors])
+        numbers = np.frombuffer(joined.buffers()[2][: joined.total_values_length], number)
+    return numbers.reshape(len(vectors), -1)
+
+
+def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as raw bytes, which Spark moves without touching every number."""
+    row = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -3,33 +3,50 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import is_finite, nine_decimals
-from reelrank.operators.ranking import best_first, ranked
+from reelrank.functions.numbers import hash_block, is_finite, nine_decimals
+from reelrank.operators.ranking import best_first, ranked, sorted_entries
 from reelrank.operators.skew import skew_join
 
+# A list is searched in maps of about this many entries, and in larger ones beyond so many maps.
+MAP_ENTRIES = 64
+MAX_MAPS = 256
+
 
 def neighbor_pairs(lists: DataFrame) -> DataFrame:
     """``(mid, other_mid, pos, score)``: each list's distinct neighbours, most similar first.
 
     Each list is put in order within its own row, so nothing is shuffled.
     """
-
-    def most_similar_first(entry: Column) -> Column:
-        score = entry["score"]
-        return F.struct((-_comparable(score)).alias("order"), entry["mid"].alias("mid"), score.alias("score"))
-
-    ordered = F.sort_array(F.transform(_distinct_entries(), most_similar_first))
-    return _with_entries(lists).select("mid", "first_pos", F.posexplode(ordered).alias("index", "entry")).selectExpr(
+    ordered = sorted_entries(_distinct_entries(), _comparable)
+    return lists.select("mid", "first_pos", F.posexplode(ordered).alias("index", "entry")).selectExpr(
         "mid", "entry.mid AS other_mid", "ifnull(first_pos, 1) + index AS pos", "entry.score AS score"
     )
 
 
-def similarities(lists: DataFrame, above: float | None = None) -> DataFrame:
-    """``(mid, other_mid, score)`` like ``neighbor_pairs`` but in no order, and only ``above`` a score."""
-    entries = _with_entries(lists).select("mid", "first_pos", F.explode(_distinct_entries()).alias("entry"))
-    if above is not None:
-        entries = entries.where(_comparable(F.col("entry.score")) > above)
-    return entries.selectExpr("mid", "entry.mid AS other_mid", "entry.score AS score")
+def similarities(lists: DataFrame) -> DataFrame:
+    """``(mid, other_mid, score)`` like ``neighbor_pairs``, but in no order."""
+    return lists.select("mid", F.inline(_distinct_entries()).alias("other_mid", "score"))
+
+
+def close_neighbors(lists: DataFrame, above: float) -> DataFrame:
+    """``(mid, close)``: the neighbours ``above`` a score, in the form that ``similarity_to`` searches.
+
+    Spark searches a map from front to back, so a long list is dealt into several short maps.
+    """
+    entries = F.filter(_distinct_entries(), lambda entry: _comparable(entry["score"]) > above)
+    n_maps = F.expr(f"least(int(size(entries) div {MAP_ENTRIES}) + 1, {MAX_MAPS})")
+
+    def map_number(number: Column) -> Column:
+        return F.map_from_entries(F.filter("entries", lambda entry: hash_block(entry["mid"], n_maps) == number))
+
+    maps = F.transform(F.sequence(F.lit(0), n_maps - 1), map_number)
+    # A column that cannot be null is not computed a second time for a null check.
+    return lists.select("mid", entries.alias("entries")).select("mid", F.coalesce(maps, F.array()).alias("close"))
+
+
+def similarity_to(other_mid: str) -> Column:
+    """The score of a movie among a row's ``close_neighbors``; null if it is not one of them."""
+    return F.col("close")[hash_block(other_mid, F.size("close"))][F.col(other_mid)]
 
 
 def usable_lists(lists: DataFrame) -> DataFrame:
@@ -75,18 +92,19 @@ def blended(pairs: DataFrame, content_share: float) -> DataFrame:
     return placed.select("mid", "other_mid", "pos", "model_sim", "content_sim", "score")
 
 
-def _with_entries(lists: DataFrame) -> DataFrame:
-    """Add ``entries``: those that are not broken, by neighbour, and for each the last one first."""
+def _distinct_entries() -> Column:
+    """The entries that are not broken. Patches are appended, so of a repeated neighbour the last counts."""
 
     def latest_first(entry: Column, index: Column) -> Column:
-        return F.struct(entry["mid"].alias("mid"), (-index).alias("age"), entry["score"].alias("score"))
-
-    return lists.withColumn("entries", F.sort_array(F.transform(_sound_entries(), latest_first)))
+        return F.struct(entry["mid"].alias("mid"), (-index).alias("age"), entry.alias("entry"))
 
+    def first_of_each(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, i: ~entry["mid"].eqNullSafe(F.get(entries, i - 1)["mid"]))["entry"]
 
-def _distinct_entries() -> Column:
-    """Patches are appended to a list, so of a repeated neighbour the last entry counts."""
-    return F.expr("filter(entries, (entry, i) -> i = 0 OR entry.mid != entries[i - 1].mid)")
+    sound = _sound_entries()
+    # The outer array of one element keeps Spark from sorting again for every entry that it looks at.
+    patched = F.transform(F.array(F.sort_array(F.transform(sound, latest_first))), first_of_each)[0]
+    return F.when(F.expr("size(array_distinct(recs.mid)) = size(recs)"), sound).otherwise(patched)
 
 
 def _comparable(score: Column) -> Column:

@@ -1,6 +1,6 @@
 """Ranking rows per owner, and moving between ranked rows and ordered lists."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,12 @@ def best_first(item: str = "mid") -> list[Column]:
     return [F.desc(nine_decimals("score")), F.asc(item)]
 
 
+def sorted_entries(entries: Column, comparable: Callable[[Column], Column] = nine_decimals) -> Column:
+    """An array of ``(mid, score)`` in that same order."""
+    keyed = F.transform(entries, lambda entry: F.struct(-comparable(entry["score"]), entry.alias("entry")))
+    return F.sort_array(keyed)["entry"]
+
+
 def ranked(rows: DataFrame, owner: Sequence[str], order: Sequence[Column | str], limit: int | None = None) -> DataFrame:
     """Add ``pos``, each row's place from 1 among its owner's rows, and keep the first ``limit``.
 

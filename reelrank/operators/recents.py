@@ -17,17 +17,22 @@ def list_key(uid: Column | str) -> Column:
     return F.concat(F.lit(KEY_PREFIX), uid)
 
 
-def stored_entries(lists: DataFrame, count: int = RECENT_RATINGS) -> DataFrame:
-    """The parsed first entries, malformed ones too, of the lists whose key is exactly a user's."""
+def owned_lists(lists: DataFrame, count: int = RECENT_RATINGS) -> DataFrame:
+    """``(uid, entries)``: the first entries of the key-value lists whose key is exactly a user's."""
     uid = F.substr("list_key", F.lit(len(KEY_PREFIX) + 1)).try_cast("bigint")
     owned = lists.withColumn("uid", uid).where(F.col("list_key") == list_key("uid"))
-    entries = owned.select("uid", F.posexplode(F.slice("entries", 1, count)).alias("index", "entry"))
+    return owned.select("uid", F.slice("entries", 1, count).alias("entries"))
+
+
+def parsed_entries(owned: DataFrame) -> DataFrame:
+    """One row per entry of ``owned_lists``, malformed ones too."""
+    entries = owned.select("uid", F.posexplode("entries").alias("index", "entry"))
     return RECENT_ENTRY.parse(entries.selectExpr("uid", "index + 1 AS pos", "entry"))
 
 
-def stored_recents(lists: DataFrame, count: int = RECENT_RATINGS) -> DataFrame:
-    """``(uid, pos, mid, score)`` from the key-value lists. A malformed entry leaves a gap."""
-    return RECENT_ENTRY.accepted(stored_entries(lists, count))
+def stored_recents(owned: DataFrame) -> DataFrame:
+    """``(uid, pos, mid, score)`` from ``owned_lists``. A malformed entry leaves a gap."""
+    return RECENT_ENTRY.accepted(parsed_entries(owned))
 
 
 def recents_from_history(ratings: DataFrame, count: int = RECENT_RATINGS) -> DataFrame:

@@ -14,14 +14,18 @@ SEGMENT_ROWS = 1024
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with a hot key to a ``lookup`` that was just grouped by that key.
+def unaligned(rows: DataFrame) -> DataFrame:
+    """The same rows in the same places, but Spark forgets how they are partitioned.
 
-    Adaptive execution splits a hot key over many tasks only if the join shuffles both sides itself.
-    Left alone, Spark would reuse the lookup's partitioning and give the key to one task. The
-    coalesce moves no data; it only makes Spark forget that partitioning.
+    Adaptive execution splits a join's hot key over many tasks only if neither the step before the
+    join nor the step after it shares its partitioning. This cuts such a tie without moving any data.
     """
-    return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a hot key to a ``lookup`` that was just grouped by that key."""
+    return rows.join(unaligned(lookup), on, how)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

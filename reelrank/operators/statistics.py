@@ -93,14 +93,22 @@ def genre_lists(memberships: DataFrame, averages: DataFrame, length: int = TOP_M
     return nest(ranked(scored, ["genre"], best_first(), length), ["genre"])
 
 
-def genre_trends(ratings: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Ratings, distinct raters and the average score of each genre in each month."""
-    dated = ratings.where(is_valid_time("ts")).withColumn("yearmonth", year_month("ts"))
-    return dated.join(memberships, "mid").groupBy("genre", "yearmonth").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("uid").alias("n_raters"),
-        F.avg(finite_or_null("score")).alias("avg_score"),
-    )
+def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ratings, distinct raters and the average score of each genre in each month.
+
+    A movie's genres travel as the bits of one number, and become rows only after the ratings are
+    summed up, so that no rating is shuffled once per genre.
+    """
+    names = F.lit(list(GENRES))
+    bit = F.pow(2, F.array_position(names, F.col("genre")) - 1).cast("bigint")
+    masks = movie_genres(movies).groupBy("mid").agg(F.bit_or(bit).alias("mask"))
+    dated = skew_join(ratings.where(is_valid_time("ts")).withColumn("yearmonth", year_month("ts")), masks, "mid")
+
+    volumes = totals(dated, "yearmonth", "mask")
+    raters = dated.groupBy("yearmonth", "uid").agg(F.bit_or("mask").alias("mask"), F.lit(1).alias("n_raters"))
+    parts = volumes.unionByName(raters, allowMissingColumns=True).select("*", F.posexplode(names).alias("bit", "genre"))
+    sums = added_up(parts.where("getbit(mask, bit) = 1"), ["genre", "yearmonth"], (*TOTALS, "n_raters"))
+    return sums.select("genre", "yearmonth", "n_ratings", "n_raters", mean_score().alias("avg_score"))
 
 
 def scorecards(catalog: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from reelrank.functions.vectors import dot_products
 from reelrank.operators.least_squares import RatingMatrix, Setting
 from reelrank.operators.prediction import with_vectors
 from reelrank.operators.ratings import split_copies, with_score
+from reelrank.operators.skew import unaligned
 from reelrank.sources.models import FactorModel
 from reelrank.sources.scratch import materialize
 
@@ -55,7 +56,8 @@ class Progress(NamedTuple):
 
 def train(ratings: DataFrame, setting: Setting, iterations: int, seed: int) -> FactorModel:
     """Fit a model to the ratings with a finite score, from start values that the seed fixes."""
-    return _train_from_seed(_training_rows(ratings), [setting], iterations, seed)
+    model = _alternate(*_started_at_random(_training_rows(ratings), [setting], seed), iterations)
+    return model._replace(movies=model.movies.select("mid", "n_ratings", "features"))
 
 
 def retrain(ratings: DataFrame, movies: DataFrame, setting: Setting, iterations: int) -> FactorModel:
@@ -71,7 +73,7 @@ def retrain(ratings: DataFrame, movies: DataFrame, setting: Setting, iterations:
 def fold_in(ratings: DataFrame, model: FactorModel, setting: Setting) -> DataFrame:
     """``(uid, n_ratings, features)`` of the raters whom the model lacks, fitted to its movie vectors."""
     matrix, movies = _started_from(ratings.join(model.users, "uid", "left_anti"), model.movies, setting)
-    return matrix.fit("uid", movies).select("uid", "n_ratings", "features")
+    return matrix.fit("uid", movies, packed=False).select("uid", "n_ratings", "features")
 
 
 def convergence(
@@ -95,8 +97,8 @@ def tune(ratings: DataFrame, settings: Sequence[Setting], iterations: int, seed:
     """Fit all settings together on one random 80% of the ratings and measure them on the rest."""
     split = materialize(split_copies(with_score(ratings), seed))
     training = split.where("n_train > 0").withColumnRenamed("n_train", "copies")
-    model = _train_from_seed(training, settings, iterations, seed)
-    predictions = dot_products("user_vector", "movie_vector", [setting.rank for setting in settings])
+    model = _alternate(*_started_at_random(training, settings, seed), iterations, packed=True)
+    predictions = dot_products("user_vector", "movie_vector", [setting.rank for setting in settings], np.float32)
     scored = with_vectors(split.where("n_test > 0"), model).withColumn("guess", predictions)
     errors = [f"sqrt(sum(n_test * pow(score - guess[{i}], 2)) / sum(n_test))" for i in range(len(settings))]
     n_scored, *rmses = scored.selectExpr("ifnull(sum(n_test), 0)", *errors).first()
@@ -112,17 +114,16 @@ def _training_rows(ratings: DataFrame) -> DataFrame:
 
 def _started_from(ratings: DataFrame, movies: DataFrame, setting: Setting) -> tuple[RatingMatrix, DataFrame]:
     """The matrix of the ratings of some movies, and those movies' vectors ready for its first step."""
-    matrix = RatingMatrix(_training_rows(ratings).join(movies, "mid", "left_semi"), [setting])
+    matrix = RatingMatrix(unaligned(_training_rows(ratings).join(movies, "mid", "left_semi")), [setting])
     return matrix, matrix.owners("mid").join(movies, "mid")
 
 
-def _train_from_seed(rows: DataFrame, settings: Sequence[Setting], iterations: int, seed: int) -> FactorModel:
+def _started_at_random(rows: DataFrame, settings: Sequence[Setting], seed: int) -> tuple[RatingMatrix, DataFrame]:
     """From a random start, single precision is as good as double and halves what is shuffled."""
     matrix = RatingMatrix(rows, settings, np.float32)
     by_rank = {rank: _start_vector(rank, seed) for rank in {setting.rank for setting in settings}}
     start = F.concat(*(by_rank[setting.rank] for setting in settings)).cast("array<float>")
-    model = _alternate(matrix, matrix.owners("mid").withColumn("features", start), iterations)
-    return model._replace(movies=model.movies.select("mid", "n_ratings", "features"))
+    return matrix, matrix.owners("mid").withColumn("features", start)
 
 
 def _start_vector(rank: int, seed: int) -> Column:
@@ -138,12 +139,12 @@ def _start_vector(rank: int, seed: int) -> Column:
     return F.transform(F.expr(f"sequence(1, {rank})"), component)
 
 
-def _alternate(matrix: RatingMatrix, movies: DataFrame, iterations: int) -> FactorModel:
+def _alternate(matrix: RatingMatrix, movies: DataFrame, iterations: int, packed: bool = False) -> FactorModel:
     if iterations < 1:
         raise ValueError("training needs at least one iteration")
     for done in range(1, iterations):
         movies = matrix.fit("mid", matrix.fit("uid", movies))
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             movies = materialize(movies)
-    users = materialize(matrix.fit("uid", movies).select("uid", "n_ratings", "blocks", "features"))
-    return FactorModel(users.drop("blocks"), materialize(matrix.fit("mid", users).drop("blocks")))
+    users = materialize(matrix.fit("uid", movies, packed).select("uid", "n_ratings", "blocks", "features"))
+    return FactorModel(users.drop("blocks"), materialize(matrix.fit("mid", users, packed).drop("blocks")))

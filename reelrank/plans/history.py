@@ -58,7 +58,7 @@ def recent_list_ratings(
     spark: SparkSession, source: str, output: str | None = None, *, count: int = recents.RECENT_RATINGS
 ) -> DataFrame:
     """Read the key-value lists of recent ratings into typed rows, and quarantine malformed entries."""
-    entries = recents.stored_entries(Warehouse(spark, source).read(RECENT_LISTS), count)
+    entries = recents.parsed_entries(recents.owned_lists(Warehouse(spark, source).read(RECENT_LISTS), count))
     Warehouse(spark, output).publish(REJECTED_ENTRIES, RECENT_ENTRY.rejected(entries))
     return RECENT_ENTRY.accepted(entries)
 
@@ -72,5 +72,5 @@ def recent_lists_rebuild(
     """
     latest = recents.recents_from_history(Warehouse(spark, source).read(RATINGS), count)
     lists = Warehouse(spark, output).publish(RECENT_LISTS.name, recents.as_key_value_lists(latest))
-    restored = recents.stored_recents(lists, count)
+    restored = recents.stored_recents(recents.owned_lists(lists, count))
     return restored.select("uid", "pos", recents.list_key("uid").alias("list_key"), "mid", "score")

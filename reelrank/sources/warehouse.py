@@ -22,6 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or shared_folder(spark) / f"output-{uuid4().hex}")
+        self._checked: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -41,7 +42,9 @@ class Warehouse:
             dataset.require_columns(rows.columns)
             return rows.to(StructType.fromDDL(dataset.schema))
         path = self.files_of(dataset)
-        dataset.require_columns(self.spark.read.parquet(path).columns)
+        if path not in self._checked:
+            dataset.require_columns(self.spark.read.parquet(path).columns)
+            self._checked.add(path)
         return self.spark.read.schema(dataset.schema).parquet(path)
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:

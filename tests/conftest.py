@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_site import write_awkward_site, write_empty_site
 
-# On small tables the time goes into compiling and describing plans, which these settings cut down.
+# On small tables the time goes into setting up plans and buffers, which these settings cut down.
 QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -70,9 +70,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), query(folder, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = query(folder, sql)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert got.type.id == wanted.type.id, f"{got} is not {wanted}"

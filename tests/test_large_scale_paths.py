@@ -35,6 +35,8 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(least_squares, "BLOCK_BYTES", 20 * 50 * 8)
     monkeypatch.setattr(least_squares, "BATCH_NUMBERS", 400)
     monkeypatch.setattr(components, "MAX_BLOCK_EDGES", 50)
+    monkeypatch.setattr("reelrank.operators.neighbors.MAP_ENTRIES", 3)
+    monkeypatch.setattr("reelrank.operators.neighbors.MAX_MAPS", 6)
     monkeypatch.setattr(ranking, "PAGE_ENTRIES", 7)
     monkeypatch.setattr(skew, "SEGMENT_ROWS", 23)
     monkeypatch.setattr(unseen, "FIRST_TIER_PLACES", 4)
@@ -59,6 +61,7 @@ def tiny_limits(spark, monkeypatch):
         replay.realtime_candidates,
         replay.realtime_scores_replay,
         replay.realtime_hit_rate,
+        replay.realtime_recs_backfill,
         recommender.stream_stateful_recs,
         recommender.stream_factor_recs,
     ],
