@@ -25,9 +25,9 @@ def finite_or_null(value: Column | str) -> Column:
 
 
 def nine_decimals(value: Column | str) -> Column:
-    """The value rounded for comparison, without the decimal arithmetic that makes ``round`` slow."""
+    """The value rounded like ``round``, halves away from zero, but without its slow decimal arithmetic."""
     value = as_column(value)
-    rounded = F.rint(value * COMPARISON_SCALE) / COMPARISON_SCALE
+    rounded = (value * COMPARISON_SCALE + F.signum(value) / 2).try_cast("bigint") / COMPARISON_SCALE
     return F.when(F.abs(value) < COMPARISON_SCALE, rounded).otherwise(value)
 
 

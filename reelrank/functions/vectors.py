@@ -56,11 +56,8 @@ def dot_products(left: str, right: str, lengths: Sequence[int] = (), number: typ
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, number: type = np.float64) -> np.ndarray:
     """A non-empty Arrow column of equally long lists, or one made by ``to_bytes``, as a matrix."""
     if pa.types.is_nested(vectors.type):
-        numbers = pc.list_flatten(vectors).to_numpy().astype(number, copy=False)
-    else:
-        joined = pa.concat_arrays(vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors])
-        numbers = np.frombuffer(joined.buffers()[2][: joined.total_values_length], number)
-    return numbers.reshape(len(vectors), -1)
+        return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(number, copy=False)
+    return from_bytes(vectors, number).reshape(len(vectors), -1)
 
 
 def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
@@ -69,6 +66,12 @@ def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(row, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
 
 
+def from_bytes(rows: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
+    """The values in a column of raw bytes, end to end."""
+    joined = pa.concat_arrays(rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows])
+    return np.frombuffer(joined.buffers()[2][: joined.total_values_length], dtype)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1."""
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -86,4 +89,4 @@ def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
 
 def rounded(scores: np.ndarray) -> np.ndarray:
     """Scores rounded for comparison, exactly like ``nine_decimals``."""
-    return np.rint(scores * COMPARISON_SCALE) / COMPARISON_SCALE
+    return np.trunc(scores * COMPARISON_SCALE + np.sign(scores) / 2) / COMPARISON_SCALE

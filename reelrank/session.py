@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebu
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet skips pages by a list of ids only if the list is no longer than this.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

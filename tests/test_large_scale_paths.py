@@ -15,6 +15,7 @@ from reelrank.operators import (
     unseen,
 )
 from reelrank.plans import content, neighbors, neighbors_sql, replay, scoring, training
+from reelrank.session import RECOMMENDED_SETTINGS
 from reelrank.sources.table import for_lookup
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming import recommender
@@ -117,7 +118,18 @@ def test_components_of_a_long_chain_and_a_large_star(spark, monkeypatch, block_e
 
 
 def test_a_small_batch_pushes_its_ids_down_to_the_files(spark):
-    table = Warehouse(spark).publish("ratings", for_lookup(spark.range(1000).toDF("uid"), "uid"))
-    found = lookups.BatchIds(spark.range(3, 5).toDF("uid"), "uid", 2).rows_of(table, "uid")
-    assert rows(found) == [(3,), (4,)]
-    assert "PushedFilters: [In(uid" in final_plan(found)
+    table = Warehouse(spark).publish("ratings", for_lookup(spark.range(2_000_000).toDF("uid"), "uid"))
+    with settings(spark, RECOMMENDED_SETTINGS):
+        found = lookups.BatchIds(spark.range(3, 2_000_000, 100_000).toDF("uid"), "uid", 20).rows_of(table, "uid")
+        assert "PushedFilters: [In(uid" in final_plan(found)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 500_000
+    assert rows(found) == [(uid,) for uid in range(3, 2_000_000, 100_000)]
+
+
+@pytest.mark.parametrize(("max_rows", "broadcast"), [(40, True), (41, False)])
+def test_ids_are_broadcast_only_up_to_their_limit(spark, tiny_limits, max_rows, broadcast):
+    ids, table = lookups.BatchIds(spark.range(40), "id", max_rows), spark.range(30, 100)
+    assert ("BroadcastHashJoin" in final_plan(ids.rows_of(table, "id"))) == broadcast
+    assert ids.rows_of(table, "id").count() == 10
+    assert ids.narrowed(table, "id").count() == (10 if broadcast else 70)

@@ -187,6 +187,16 @@ def test_later_scores_do_not_reach_the_back_tested_model(spark, awkward, tmp_pat
     assert_same_rows(first, second)
 
 
+@pytest.mark.parametrize("absurd", [1.7e9, 1e30, 1e300])
+def test_an_absurd_score_spoils_only_its_own_user_and_their_movies(spark, tmp_path, absurd):
+    ratings = [(uid, mid, 1 + (uid % 3 + mid % 2), 0) for uid in range(40) for mid in range(12) if (uid + mid) % 4]
+    source = write_tables(tmp_path, ratings=[*ratings, (99, 0, absurd, 0), (99, 77, absurd, 0), (98, 77, absurd, 0)])
+    model = rows(jobs.als_fit_factors(spark, source, rank=5, iterations=3))
+    users, movies = vectors_of(model, "user"), vectors_of(model, "movie")
+    assert np.isfinite([*users.values(), *movies.values()]).all()
+    assert rmse(score - users[uid] @ movies[mid] for uid, mid, score, _ in ratings if mid != 0) < 0.1
+
+
 @pytest.mark.parametrize(("rank", "reg"), [(0, 0.1), (5, 0.0)])
 def test_settings_without_a_unique_solution_are_refused(rank, reg):
     with pytest.raises(ValueError, match="positive"):
