@@ -89,4 +89,5 @@ def split_into_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
 
 def rounded(scores: np.ndarray) -> np.ndarray:
     """Scores rounded for comparison, exactly like ``nine_decimals``."""
-    return np.trunc(scores * COMPARISON_SCALE + np.sign(scores) / 2) / COMPARISON_SCALE
+    nearest = np.trunc(scores * COMPARISON_SCALE + np.sign(scores) / 2) / COMPARISON_SCALE
+    return np.where(np.abs(scores) < COMPARISON_SCALE, nearest, scores)

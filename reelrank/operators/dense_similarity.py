@@ -7,6 +7,7 @@ one first hashes it into many small groups.
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import COMPARISON_SCALE, hash_block, nine_decimals
 from reelrank.functions.vectors import is_nonzero, rounded, to_lists, to_matrix, unit_rows, unit_vector
-from reelrank.operators.ranking import best_first, both_ways, nest_in_pages, ranked
+from reelrank.operators.look_alikes import complete_lists
+from reelrank.operators.ranking import best_first, both_ways, flatten, nest_in_pages, ranked
 from reelrank.operators.skew import skew_join, spread
 from reelrank.operators.top_movies import top_movies
 from reelrank.session import core_count, task_count
@@ -30,41 +32,93 @@ BLOCK_VECTORS = 50_000
 SLAB_SCORES = 2**21
 # Hash buckets of about this size balance the cost of shuffling a vector against comparing it.
 BUCKET_VECTORS = 1024
+# Movies with the same vector are compared one by one only as long as no group of them is larger.
+MAX_SEPARATE_COPIES = 500
 
 
-def similar_pairs(movies: DataFrame, threshold: float = SIMILAR_ABOVE) -> DataFrame:
-    """``(mid, other_mid, score)``: every ordered pair of movies whose cosine exceeds the threshold."""
-    spark = movies.sparkSession
-    movies = movies.where(is_nonzero("features")).select("mid", "features")
-    n_blocks = max(math.ceil(movies.count() / BLOCK_VECTORS), math.isqrt(4 * core_count(spark)))
-    tiles = _block_pairs(movies.withColumn("n_blocks", F.lit(n_blocks)))
-    pairs = _compare(tiles.repartitionById(task_count(spark), "tile").groupBy("tile"), threshold)
-    return both_ways(pairs, "mid", "other_mid")
+class _Catalog(NamedTuple):
+    """The vectors to compare. If they stand for groups of copies, ``members`` says for which movies."""
+
+    vectors: DataFrame
+    size: int
+    rank: int
+    members: DataFrame | None = None
+
+
+def neighbor_lists(movies: DataFrame, threshold: float = SIMILAR_ABOVE) -> DataFrame:
+    """``(mid, first_pos, recs)``: all movies whose cosine exceeds the threshold, most similar first."""
+    catalog = _catalog(movies)
+    pairs = _exact_pairs(catalog, threshold)
+    if catalog.members is not None:
+        return _lists_of_copies(pairs, catalog, threshold)
+    return nest_in_pages(ranked(pairs, ["mid"], best_first("other_mid")), "mid", "other_mid")
 
 
 def most_similar_pairs(movies: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """Nearly all of ``similar_pairs``, and nothing else, in less than quadratic time.
+    """``(mid, other_mid, score)`` for nearly all entries of ``neighbor_lists``, in less than quadratic time.
 
     Movies are compared only if they fall on the same sides of a few random hyperplanes (Charikar
     2002). That is repeated until a pair right at the threshold has met with probability ``recall``;
     closer pairs meet more surely.
     """
+    catalog = _catalog(movies)
+    if catalog.size <= BUCKET_VECTORS:
+        pairs = _exact_pairs(catalog, threshold)
+    else:
+        pairs = _hashed_pairs(catalog, threshold, recall, seed)
+    if catalog.members is not None:
+        return flatten(_lists_of_copies(pairs, catalog, threshold), "other_mid").drop("pos")
+    return pairs
+
+
+def closest_movies(movies: DataFrame, threshold: float, length: int) -> DataFrame:
+    """``(mid, recs)``: the heads of the ``neighbor_lists``, without ever forming their tails."""
+    units = movies.where(is_nonzero("features")).select("mid", unit_vector("features").alias("features"))
+    lists = top_movies(FactorModel(units.withColumnRenamed("mid", "uid"), units), length + 1)
+    others = F.filter("recs", lambda entry: (entry.mid != F.col("uid")) & (nine_decimals(entry.score) > threshold))
+    return lists.select("uid", F.slice(others, 1, length)).toDF("mid", "recs").where("size(recs) > 0")
+
+
+def _catalog(movies: DataFrame) -> _Catalog:
+    """The vectors that have a direction; each only once if many movies share one."""
     movies = movies.where(is_nonzero("features")).select("mid", "features")
-    n_movies, rank = movies.agg(F.count("*"), F.max(F.size("features"))).first()
-    if n_movies <= BUCKET_VECTORS:
-        return similar_pairs(movies, threshold)
-    n_bits = math.ceil(math.log2(n_movies / BUCKET_VECTORS))
+    groups = movies.groupBy(F.xxhash64("features"), F.size("features").alias("rank")).count()
+    census = groups.agg(F.sum("count"), F.count("*"), F.max("rank"), F.max("count")).first()
+    n_movies, n_vectors, rank, most_copies = (number or 0 for number in census)
+    if most_copies <= MAX_SEPARATE_COPIES:
+        return _Catalog(movies, n_movies, rank)
+    vectors = materialize(movies.groupBy("features").agg(F.min("mid").alias("mid")))
+    members = movies.join(vectors.withColumnRenamed("mid", "profile"), "features").drop("features")
+    return _Catalog(vectors, n_vectors, rank, materialize(members))
+
+
+def _lists_of_copies(pairs: DataFrame, catalog: _Catalog, threshold: float) -> DataFrame:
+    own = catalog.vectors.selectExpr("mid", "mid AS other_mid", "1D AS score").where(F.col("score") > threshold)
+    return complete_lists(pairs.union(own).toDF("profile", "other_profile", "score"), catalog.members)
+
+
+def _exact_pairs(catalog: _Catalog, threshold: float) -> DataFrame:
+    spark = catalog.vectors.sparkSession
+    n_blocks = max(math.ceil(catalog.size / BLOCK_VECTORS), math.isqrt(4 * core_count(spark)))
+    tiles = _block_pairs(catalog.vectors.withColumn("n_blocks", F.lit(n_blocks)))
+    pairs = _compare(tiles.repartitionById(task_count(spark), "tile").groupBy("tile"), threshold)
+    return both_ways(pairs, "mid", "other_mid")
+
+
+def _hashed_pairs(catalog: _Catalog, threshold: float, recall: float, seed: int) -> DataFrame:
+    n_bits = math.ceil(math.log2(catalog.size / BUCKET_VECTORS))
     meeting_chance = (1 - math.acos(threshold) / math.pi) ** n_bits
     n_draws = math.ceil(math.log1p(-recall) / math.log1p(-meeting_chance))
+    shape = (n_draws, catalog.rank, n_bits)
 
     @F.arrow_udf("array<bigint>")
     def buckets(features: pa.Array) -> pa.Array:
         vectors = to_matrix(features)
-        draws = np.random.default_rng(seed).standard_normal((n_draws, rank, n_bits))
+        draws = np.random.default_rng(seed).standard_normal(shape)
         sides = [(vectors @ planes > 0) @ (1 << np.arange(n_bits)) for planes in draws]
         return to_lists(np.column_stack(sides) + (np.arange(n_draws) << n_bits))
 
-    hashed = materialize(movies.withColumn("buckets", buckets("features")))
+    hashed = materialize(catalog.vectors.withColumn("buckets", buckets("features")))
     members = hashed.selectExpr("*", "posexplode(buckets) AS (draw, bucket)").selectExpr(
         "bucket", "mid", "features", "coalesce(get(buckets, draw - 1), mid) AS last_bucket"
     )
@@ -76,19 +130,6 @@ def most_similar_pairs(movies: DataFrame, threshold: float, recall: float, seed:
     return both_ways(pairs, "mid", "other_mid")
 
 
-def closest_movies(movies: DataFrame, threshold: float, length: int) -> DataFrame:
-    """``(mid, recs)``: the heads of the lists of ``similar_pairs``, without ever forming their tails."""
-    units = movies.where(is_nonzero("features")).select("mid", unit_vector("features").alias("features"))
-    lists = top_movies(FactorModel(units.withColumnRenamed("mid", "uid"), units), length + 1)
-    others = F.filter("recs", lambda entry: (entry.mid != F.col("uid")) & (nine_decimals(entry.score) > threshold))
-    return lists.select("uid", F.slice(others, 1, length)).toDF("mid", "recs").where("size(recs) > 0")
-
-
-def neighbor_lists(pairs: DataFrame) -> DataFrame:
-    """``(mid, first_pos, recs)``: each movie's partners, however many, from the most similar down."""
-    return nest_in_pages(ranked(pairs, ["mid"], best_first("other_mid")), "mid", "other_mid")
-
-
 def _block_pairs(movies: DataFrame) -> DataFrame:
     """Copy each vector to one ``tile`` per pair of blocks that includes its own.
 

@@ -1,4 +1,8 @@
-"""Reading, checking and comparing stored similar-movie lists."""
+"""Reading, checking and comparing stored similar-movie lists.
+
+Lists that were computed here carry a ``first_pos``. They are clean and in order, and their scores
+are compared at nine decimals. Lists from elsewhere have none; they are cleaned and taken as stored.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ def neighbor_pairs(lists: DataFrame) -> DataFrame:
 
     Each list is put in order within its own row, so nothing is shuffled.
     """
-    ordered = sorted_entries(_distinct_entries(), _comparable)
+    ordered = _if_foreign(sorted_entries(_distinct_entries(), comparable=lambda score: score))
     return lists.select("mid", "first_pos", F.posexplode(ordered).alias("index", "entry")).selectExpr(
         "mid", "entry.mid AS other_mid", "ifnull(first_pos, 1) + index AS pos", "entry.score AS score"
     )
@@ -25,7 +29,7 @@ def neighbor_pairs(lists: DataFrame) -> DataFrame:
 
 def similarities(lists: DataFrame) -> DataFrame:
     """``(mid, other_mid, score)`` like ``neighbor_pairs``, but in no order."""
-    return lists.select("mid", F.inline(_distinct_entries()).alias("other_mid", "score"))
+    return lists.select("mid", F.inline(_if_foreign(_distinct_entries())).alias("other_mid", "score"))
 
 
 def close_neighbors(lists: DataFrame, above: float) -> DataFrame:
@@ -33,7 +37,7 @@ def close_neighbors(lists: DataFrame, above: float) -> DataFrame:
 
     Spark searches a map from front to back, so a long list is dealt into several short maps.
     """
-    entries = F.filter(_distinct_entries(), lambda entry: _comparable(entry["score"]) > above)
+    entries = F.filter(_if_foreign(_distinct_entries()), lambda entry: _comparable(entry["score"]) > above)
     n_maps = F.expr(f"least(int(size(entries) div {MAP_ENTRIES}) + 1, {MAX_MAPS})")
 
     def map_number(number: Column) -> Column:
@@ -92,6 +96,11 @@ def blended(pairs: DataFrame, content_share: float) -> DataFrame:
     return placed.select("mid", "other_mid", "pos", "model_sim", "content_sim", "score")
 
 
+def _if_foreign(cleaned: Column) -> Column:
+    """The cleaned entries of a list from elsewhere, and those of any other list as they are."""
+    return F.when(F.isnull("first_pos"), cleaned).otherwise(F.col("recs"))
+
+
 def _distinct_entries() -> Column:
     """The entries that are not broken. Patches are appended, so of a repeated neighbour the last counts."""
 
@@ -108,7 +117,6 @@ def _distinct_entries() -> Column:
 
 
 def _comparable(score: Column) -> Column:
-    """Lists computed here, which carry a ``first_pos``, are compared at nine decimals; others as stored."""
     return F.when(F.isnull("first_pos"), score).otherwise(nine_decimals(score))
 
 

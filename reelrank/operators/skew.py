@@ -14,24 +14,22 @@ SEGMENT_ROWS = 1024
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def unaligned(rows: DataFrame) -> DataFrame:
-    """The same rows in the same places, but Spark forgets how they are partitioned.
+def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a hot key to a ``lookup`` that was just grouped by that key.
 
-    Adaptive execution splits a join's hot key over many tasks only if neither the step before the
-    join nor the step after it shares its partitioning. This cuts such a tie without moving any data.
+    Adaptive execution splits a hot key over many tasks only if the join shuffles both sides itself.
+    Left alone, Spark would reuse the lookup's partitioning and give the key to one task. The
+    coalesce moves no data; it only makes Spark forget that partitioning. For the same reason, the
+    next step must not group by the join's columns.
     """
-    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
-
-
-def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with a hot key to a ``lookup`` that was just grouped by that key."""
-    return rows.join(unaligned(lookup), on, how)
+    return rows.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all tasks by some columns, ahead of work that is far larger than they are.
 
     The columns are hashed in reverse, or Spark would drop the shuffle after a grouping by them.
+    Hint a merge join on the same columns next, lest Spark broadcast the rows and so gather them again.
     """
     return rows.repartition(task_count(rows.sparkSession), *reversed(columns))
 

@@ -17,7 +17,6 @@ from reelrank.functions.vectors import dot_products
 from reelrank.operators.least_squares import RatingMatrix, Setting
 from reelrank.operators.prediction import with_vectors
 from reelrank.operators.ratings import split_copies, with_score
-from reelrank.operators.skew import unaligned
 from reelrank.sources.models import FactorModel
 from reelrank.sources.scratch import materialize
 
@@ -72,7 +71,8 @@ def retrain(ratings: DataFrame, movies: DataFrame, setting: Setting, iterations:
 
 def fold_in(ratings: DataFrame, model: FactorModel, setting: Setting) -> DataFrame:
     """``(uid, n_ratings, features)`` of the raters whom the model lacks, fitted to its movie vectors."""
-    matrix, movies = _started_from(ratings.join(model.users, "uid", "left_anti"), model.movies, setting)
+    of_strangers = materialize(ratings.select("uid", "mid", "score").join(model.users, "uid", "left_anti"))
+    matrix, movies = _started_from(of_strangers, model.movies, setting)
     return matrix.fit("uid", movies, packed=False).select("uid", "n_ratings", "features")
 
 
@@ -81,12 +81,12 @@ def convergence(
 ) -> list[Progress]:
     """Iterate from given movie vectors until the error falls by no more than the share ``min_gain``."""
     matrix, movies = _started_from(ratings, movies, setting)
-    spread = matrix.spread()
+    noise = matrix.noise()
     curve: list[Progress] = []
-    while spread is not None and len(curve) < max_iterations and not (curve and curve[-1].converged):
+    while noise is not None and len(curve) < max_iterations and not (curve and curve[-1].converged):
         movies = materialize(matrix.fit("mid", matrix.fit("uid", movies)))
         n_ratings, error, penalty = movies.selectExpr("sum(n_ratings)", "sum(error[0])", "sum(penalty[0])").first()
-        error = max(error + spread, 0.0)
+        error = max(error + noise, 0.0)
         rmse = math.sqrt(error / n_ratings)
         converged = bool(curve) and rmse >= (1 - min_gain) * curve[-1].rmse
         curve.append(Progress(len(curve) + 1, rmse, error + penalty, converged))
@@ -114,7 +114,7 @@ def _training_rows(ratings: DataFrame) -> DataFrame:
 
 def _started_from(ratings: DataFrame, movies: DataFrame, setting: Setting) -> tuple[RatingMatrix, DataFrame]:
     """The matrix of the ratings of some movies, and those movies' vectors ready for its first step."""
-    matrix = RatingMatrix(unaligned(_training_rows(ratings).join(movies, "mid", "left_semi")), [setting])
+    matrix = RatingMatrix(_training_rows(ratings), [setting], np.float64, movies)
     return matrix, matrix.owners("mid").join(movies, "mid")
 
 

@@ -3,7 +3,6 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from reelrank.functions.dates import register_year_month
 from reelrank.sources.folder import Folder
@@ -40,7 +39,8 @@ class Warehouse:
         if version := version or table.version():
             rows = table.read(version)
             dataset.require_columns(rows.columns)
-            return rows.to(StructType.fromDDL(dataset.schema))
+            values = {name: name if name in rows.columns else "NULL" for name in dataset.columns}
+            return rows.selectExpr([f"{values[name]}::{kind} AS {name}" for name, kind in dataset.columns.items()])
         path = self.files_of(dataset)
         if path not in self._checked:
             dataset.require_columns(self.spark.read.parquet(path).columns)

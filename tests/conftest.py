@@ -20,7 +20,7 @@ QUICK_START = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The time zone is far from UTC on purpose: no result may depend on it.
+    # The time zone is far from UTC on purpose: no result may depend on it. Cross joins are errors.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )

@@ -7,6 +7,8 @@ from reelrank.operators import (
     components,
     dense_similarity,
     least_squares,
+    live_scoring,
+    look_alikes,
     lookups,
     ranking,
     skew,
@@ -16,6 +18,7 @@ from reelrank.operators import (
 )
 from reelrank.plans import content, neighbors, neighbors_sql, replay, scoring, training
 from reelrank.session import RECOMMENDED_SETTINGS
+from reelrank.sources.scratch import materialize
 from reelrank.sources.table import for_lookup
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming import recommender
@@ -24,6 +27,11 @@ from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows
 from tests.test_results_against_sql import JOBS
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EAGER_SPLITTING = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+}
 
 
 @pytest.fixture
@@ -41,6 +49,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(ranking, "PAGE_ENTRIES", 7)
     monkeypatch.setattr(skew, "SEGMENT_ROWS", 23)
     monkeypatch.setattr(unseen, "FIRST_TIER_PLACES", 4)
+    monkeypatch.setattr(unseen, "COPY_REQUESTS", 2)
     monkeypatch.setattr(lookups, "MAX_FILTER_IDS", 0)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 40)
     with settings(spark, NO_BROADCASTS):
@@ -72,6 +81,23 @@ def test_result_is_the_same_in_small_pieces(spark, awkward, tiny_limits, job):
     assert_matches_sql(job(spark, awkward), awkward, JOBS[job])
 
 
+def test_movies_that_share_a_vector_are_compared_once(spark, awkward, tiny_limits, monkeypatch):
+    monkeypatch.setattr(dense_similarity, "MAX_SEPARATE_COPIES", 5)
+    monkeypatch.setattr(look_alikes, "SHARE_MOVIES", 4)
+    exact = neighbors_sql.FACTOR_NEIGHBORS
+    assert_matches_sql(neighbors.factor_movie_neighbors(spark, awkward), awkward, exact)
+    pairs = f"SELECT mid, other_mid, score FROM ({exact})"
+    assert_matches_sql(neighbors.approx_movie_neighbors(spark, awkward), awkward, pairs)
+
+
+def test_the_lists_of_many_look_alikes_are_made_by_many_tasks(spark):
+    members = spark.range(3000).selectExpr("id AS mid", "0 AS profile")
+    pairs = spark.range(1).selectExpr("0 AS profile", "0 AS other_profile", "1D AS score")
+    lists = look_alikes.complete_lists(materialize(pairs), materialize(members))
+    per_task = [n_lists for _, n_lists in rows(lists.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3000 and max(per_task) < 1200
+
+
 def test_heavy_users_and_movies_are_fitted_in_slices(spark, awkward, tiny_limits):
     report = training.als_warm_start(spark, awkward, iterations=2)
     assert_same_rows(report, brute_force.warm_start_report(awkward, iterations=2))
@@ -80,6 +106,7 @@ def test_heavy_users_and_movies_are_fitted_in_slices(spark, awkward, tiny_limits
 @pytest.mark.parametrize("page_entries", [1, 7])
 def test_long_content_lists_continue_on_further_pages(spark, awkward, monkeypatch, page_entries):
     monkeypatch.setattr(ranking, "PAGE_ENTRIES", page_entries)
+    monkeypatch.setattr(look_alikes, "SHARE_MOVIES", 4)
     assert_same_rows(content.content_recs_job(spark, awkward), brute_force.content_lists(awkward))
 
 
@@ -91,16 +118,20 @@ def test_paged_lists_read_back_as_the_same_ranked_pairs(spark, awkward, tiny_lim
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark):
     facts = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = facts.groupBy("key").count()
-    eager_splitting = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with settings(spark, NO_BROADCASTS | eager_splitting):
+    with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
         assert "skew=true" not in final_plan(facts.join(lookup, "key").agg(F.sum(F.expr("id * count"))))
         assert "skew=true" in final_plan(skew.skew_join(facts, lookup, "key").agg(F.sum(F.expr("id * count"))))
 
 
+def test_a_candidate_that_is_offered_to_many_users_is_split(spark):
+    entry = "array(struct(1L AS mid, 0.9D AS score))"
+    offers = spark.range(90_000, numPartitions=8).selectExpr("id AS uid", "if(id % 3 = 0, 0, id) AS mid", entry)
+    lists = spark.range(1000).selectExpr("id AS mid", "1 AS first_pos", f"{entry} AS recs")
+    with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
+        scored = live_scoring.scored(offers.toDF("uid", "mid", "recents"), ["uid"], lists, live_scoring.ScoringRules())
+        assert "skew=true" in final_plan(scored.agg(F.sum("score")))
+
+
 def test_numbering_runs_across_range_partitions(spark):
     values = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
