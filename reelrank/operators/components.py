@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import hash_block
 from reelrank.operators.skew import skew_join
 from reelrank.session import core_count
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import ScratchTables, materialize
 
 # The most edges in a block, and the fewest that are worth a task of their own.
 MAX_BLOCK_EDGES = 2_000_000
@@ -28,25 +28,38 @@ def connected_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
 
     Links count in both directions. A group is named after its lowest movie.
     """
-    edges, merges = links.selectExpr("mid AS a", "other_mid AS b"), []
-    while n_edges := edges.count():
-        busy_cores = min(core_count(edges.sparkSession), math.ceil(n_edges / MIN_BLOCK_EDGES))
-        n_blocks = max(busy_cores, math.ceil(n_edges / MAX_BLOCK_EDGES))
-        merges.append(materialize(_merge_targets(edges, n_blocks, seed=len(merges))))
-        if n_blocks == 1:
-            break
-        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    labels = movies.selectExpr("mid", "mid AS label")
-    if merges:
+    linked = connected_components(links.select("mid", "other_mid")).withColumnRenamed("node", "mid")
+    return movies.join(linked, "mid", "left").selectExpr(
+        "mid", "coalesce(component, mid) AS group_id", "coalesce(component_size, 1L) AS group_size"
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component, component_size)`` for the nodes of two columns of ids, as a scratch table.
+
+    A component is named after its lowest node.
+    """
+    spark = links.sparkSession
+    with ScratchTables(spark) as scratch:
+        edges, merges = scratch.add(links.toDF("a", "b")), []
+        while True:
+            n_edges = edges.count()
+            busy_cores = min(core_count(spark), math.ceil(n_edges / MIN_BLOCK_EDGES))
+            n_blocks = max(1, busy_cores, math.ceil(n_edges / MAX_BLOCK_EDGES))
+            merges.append(scratch.add(_merge_targets(edges, n_blocks, seed=len(merges))))
+            if n_blocks == 1:
+                break
+            moved = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
+            contracted = scratch.add(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            scratch.release(edges)
+            edges = contracted
+
         # Later passes cover ever fewer nodes, so chaining them from the last one back is cheapest.
-        final = merges.pop()
+        labels = merges.pop()
         while merges:
-            final = _renamed(merges.pop(), "target", final)
-        labels = materialize(_renamed(labels, "label", final))
-    groups = labels.groupBy("label").agg(F.min("mid").alias("group_id"), F.count("*").alias("group_size"))
-    return skew_join(labels, groups, "label").drop("label")
+            labels = scratch.add(_renamed(merges.pop(), "target", labels))
+        names = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+        return materialize(skew_join(labels, names, "target").drop("target"))
 
 
 def _merge_targets(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:

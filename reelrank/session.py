@@ -1,5 +1,7 @@
 """The Spark session and the resources that jobs take from it."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each session and setting: how many blocks of ``default_settings`` rely on it at the moment.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def open_session(name: str, settings: Mapping[str, str]) -> SparkSession:
     """A session with the given settings, and the recommended ones that neither they nor the cluster set."""
@@ -36,6 +42,25 @@ def open_session(name: str, settings: Mapping[str, str]) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session's owner has chosen."""
+    with _borrowers_lock:
+        borrowed = [key for key in values if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            spark.conf.set(key, values[key])
+            _borrowers[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -2,20 +2,24 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import default_settings
 from reelrank.sources.folder import Folder
 
+# Once a table is written, nothing reads the shuffles behind it. Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
         path = context.getCheckpointDir()
@@ -33,16 +37,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+class ScratchTables(AbstractContextManager):
+    """Like ``materialize``, but the tables last only for a block, so that loops and streams pile up no files."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = shared_folder(spark)
+        self._root = f"scratch-{uuid4().hex}"
+        self._names: dict[DataFrame, str] = {}
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        name = f"{self._root}/{uuid4().hex}"
+        table = _written(rows, self._folder, name)
+        self._names[table] = name
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table before the block ends. Rows that ``add`` did not return are left alone."""
+        if table in self._names:
+            self._folder.remove(self._names.pop(table))
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove(self._root)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table lasts only for the block, so that streams pile up no files."""
-    folder, name = shared_folder(rows.sparkSession), f"scratch-{uuid4().hex}"
-    try:
-        yield _written(rows, folder, name)
-    finally:
-        folder.remove(name)
+    """One scratch table that lasts only for the block."""
+    with ScratchTables(rows.sparkSession) as scratch:
+        yield scratch.add(rows)
 
 
 def _written(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
-    folder.write_rows(name, rows)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        folder.write_rows(name, rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder / name)
