@@ -26,12 +26,11 @@ def map_texts(rows: DataFrame, compute: Callable[..., Sequence], columns: str, u
     """
     carried = [field for field in rows.schema if field.name not in ("text", *using)]
     schema = StructType(carried + StructType.fromDDL(columns).fields)
-    names, arrow_schema, slice_bytes = [field.name for field in carried], to_arrow_schema(schema), SLICE_BYTES
+    names, arrow_schema = [field.name for field in carried], to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slices = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // slice_bytes
-            for first, end in pairwise([*run_starts(slices), len(batch)]):
+            for first, end in slice_bounds(batch["text"]):
                 part = batch[first:end]
                 computed = compute(part["text"].cast(pa.large_binary()), *(part[name] for name in using))
                 values = [*(part[name] for name in names), *computed]
@@ -40,6 +39,12 @@ def map_texts(rows: DataFrame, compute: Callable[..., Sequence], columns: str, u
     return rows.withColumn("text", whole_text().cast("binary")).mapInArrow(run, schema)
 
 
+def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with about ``SLICE_BYTES`` in each."""
+    slices = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+    return pairwise([*run_starts(slices), len(texts)])
+
+
 def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A function for tasks that builds an object on first use and then reuses it, caches included, in later tasks."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
