@@ -32,6 +32,8 @@ BLOCK_VECTORS = 50_000
 SLAB_SCORES = 2**21
 # Hash buckets of about this size balance the cost of shuffling a vector against comparing it.
 BUCKET_VECTORS = 1024
+# With fewer buckets, so few hyperplanes would be drawn that the recall would depend on their luck.
+MIN_BUCKETS = 16
 # Movies with the same vector are compared one by one only as long as no group of them is larger.
 MAX_SEPARATE_COPIES = 500
 
@@ -62,10 +64,7 @@ def most_similar_pairs(movies: DataFrame, threshold: float, recall: float, seed:
     closer pairs meet more surely.
     """
     catalog = _catalog(movies)
-    if catalog.size <= BUCKET_VECTORS:
-        pairs = _exact_pairs(catalog, threshold)
-    else:
-        pairs = _hashed_pairs(catalog, threshold, recall, seed)
+    pairs = _hashed_pairs(catalog, threshold, recall, seed)
     if catalog.members is not None:
         return flatten(_lists_of_copies(pairs, catalog, threshold), "other_mid").drop("pos")
     return pairs
@@ -106,7 +105,7 @@ def _exact_pairs(catalog: _Catalog, threshold: float) -> DataFrame:
 
 
 def _hashed_pairs(catalog: _Catalog, threshold: float, recall: float, seed: int) -> DataFrame:
-    n_bits = math.ceil(math.log2(catalog.size / BUCKET_VECTORS))
+    n_bits = math.ceil(math.log2(max(catalog.size / BUCKET_VECTORS, MIN_BUCKETS)))
     meeting_chance = (1 - math.acos(threshold) / math.pi) ** n_bits
     n_draws = math.ceil(math.log1p(-recall) / math.log1p(-meeting_chance))
     shape = (n_draws, catalog.rank, n_bits)

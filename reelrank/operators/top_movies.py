@@ -84,6 +84,19 @@ def merge_lists(lists: DataFrame, length: int) -> DataFrame:
     return nest(ranked(flatten(lists), ["uid"], best_first(), length), ["uid"])
 
 
+def user_lists(users: pa.Table, rows: np.ndarray, mids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    """The entries of some rising ``rows`` of the users, as one list per user."""
+    served, sizes = np.unique(rows, return_counts=True)
+    entries = pa.StructArray.from_arrays([mids, scores], ["mid", "score"])
+    return pa.table([users["uid"].take(served), split_into_lists(entries, sizes)], schema=USER_LISTS)
+
+
+def place_in_run(values: np.ndarray) -> np.ndarray:
+    """For sorted values, each one's place from 0 among its equals."""
+    places = np.arange(len(values))
+    return places - np.maximum.accumulate(places * (np.diff(values, prepend=values[:1]) != 0))
+
+
 def _search_tile(users: pa.Table, movies: pa.Table, length: int) -> pa.Table:
     movies = movies.sort_by("mid")
     mids, movie_vectors = movies["mid"].to_numpy(), to_matrix(movies["features"])
@@ -104,10 +117,7 @@ def _search_tile(users: pa.Table, movies: pa.Table, length: int) -> pa.Table:
         rows, columns = _best_positive(scores, length)
         found.append((rows + start, mids[columns], scores[rows, columns]))
 
-    rows, best_mids, best_scores = map(np.concatenate, zip(*found))
-    served, sizes = np.unique(rows, return_counts=True)
-    entries = pa.StructArray.from_arrays([best_mids, best_scores], ["mid", "score"])
-    return pa.table([users["uid"].take(served), split_into_lists(entries, sizes)], schema=USER_LISTS)
+    return user_lists(users, *map(np.concatenate, zip(*found)))
 
 
 def _seen_pairs(users: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +134,7 @@ def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     kinds = np.unique(whole_rows, return_inverse=True)[1]
     order = np.argsort(kinds, kind="stable")
     copies = np.empty_like(order)
-    copies[order] = _place_in_run(kinds[order])
+    copies[order] = place_in_run(kinds[order])
     return copies
 
 
@@ -138,10 +148,5 @@ def _best_positive(scores: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     rows, columns = np.divmod(np.flatnonzero(above), scores.shape[1])
     values = rounded(scores[rows, columns])
     order = np.lexsort((-values, rows))
-    best = order[(_place_in_run(rows) < length) & (values[order] > 0)]
+    best = order[(place_in_run(rows) < length) & (values[order] > 0)]
     return rows[best], columns[best]
-
-
-def _place_in_run(values: np.ndarray) -> np.ndarray:
-    """For sorted values, each one's place from 0 among its equals."""
-    return np.arange(len(values)) - np.searchsorted(values, values)
