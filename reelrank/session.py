@@ -13,11 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A job serves no web page unless it is told to, and plans faster without call sites in its errors.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
 
-# Results depend on none of these; they make large runs faster and safer.
+# Results depend on none of these; they make large runs faster and safer. Jobs apply them to their own writes and
+# streams in any session that has not chosen otherwise.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet skips pages by a list of ids only if the list is no longer than this.
     "spark.sql.parquet.pushdown.inFilterThreshold": "500",

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import RECOMMENDED_SETTINGS, default_settings
+
 # The numbers in vectors hardly ever repeat, so Parquet need not try to build a dictionary of them.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#features.list.element": "false"}
 
@@ -44,9 +46,17 @@ class Folder:
     def bytes_in(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    def modified_at(self, name: str) -> int:
+        """When a file, or the newest entry of a subfolder, was written, in epoch milliseconds."""
+        return max((status.getModificationTime() for status in self._files.listStatus(self._entry(name))), default=0)
+
     def write_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a new subfolder of Parquet files; fail if the name is taken."""
-        rows.write.options(**PARQUET_OPTIONS).parquet(self / name, partitionBy=list(partition_by) or None)
+        with default_settings(rows.sparkSession, RECOMMENDED_SETTINGS):
+            rows.write.options(**PARQUET_OPTIONS).parquet(self / name, partitionBy=list(partition_by) or None)
+
+    def create_folder(self, name: str) -> None:
+        self._files.mkdirs(self._entry(name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))

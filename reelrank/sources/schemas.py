@@ -1,6 +1,6 @@
 """The names and declared schemas of the datasets that jobs read."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -15,6 +15,10 @@ class Dataset:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def named(self, name: str) -> "Dataset":
+        """The same columns in the table of another name."""
+        return replace(self, name=name)
+
     def require_columns(self, found: list[str]) -> None:
         """Fail on missing columns, which Parquet would silently read as nulls."""
         missing = [name for name in self.columns if name not in found and name not in self.optional]
@@ -37,10 +41,12 @@ MOVIES = Dataset("movies", {"row_id": "bigint", "mid": "bigint", **dict.fromkeys
 RATINGS = Dataset("ratings", {"uid": "bigint", "mid": "bigint", "score": "double", "ts": "bigint"})
 USER_TAGS = Dataset("user_tags", {"uid": "bigint", "mid": "bigint", "tag": "string", "ts": "bigint"})
 
+RATED_SETS = Dataset("rated_sets", {"uid": "bigint", "mids": "array<bigint>"})
 RECENT_LISTS = Dataset("recent_lists", {"list_key": "string", "entries": "array<string>"})
 NEIGHBOR_LISTS = Dataset(
     "stored_neighbors", {"mid": "bigint", "first_pos": "int", "recs": RECS}, optional=("first_pos",)
 )
+NEIGHBOR_PAIRS = Dataset("neighbor_pairs", {"mid": "bigint", "other_mid": "bigint", "pos": "int", "score": "double"})
 USER_FACTORS = Dataset("user_factors", {"uid": "bigint", "features": "array<float>"})
 MOVIE_FACTORS = Dataset("movie_factors", {"mid": "bigint", "features": "array<float>"})
 

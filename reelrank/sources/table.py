@@ -69,6 +69,11 @@ class Table:
     def exists(self) -> bool:
         return self.version() is not None
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether the table was made from this batch or has taken it in since."""
+        version = self.version()
+        return version is not None and version.holds(batch)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one; later writes do not show in them."""
         version = version or self._current()
@@ -83,12 +88,13 @@ class Table:
         key: Sequence[str] = (),
         newest: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        origin: Batch | None = None,
     ) -> "Table":
-        """Make these rows the whole table. A partitioned table can only be replaced again."""
+        """Make these rows the whole table, and note their ``origin``. A partitioned table can only be replaced again."""
         previous = self.version()
         number = previous.number + 1 if previous else 0
-        folders = self._write(rows, partition_by)
-        self._commit(Version(number, rows.schema.jsonValue(), list(key), list(newest), folders))
+        folders, batches = self._write(rows, partition_by), dict([origin] if origin else [])
+        self._commit(Version(number, rows.schema.jsonValue(), list(key), list(newest), folders, batches))
         return self
 
     def create(self, start: DataFrame | str, key: Sequence[str] = (), newest: Sequence[str] = ()) -> "Table":

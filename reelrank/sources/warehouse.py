@@ -1,5 +1,6 @@
 """A folder of named tables: the input or the output of a job."""
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from reelrank.functions.dates import register_year_month
 from reelrank.sources.folder import Folder
 from reelrank.sources.schemas import Dataset
 from reelrank.sources.scratch import shared_folder
-from reelrank.sources.table import Table, Version
+from reelrank.sources.table import Batch, Table
 
 
 class Warehouse:
@@ -22,6 +23,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path or shared_folder(spark) / f"output-{uuid4().hex}")
         self._checked: set[str] = set()
+        self._modified_at = cache(self.folder.modified_at)
 
     @property
     def path(self) -> str:
@@ -33,10 +35,10 @@ class Warehouse:
     def files_of(self, dataset: Dataset) -> str:
         return self.folder / f"{dataset.name}.parquet"
 
-    def read(self, dataset: Dataset, version: Version | None = None) -> DataFrame:
+    def read(self, dataset: Dataset) -> DataFrame:
         """A dataset in its declared schema. A published table takes precedence over plain files."""
         table = self.table(dataset.name)
-        if version := version or table.version():
+        if version := table.version():
             rows = table.read(version)
             dataset.require_columns(rows.columns)
             values = {name: name if name in rows.columns else "NULL" for name in dataset.columns}
@@ -47,6 +49,12 @@ class Warehouse:
             self._checked.add(path)
         return self.spark.read.schema(dataset.schema).parquet(path)
 
+    def edition(self, name: str) -> Batch:
+        """Names the present content of a dataset: its published version, or its plain files as they were first seen."""
+        if version := self.table(name).version():
+            return Batch(f"{name} in {' '.join(version.folders)}")
+        return Batch(f"{self.folder / name} as of {self._modified_at(f'{name}.parquet')}")
+
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace a table with these rows and return it as read back."""
         return self.table(name).replace(rows, partition_by=partition_by).read()
