@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import COMPARISON_SCALE, is_finite
 
 
-def is_vector(features: Column | str, length: int) -> Column:
+def is_vector(features: Column | str, length: Column | int) -> Column:
     """True where the array holds exactly that many finite numbers."""
     # Searching for NaN is false only if the array holds neither NaN nor null.
     complete = ~F.array_contains(features, F.lit(float("nan")).cast("float"))

@@ -5,7 +5,7 @@ There are no biases. An iteration fits all users and then all movies.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from reelrank.operators.least_squares import RatingMatrix, Setting
 from reelrank.operators.prediction import with_vectors
 from reelrank.operators.ratings import split_copies, with_score
 from reelrank.sources.models import FactorModel
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import ScratchTables, materialize
 
 RANK = 50
 REG = 0.01
@@ -28,9 +28,6 @@ SEED = 1
 TUNING_RANKS = (20, 50, 100)
 TUNING_REGS = (0.1, 0.01, 0.001)
 
-# A lost executor costs at most this many iterations.
-ITERATIONS_PER_CHECKPOINT = 5
-
 
 class Trial(NamedTuple):
     """How one setting did on the held-out ratings."""
@@ -73,7 +70,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, setting: Setting) -> DataFra
     """``(uid, n_ratings, features)`` of the raters whom the model lacks, fitted to its movie vectors."""
     of_strangers = materialize(ratings.select("uid", "mid", "score").join(model.users, "uid", "left_anti"))
     matrix, movies = _started_from(of_strangers, model.movies, setting)
-    return matrix.fit("uid", movies, packed=False).select("uid", "n_ratings", "features")
+    return _fitted(matrix, ["uid"], movies, materialize, packed=False).select("uid", "n_ratings", "features")
 
 
 def convergence(
@@ -83,13 +80,14 @@ def convergence(
     matrix, movies = _started_from(ratings, movies, setting)
     noise = matrix.noise()
     curve: list[Progress] = []
-    while noise is not None and len(curve) < max_iterations and not (curve and curve[-1].converged):
-        movies = materialize(matrix.fit("mid", matrix.fit("uid", movies)))
-        n_ratings, error, penalty = movies.selectExpr("sum(n_ratings)", "sum(error[0])", "sum(penalty[0])").first()
-        error = max(error + noise, 0.0)
-        rmse = math.sqrt(error / n_ratings)
-        converged = bool(curve) and rmse >= (1 - min_gain) * curve[-1].rmse
-        curve.append(Progress(len(curve) + 1, rmse, error + penalty, converged))
+    with ScratchTables(ratings.sparkSession) as scratch:
+        while noise is not None and len(curve) < max_iterations and not (curve and curve[-1].converged):
+            movies = _iterated(matrix, movies, scratch)
+            n_ratings, error, penalty = movies.selectExpr("sum(n_ratings)", "sum(error[0])", "sum(penalty[0])").first()
+            error = max(error + noise, 0.0)
+            rmse = math.sqrt(error / n_ratings)
+            converged = bool(curve) and rmse >= (1 - min_gain) * curve[-1].rmse
+            curve.append(Progress(len(curve) + 1, rmse, error + penalty, converged))
     return curve
 
 
@@ -142,9 +140,30 @@ def _start_vector(rank: int, seed: int) -> Column:
 def _alternate(matrix: RatingMatrix, movies: DataFrame, iterations: int, packed: bool = False) -> FactorModel:
     if iterations < 1:
         raise ValueError("training needs at least one iteration")
-    for done in range(1, iterations):
-        movies = matrix.fit("mid", matrix.fit("uid", movies))
-        if done % ITERATIONS_PER_CHECKPOINT == 0:
-            movies = materialize(movies)
-    users = materialize(matrix.fit("uid", movies, packed).select("uid", "n_ratings", "blocks", "features"))
-    return FactorModel(users.drop("blocks"), materialize(matrix.fit("mid", users, packed).drop("blocks")))
+    with ScratchTables(movies.sparkSession) as scratch:
+        for _ in range(iterations - 1):
+            movies = _iterated(matrix, movies, scratch)
+        users = _fitted(matrix, ["uid"], movies, materialize, packed)
+    movies = _fitted(matrix, ["mid"], users, materialize, packed)
+    return FactorModel(users.select("uid", "n_ratings", "features"), movies.drop("blocks"))
+
+
+def _iterated(matrix: RatingMatrix, movies: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """The movies after one more iteration. Only they stay on disk, so a lost executor costs one iteration at most."""
+    improved = _fitted(matrix, ["uid", "mid"], movies, scratch.add)
+    scratch.release(movies)
+    return improved
+
+
+def _fitted(
+    matrix: RatingMatrix,
+    sides: list[str],
+    vectors: DataFrame,
+    store: Callable[[DataFrame], DataFrame],
+    packed: bool = True,
+) -> DataFrame:
+    """Fit the sides in turn, each to the one before, and ``store`` the last."""
+    with ScratchTables(vectors.sparkSession) as slices:
+        for side in sides:
+            vectors = matrix.fit(side, vectors, slices, packed)
+        return store(vectors)

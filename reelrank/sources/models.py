@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import is_vector
 from reelrank.sources.schemas import MOVIE_FACTORS, USER_FACTORS, Dataset
+from reelrank.sources.table import Batch
 from reelrank.sources.warehouse import Warehouse
 
 # Users and movies share one table, so that no reader ever pairs the halves of two models.
@@ -22,10 +23,12 @@ class FactorModel(NamedTuple):
 
 def save_model(model: FactorModel, output: Warehouse) -> DataFrame:
     """Replace the published model; returns it as ``(kind, owner_id, n_ratings, features)``."""
-    vector = ("n_ratings", "cast(features AS array<float>) AS features")
-    users = model.users.selectExpr("'user' AS kind", "uid AS owner_id", *vector)
-    movies = model.movies.selectExpr("'movie' AS kind", "mid AS owner_id", *vector)
-    return output.publish(FACTOR_MODEL, users.union(movies), partition_by=("kind",))
+    users = model.users.selectExpr("'user' AS kind", "uid AS owner_id", "n_ratings", "features")
+    movies = model.movies.selectExpr("'movie' AS kind", "mid AS owner_id", "n_ratings", "features")
+    single = F.col("features").cast("array<float>")
+    overflow = F.raise_error("some scores are too large: a fitted vector does not fit float32")
+    checked = F.when(is_vector(single, F.size(single)), single).otherwise(overflow)
+    return output.publish(FACTOR_MODEL, users.union(movies).withColumn("features", checked), partition_by=("kind",))
 
 
 def load_model(source: Warehouse, rank: int) -> FactorModel:
@@ -37,6 +40,11 @@ def load_movie_vectors(source: Warehouse, rank: int) -> DataFrame:
     return _stored(source, "movie", MOVIE_FACTORS).where(is_vector("features", rank))
 
 
+def movie_vectors_edition(source: Warehouse) -> Batch:
+    """Names the model whose movie vectors are stored at present."""
+    return source.edition(FACTOR_MODEL if source.table(FACTOR_MODEL).exists() else MOVIE_FACTORS.name)
+
+
 def stored_users(source: Warehouse) -> DataFrame:
     """Every user row of the stored model, usable or not."""
     return _stored(source, "user", USER_FACTORS)

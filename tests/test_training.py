@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -187,7 +188,38 @@ def test_later_scores_do_not_reach_the_back_tested_model(spark, awkward, tmp_pat
     assert_same_rows(first, second)
 
 
-@pytest.mark.parametrize("absurd", [1.7e9, 1e30, 1e300])
+@pytest.mark.parametrize(
+    ("movies", "scores", "expected"),
+    [
+        ([[1e7, 0], [0, 1]], [4, 4], [4e14 / (1e14 + 0.02), 4 / 1.02]),
+        ([[1e7, 0, 0], [0, 1, 0]], [4, 4], [4e14 / (1e14 + 0.02), 4 / 1.02]),
+        ([[1, 0]], [1e45], [1e45 / 1.01]),
+        ([[2.0**40, 2.0**40]] * 2, [3, 5], [4.0, 4.0]),
+    ],
+    ids=["unequal lengths", "fewer ratings than unknowns", "beyond single precision", "singular after rounding"],
+)
+def test_fold_in_keeps_the_stated_ridge_on_extreme_input(spark, tmp_path, movies, scores, expected):
+    ratings = [(1, mid, score, 0) for mid, score in enumerate(scores)]
+    source = write_tables(tmp_path, ratings=ratings, movie_factors=enumerate(movies), user_factors=[])
+    result = scoring.factor_fold_in_users(spark, source, rank=len(movies[0]))
+    assert_same_rows(result.select("mid", "score"), list(enumerate(expected)))
+
+
+@pytest.mark.parametrize("job", [jobs.als_fit_factors, jobs.als_warm_start])
+def test_a_model_that_single_precision_cannot_hold_is_an_error(spark, tmp_path, job):
+    source = write_tables(tmp_path, ratings=[(1, 1, 1e45, 0)], movie_factors=[(1, [1.0])])
+    with pytest.raises(Exception, match="does not fit float32"):
+        job(spark, source, rank=1, iterations=1)
+
+
+def test_iterations_leave_only_the_rating_lists_and_the_two_sides_behind(spark, awkward):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    training.train(Warehouse(spark, awkward).read(RATINGS), Setting(2, 0.1), 4, seed=1)
+    assert len(set(shared.iterdir()) - before) == 3
+
+
+@pytest.mark.parametrize("absurd", [1.7e9, 1e30])
 def test_an_absurd_score_spoils_only_its_own_user_and_their_movies(spark, tmp_path, absurd):
     ratings = [(uid, mid, 1 + (uid % 3 + mid % 2), 0) for uid in range(40) for mid in range(12) if (uid + mid) % 4]
     source = write_tables(tmp_path, ratings=[*ratings, (99, 0, absurd, 0), (99, 77, absurd, 0), (98, 77, absurd, 0)])
