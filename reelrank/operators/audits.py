@@ -1,6 +1,6 @@
 """Checks on stored data before statistics or a model are computed from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_valid_time
@@ -9,6 +9,10 @@ from reelrank.operators.ratings import RATING_COLUMNS
 # The scale on which users rate.
 LOWEST_SCORE, HIGHEST_SCORE = 0.5, 5.0
 
+# A burst fits into this many consecutive seconds. A user's history is searched for them an hour at a time.
+BURST_SECONDS = 60
+BLOCK_SECONDS = 3600
+
 # Each check's faulty rows and checked rows, in terms of the counts of one movie.
 CHECKS = {
     "ratings_unknown_movie": ("if(movie_rows = 0, rating_rows, 0)", "rating_rows"),
@@ -64,19 +68,34 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
 
 
 def bursts(ratings: DataFrame, min_movies: int) -> DataFrame:
-    """The users who rated ``min_movies`` or more different movies within one minute of the clock.
+    """The users who rated ``min_movies`` or more different movies within any sixty consecutive seconds.
 
-    Ratings without a usable time are in no minute; a time of 0 stands for a missing one.
+    ``burst_ratings`` counts the ratings in such minutes, and ``n_bursts`` the runs that they form
+    between pauses of a minute or more. Ratings without a usable time are in no minute; a time of 0
+    stands for a missing one.
     """
-    minute = F.when(is_valid_time("ts") & (F.col("ts") > 0), F.expr("ts div 60"))
-    minutes = ratings.groupBy("uid", minute.alias("minute")).agg(
-        F.count("*").alias("n"), F.count_distinct("mid").alias("n_movies")
-    )
-    in_burst = f"FILTER (WHERE minute IS NOT NULL AND n_movies >= {min_movies})"
-    users = minutes.groupBy("uid").agg(
-        F.expr("sum(n) AS n_ratings"),
-        F.expr(f"count(*) {in_burst} AS n_bursts"),
-        F.expr(f"sum(n) {in_burst} AS burst_ratings"),
-        F.expr(f"max(n_movies) {in_burst} AS peak_movies"),
+    in_block = Window.partitionBy("uid", "block").orderBy("ts")
+    seconds = _movie_changes(ratings).withColumn("n_movies", F.sum("change").over(in_block))
+    # The minutes that hold a rating end at its own second or at one of the next fifty-nine.
+    peaks = seconds.withColumn("peak", F.max("n_movies").over(in_block.rangeBetween(0, BURST_SECONDS - 1)))
+    hasty = peaks.where(f"n > 0 AND peak >= {min_movies}").withColumn("before", F.lag("ts").over(in_block))
+    users = hasty.where(f"ts div {BLOCK_SECONDS} = block").groupBy("uid").agg(
+        F.expr(f"count_if(before IS NULL OR ts - before >= {BURST_SECONDS}) AS n_bursts"),
+        F.expr("sum(n) AS burst_ratings"),
+        F.expr("max(n_movies) AS peak_movies"),
     )
-    return users.where("n_bursts > 0")
+    return ratings.groupBy("uid").agg(F.count("*").alias("n_ratings")).join(users, "uid")
+
+
+def _movie_changes(ratings: DataFrame) -> DataFrame:
+    """``(uid, block, ts, n, change)``: a second's ratings, and how the distinct movies of the last minute change.
+
+    Blocks overlap by the minutes that their own seconds depend on, so a robot is split by time and by movie.
+    """
+    nearby = f"sequence((ts - {BURST_SECONDS}) div {BLOCK_SECONDS}, (ts + {2 * BURST_SECONDS}) div {BLOCK_SECONDS})"
+    dated = ratings.where(is_valid_time("ts") & (F.col("ts") > 0)).withColumn("block", F.explode(F.expr(nearby)))
+    of_movie = Window.partitionBy("uid", "block", "mid").orderBy("ts")
+    sightings = dated.groupBy("uid", "block", "mid", "ts").count().withColumn("next", F.lead("ts").over(of_movie))
+    comes_and_goes = f"stack(2, ts, count, 1, least(ts + {BURST_SECONDS}, next), 0L, -1) AS (ts, n, change)"
+    changes = sightings.selectExpr("uid", "block", comes_and_goes)
+    return changes.groupBy("uid", "block", "ts").agg(F.sum("n").alias("n"), F.sum("change").alias("change"))

@@ -18,15 +18,22 @@ UNION ALL SELECT 'movies_unrated', count(*) FILTER (mid NOT IN (SELECT mid FROM
 """
 
 BURSTING_USERS = f"""
-WITH bursts AS (
-    SELECT uid, count(*) AS n, count(DISTINCT mid) AS n_movies
-    FROM ratings
-    WHERE ts <> 0 AND {VALID_TIME}
-    GROUP BY uid, ts // 60
+WITH dated AS (SELECT * FROM ratings WHERE ts <> 0 AND {VALID_TIME}),
+seconds AS (SELECT uid, ts, count(*) AS n FROM dated GROUP BY ALL),
+minutes AS (
+    SELECT s.uid, s.ts AS start, count(DISTINCT mid) AS n_movies
+    FROM seconds s JOIN dated d ON d.uid = s.uid AND d.ts BETWEEN s.ts AND s.ts + 59
+    GROUP BY s.uid, s.ts
     HAVING n_movies >= 5
+),
+hasty AS (
+    SELECT s.uid, ts, n, max(n_movies) AS peak, ts - lag(ts) OVER (PARTITION BY s.uid ORDER BY ts) AS pause
+    FROM seconds s JOIN minutes m ON m.uid = s.uid AND ts BETWEEN start AND start + 59
+    GROUP BY s.uid, ts, n
 )
-SELECT uid, n_ratings, count(*) AS n_bursts, sum(n)::BIGINT AS burst_ratings, max(n_movies) AS peak_movies
-FROM bursts JOIN (SELECT uid, count(*) AS n_ratings FROM ratings GROUP BY uid) USING (uid)
+SELECT uid, n_ratings, count(*) FILTER (coalesce(pause >= 60, true)) AS n_bursts, sum(n)::BIGINT AS burst_ratings,
+    max(peak) AS peak_movies
+FROM hasty JOIN (SELECT uid, count(*) AS n_ratings FROM ratings GROUP BY uid) USING (uid)
 GROUP BY ALL
 """
 

@@ -92,7 +92,7 @@ GROUP BY ALL
 """
 
 SITE_ACTIVITY = f"""
-WITH dated AS (SELECT uid, {YEAR_MONTH} AS yearmonth FROM ratings WHERE {VALID_TIME}),
+WITH dated AS (SELECT uid, {YEAR_MONTH} AS yearmonth FROM ratings WHERE ts <> 0 AND {VALID_TIME}),
 debuts AS (SELECT uid, min(yearmonth) AS debut FROM dated GROUP BY uid)
 SELECT yearmonth, count(*) AS n_ratings, count(DISTINCT uid) AS n_raters,
     count(DISTINCT uid) FILTER (yearmonth = debut) AS n_new_raters
