@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,29 +22,30 @@ from reelrank.plans import (
 )
 from reelrank.session import open_session
 from reelrank.sources.warehouse import Warehouse
-from reelrank.streaming import ingest, recents, recommender
+from reelrank.streaming import ingest, recents, recommender, retraining, serving
 from reelrank.streaming import statistics as live_statistics
 
 Job = Callable[..., DataFrame]
 
 BATCH_MODULES = (refresh, loading, documents, history, statistics, training, scoring, neighbors, content, replay)
-STREAM_MODULES = (ingest, live_statistics, recents, recommender)
+STREAM_MODULES = (ingest, live_statistics, recents, recommender, serving, retraining)
+JOB_MODULES = (*BATCH_MODULES, *STREAM_MODULES)
 
 KEY_VALUE_OPTION = {"action": "append", "default": [], "metavar": "KEY=VALUE", "type": lambda text: text.split("=", 1)}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every function of the job modules that starts with the parameters ``spark`` and ``source``."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelrank", description="Movie recommendation jobs on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, program: str = "reelrank") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
@@ -54,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", help="a Spark setting", **KEY_VALUE_OPTION)
         return command
 
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = add_command(name, job)
         command.set_defaults(run=run_job, job=job)
         if "output" in inspect.signature(job).parameters:
@@ -100,8 +102,8 @@ def list_unused_files(spark: SparkSession, arguments: argparse.Namespace) -> Non
             print(path)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     arguments.run(open_session(f"reelrank {arguments.command}", dict(arguments.conf)), arguments)
 
 
@@ -114,7 +116,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, bool):
         kind = {"action": "store_true"}
     elif isinstance(default, tuple):
-        kind = {"nargs": "+", "type": type(default[0])}
+        kind = {"nargs": "+", "type": type(default[0]) if default else str}
     else:
         kind = {"type": str if default is None else type(default)}
     command.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **kind)

@@ -1,6 +1,6 @@
 """Each user's most recent ratings, newest first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import in_order, ranked
@@ -44,10 +44,12 @@ def recents_from_history(ratings: DataFrame, count: int = RECENT_RATINGS) -> Dat
 def pushed(recents: DataFrame, events: DataFrame, count: int = RECENT_RATINGS) -> DataFrame:
     """``(uid, pos, mid, score, msg_offset)`` after events went to the front of their users' lists.
 
-    Entries are ordered by their place in the stream, so batches may arrive in any order.
+    Entries are known and ordered by their place in the stream, so batches may arrive in any order, or twice.
     """
     entries = recents.unionByName(events.select("uid", "mid", "score", "msg_offset"), allowMissingColumns=True)
-    return ranked(entries, ["uid"], [F.desc_nulls_last("msg_offset"), "pos"], count)
+    entries = entries.withColumn("pos", F.when(F.isnull("msg_offset"), F.col("pos")))
+    place = F.dense_rank().over(Window.partitionBy("uid").orderBy(F.desc_nulls_last("msg_offset"), "pos"))
+    return entries.withColumn("pos", place).where(f"pos <= {count}").distinct()
 
 
 def as_lists(recents: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from reelrank.operators.ratings import current_ratings, merged_ratings, rated_se
 from reelrank.operators.records import RECENT_ENTRY
 from reelrank.plans.delivery import RATING_FILE
 from reelrank.sources.lines import delivery_batch
-from reelrank.sources.schemas import MOVIES, RATINGS, RECENT_LISTS, USER_TAGS
+from reelrank.sources.schemas import MOVIES, RATED_SETS, RATINGS, RECENT_LISTS, USER_TAGS
 from reelrank.sources.table import for_lookup
 from reelrank.sources.warehouse import Warehouse
 
 CURRENT_RATINGS = "current_ratings"
-RATED_SETS = "rated_sets"
 REJECTED_ENTRIES = "rejected_entries"
 
 
@@ -49,9 +48,13 @@ def ratings_delivery_merge(
 
 
 def user_rated_sets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish each user's set of rated movies, laid out for lookup by user."""
-    sets = rated_sets(Warehouse(spark, source).read(RATINGS))
-    return Warehouse(spark, output).publish(RATED_SETS, for_lookup(sets, "uid"))
+    """Publish each user's set of rated movies, laid out for lookup by user.
+
+    Live jobs load these sets instead of the ratings, for as long as the ratings stay the same.
+    """
+    stored, table = Warehouse(spark, source), Warehouse(spark, output).table(RATED_SETS.name)
+    origin = stored.edition(RATINGS.name)
+    return table.replace(for_lookup(rated_sets(stored.read(RATINGS)), "uid"), origin=origin).read()
 
 
 def recent_list_ratings(

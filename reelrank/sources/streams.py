@@ -3,6 +3,8 @@
 Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,12 +14,16 @@ from reelrank.sources.warehouse import Warehouse
 
 # Kafka numbers each partition by itself; this leaves room to interleave them in one offset.
 MAX_TOPIC_PARTITIONS = 2**16
+# The header in which a forwarded message carries its place in the log.
+OFFSET_HEADER = "log_offset"
+# A message that is sent again within this time is recognised by that place and dropped.
+RESEND_HORIZON = "1 day"
 
 
-def file_stream(source: Warehouse, dataset: Dataset, max_files: int) -> DataFrame:
+def file_stream(source: Warehouse, dataset: Dataset, max_files: int, options: Mapping[str, str]) -> DataFrame:
     """The rows of ``NAME.parquet``: a folder into which files keep arriving, or a single file."""
     name = f"{dataset.name}.parquet"
-    reader = source.spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", max_files)
+    reader = source.spark.readStream.schema(dataset.schema).option("maxFilesPerTrigger", max_files).options(**options)
     # Spark streams a single file only if it does not look for partition folders around it.
     return reader.option("recursiveFileLookup", source.folder.has_file(name)).parquet(source.folder / name)
 
@@ -27,31 +33,42 @@ def file_sink(rows: DataFrame, output: Warehouse, dataset: Dataset) -> DataStrea
     return rows.writeStream.format("parquet").option("path", output.files_of(dataset))
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, dataset: Dataset) -> DataFrame:
-    """The records of a topic, from its end when a job first starts."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load(), dataset)
+def kafka_stream(spark: SparkSession, options: Mapping[str, str], dataset: Dataset) -> DataFrame:
+    """The records of the topic that the options of Spark's Kafka source name."""
+    return from_kafka_records(spark.readStream.load(format="kafka", includeHeaders=True, **options), dataset)
 
 
-def kafka_contents(spark: SparkSession, servers: str, topic: str, dataset: Dataset) -> DataFrame:
-    """The records that a topic holds at this moment."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    return from_kafka_records(spark.read.format("kafka").options(**options).load(), dataset)
+def kafka_contents(spark: SparkSession, options: Mapping[str, str], dataset: Dataset) -> DataFrame:
+    """The records that the topic holds at this moment."""
+    return from_kafka_records(spark.read.load(format="kafka", includeHeaders=True, **options), dataset)
 
 
-def kafka_sink(messages: DataFrame, servers: str, topic: str) -> DataStreamWriter:
+def kafka_sink(messages: DataFrame, options: Mapping[str, str]) -> DataStreamWriter:
     """Send rating messages to a topic. After a failure, Kafka may receive a batch twice."""
-    options = {"kafka.bootstrap.servers": servers, "topic": topic}
     return to_kafka_records(messages).writeStream.format("kafka").options(**options)
 
 
+def without_resent(messages: DataFrame) -> DataFrame:
+    """Rating messages, streaming or not, with each place in the log once."""
+    if not messages.isStreaming:
+        return messages.dropDuplicates(["msg_offset"])
+    # The horizon runs on the time of reading, so that no message is ever dropped for being late.
+    timed = messages.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", RESEND_HORIZON)
+    return timed.dropDuplicatesWithinWatermark(["msg_offset"]).drop("read_at")
+
+
 def from_kafka_records(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Kafka records in a stream's declared schema. A log record's key names its host."""
-    offset = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
+    """Kafka records in a stream's declared schema. A log record's key names its host.
+
+    A record's offset is the one in its header or, without that, its own place in the topic.
+    """
+    carried = f"try_cast(string(get(filter(headers, header -> header.key = '{OFFSET_HEADER}'), 0).value) AS bigint)"
+    offset = F.expr(f"coalesce({carried}, offset * {MAX_TOPIC_PARTITIONS} + partition)")
     parts = {"received_at": F.col("timestamp"), "host": F.col("key"), "payload": F.col("value")}
     return records.select([parts.get(name, offset).cast(kind).alias(name) for name, kind in dataset.columns.items()])
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Rating messages keyed by user, which keeps each user's messages in one partition and in order."""
-    return messages.selectExpr("substring_index(payload, '|', 1) AS key", "payload AS value")
+    headers = f"array(struct('{OFFSET_HEADER}' AS key, binary(string(msg_offset)) AS value)) AS headers"
+    return messages.selectExpr("substring_index(payload, '|', 1) AS key", "payload AS value", headers)

@@ -1,20 +1,24 @@
 """What all streaming jobs share: their options, their inputs and their handling of micro-batches."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.operators.records import RATING_MESSAGE
-from reelrank.session import cached, side_by_side
+from reelrank.session import RECOMMENDED_SETTINGS, cached, default_settings, side_by_side
 from reelrank.sources import streams
+from reelrank.sources.outlet import key_values
 from reelrank.sources.schemas import APP_LOG, RATING_MESSAGES, Dataset
 from reelrank.sources.table import Batch, Table
 from reelrank.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+EARLIEST = "earliest"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -23,6 +27,10 @@ class StreamOptions:
     ``progress`` is where it records how far it got; by default that is in its output folder. With
     ``catch_up`` it stops at the end of the data instead of starting a batch every ``interval``.
     ``max_files`` bounds a batch of files. With ``kafka`` servers, topics take the place of files.
+
+    ``start`` is where a job without progress begins: ``earliest``, an offset for files, or whatever
+    Kafka's ``startingOffsets`` takes. By default that is the beginning, but the end of a topic unless
+    the job is to catch up. ``consumer`` holds further ``KEY=VALUE`` options of the source.
     """
 
     progress: str | None = None
@@ -32,6 +40,11 @@ class StreamOptions:
     kafka: str | None = None
     log_topic: str = "log"
     rating_topic: str = "ratings"
+    start: str | None = None
+    consumer: tuple[str, ...] = ()
+
+    def kafka_options(self, **own: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.kafka, **key_values(self.consumer), **own}
 
 
 CATCH_UP = StreamOptions(catch_up=True)
@@ -46,31 +59,33 @@ class StreamJob:
         self.output = Warehouse(spark, output)
         self.options = options
 
-    def lookup(self, dataset: Dataset) -> tuple[DataFrame, int | None]:
-        """A dataset as last published to the job's output, with its version; else as in the source."""
-        if version := self.output.table(dataset.name).version():
-            return self.output.read(dataset, version), version.number
-        return self.source.read(dataset), None
+    def holder(self, dataset: Dataset) -> Warehouse:
+        """Where a dataset counts: in the job's output if it was published there, and else in the source."""
+        return self.output if self.output.table(dataset.name).exists() else self.source
 
     def log(self) -> DataFrame:
-        return self._read(self.source, APP_LOG, self.options.log_topic)
+        return self._read(self.source, APP_LOG, self.options.log_topic, self.options.start)
 
     def messages(self) -> DataFrame:
-        return self._read(self.source, RATING_MESSAGES, self.options.rating_topic)
+        return self._read(self.source, RATING_MESSAGES, self.options.rating_topic, self.options.start)
 
     def forward(self, name: str, messages: DataFrame) -> StreamingQuery:
         """Start writing a rating stream, which ``forwarded`` reads."""
         if self.options.kafka:
-            return self._start(name, streams.kafka_sink(messages, self.options.kafka, self.options.rating_topic))
-        return self._start(name, streams.file_sink(messages, self.output, RATING_MESSAGES))
+            sink = streams.kafka_sink(messages, self.options.kafka_options(topic=self.options.rating_topic))
+        else:
+            sink = streams.file_sink(messages, self.output, RATING_MESSAGES)
+        return self._start(name, sink)
 
     def forwarded(self) -> DataFrame:
-        return self._read(self.output, RATING_MESSAGES, self.options.rating_topic)
+        """All that ``forward`` has written, even before this stream began, and all that it will write."""
+        return self._read(self.output, RATING_MESSAGES, self.options.rating_topic, EARLIEST)
 
     def forwarded_so_far(self) -> DataFrame:
         """The same messages as a batch instead of a stream."""
         if self.options.kafka:
-            return streams.kafka_contents(self.spark, self.options.kafka, self.options.rating_topic, RATING_MESSAGES)
+            options = self.options.kafka_options(subscribe=self.options.rating_topic, startingOffsets=EARLIEST)
+            return streams.without_resent(streams.kafka_contents(self.spark, options, RATING_MESSAGES))
         return self.spark.read.schema(RATING_MESSAGES.schema).parquet(self.output.files_of(RATING_MESSAGES))
 
     def on_batches(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
@@ -81,7 +96,8 @@ class StreamJob:
 
         def handle_named(batch_rows: DataFrame, number: int) -> None:
             query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch_rows, Batch(f"{name} {query}", number))
+            with default_settings(self.spark, RECOMMENDED_SETTINGS):
+                handle(batch_rows, Batch(f"{name} {query}", number))
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_named))
 
@@ -99,26 +115,36 @@ class StreamJob:
 
         return self.on_batches(name, messages, parse)
 
+    def run_chain(self, *starters: Callable[[], StreamingQuery]) -> None:
+        """Run queries of which each reads what the one before writes.
+
+        To catch up, they run in turn. Otherwise they run together until one ends; a failure is raised.
+        """
+        with ExitStack() as running:
+            queries = []
+            for start in starters:
+                queries.append(start())
+                running.callback(queries[-1].stop)
+                if self.options.catch_up:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                pass
+
     def quarantine(self, name: str) -> Table:
         """The malformed messages that the query of this name has met."""
         return self.output.table(f"{name}_rejected").create(f"{RATING_MESSAGES.schema}, reason string")
 
-    def _read(self, folder: Warehouse, dataset: Dataset, topic: str) -> DataFrame:
+    def _read(self, folder: Warehouse, dataset: Dataset, topic: str, start: str | None) -> DataFrame:
         if self.options.kafka:
-            return streams.kafka_stream(self.spark, self.options.kafka, topic, dataset)
-        return streams.file_stream(folder, dataset, self.options.max_files)
+            start = start or (EARLIEST if self.options.catch_up else "latest")
+            options = self.options.kafka_options(subscribe=topic, startingOffsets=start)
+            records = streams.kafka_stream(self.spark, options, dataset)
+            return streams.without_resent(records) if dataset is RATING_MESSAGES else records
+        rows = streams.file_stream(folder, dataset, self.options.max_files, key_values(self.options.consumer))
+        return rows if start in (None, EARLIEST) else rows.where(rows[0] >= int(start))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         progress = self.options.progress or self.output.folder / "progress"
         trigger = {"availableNow": True} if self.options.catch_up else {"processingTime": self.options.interval}
-        return writer.option("checkpointLocation", f"{progress}/{name}").trigger(**trigger).start()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until one of the queries ends, then stop the others; a failure is raised."""
-    try:
-        while not any(query.awaitTermination(timeout=1) for query in queries):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+        with default_settings(self.spark, RECOMMENDED_SETTINGS):
+            return writer.option("checkpointLocation", f"{progress}/{name}").trigger(**trigger).start()

@@ -1,22 +1,26 @@
 """Statistics that follow the rating stream.
 
-The running totals are Spark's own aggregation state. There is no watermark, because a rating counts
-however late it comes. Batches carry totals rather than increments, so repeating one does no harm.
+The running totals are Spark's own aggregation state, kept off the heap in RocksDB unless the session
+names another store. There is no watermark, because a rating counts however late it comes. Batches
+carry totals rather than increments, so repeating one does no harm.
 """
 
 import math
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_valid_time, utc_day
 from reelrank.operators import statistics
+from reelrank.operators.lookups import Lookup
 from reelrank.operators.ranking import flatten, in_order, latest, ranked
 from reelrank.operators.records import RATING_MESSAGE
 from reelrank.operators.statistics import TOP_MOVIES, TOTALS
 from reelrank.session import cached
 from reelrank.sources.schemas import MOVIES, RATINGS
 from reelrank.sources.table import Batch
+from reelrank.streaming.resident import Resident
 from reelrank.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
 MOVIE_STATISTICS = "live_movie_statistics"
@@ -67,21 +71,26 @@ def stream_genre_top_movies(
 ) -> DataFrame:
     """Keep the best movies of each genre current.
 
-    A falling average can make room for any other movie, so each batch ranks all averages anew.
+    A falling average can make room for any other movie, so a batch ranks anew each genre that it touches.
     """
     job = StreamJob(spark, source, output, options)
     totals, table = MovieTotals(job, f"{GENRE_LISTS}_totals"), job.output.table(GENRE_LISTS)
-    memberships = statistics.movie_genres(job.source.read(MOVIES))
+    genres = Resident(job, MOVIES, lambda holder: Lookup(statistics.movie_genres(holder.read(MOVIES)), "mid"))
 
-    def current_lists() -> DataFrame:
+    def lists_of(memberships: DataFrame) -> DataFrame:
         return statistics.genre_lists(memberships, statistics.average_scores(totals.read()), length)
 
     def publish(live: DataFrame, _: Batch) -> None:
-        totals.update(live)
-        table.replace(current_lists())
-
-    table.create(current_lists())
-    job.on_batches(GENRE_LISTS, totals.stream, publish).awaitTermination()
+        with cached(live):
+            totals.update(live)
+            memberships = genres.current()
+            touched = [row.genre for row in memberships.added_to(live).select("genre").distinct().collect()]
+        table.upsert(lists_of(memberships.table.where(F.col("genre").isin(touched))))
+
+    with closing(genres):
+        if not table.holds(catalog := job.holder(MOVIES).edition(MOVIES.name)):
+            table.replace(lists_of(genres.current().table), key=["genre"], origin=catalog)
+        job.on_batches(GENRE_LISTS, totals.stream, publish).awaitTermination()
     return flatten(table.read())
 
 

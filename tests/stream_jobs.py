@@ -1,4 +1,9 @@
-"""The streaming jobs with an exact result, and the SQL that states it."""
+"""The streaming jobs with an exact result, the SQL that states it, and a way to feed them in parts."""
+
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from reelrank.streaming import (
     ingest,
@@ -7,6 +12,8 @@ from reelrank.streaming import (
     recents_sql,
     recommender,
     recommender_sql,
+    serving,
+    serving_sql,
     statistics,
     statistics_sql,
 )
@@ -24,4 +31,28 @@ STREAM_JOBS = {
     recommender.log_to_recs_job: recommender_sql.LISTS_FROM_LOG,
     recommender.stream_stateful_recs: recommender_sql.LISTS_FROM_OWN_HISTORY,
     recommender.stream_factor_recs: recommender_sql.LISTS_FROM_FACTORS,
+    serving.live_serving_job: serving_sql.DELIVERED_LISTS,
 }
+
+STREAMS = ("app_log.parquet", "rating_messages.parquet")
+
+
+class Feed:
+    """A writable copy of a site whose two streams arrive in three parts, each a file of consecutive offsets."""
+
+    def __init__(self, site: str, folder: Path):
+        self.site, self.source, self.output = Path(site), str(folder / "source"), str(folder / "output")
+        for name in STREAMS:
+            Path(self.source, name).mkdir(parents=True)
+        for table in self.site.glob("*.parquet"):
+            if table.name not in STREAMS:
+                shutil.copyfile(table, Path(self.source, table.name))
+
+    def deliver(self, *parts: int) -> None:
+        for name in STREAMS:
+            table = pq.read_table(self.site / name)
+            table, size = table.sort_by(table.column_names[0]), len(table) // 3 + 1
+            for part in parts:
+                draft = Path(self.source, name, f".{part}")
+                pq.write_table(table.slice(part * size, size), draft)
+                draft.rename(draft.with_name(f"{part}.parquet"))

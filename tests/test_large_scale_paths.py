@@ -52,6 +52,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(unseen, "COPY_REQUESTS", 2)
     monkeypatch.setattr(lookups, "MAX_FILTER_IDS", 0)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_IDS", 40)
+    monkeypatch.setattr(lookups, "MAX_UNSPLIT_ROWS", 10)
     with settings(spark, NO_BROADCASTS):
         yield
 
@@ -87,7 +88,7 @@ def test_movies_that_share_a_vector_are_compared_once(spark, awkward, tiny_limit
     exact = neighbors_sql.FACTOR_NEIGHBORS
     assert_matches_sql(neighbors.factor_movie_neighbors(spark, awkward), awkward, exact)
     pairs = f"SELECT mid, other_mid, score FROM ({exact})"
-    assert_matches_sql(neighbors.approx_movie_neighbors(spark, awkward), awkward, pairs)
+    assert_matches_sql(neighbors.approx_movie_neighbors(spark, awkward, recall=1 - 1e-9), awkward, pairs)
 
 
 def test_the_lists_of_many_look_alikes_are_made_by_many_tasks(spark):
@@ -127,9 +128,21 @@ def test_a_candidate_that_is_offered_to_many_users_is_split(spark):
     entry = "array(struct(1L AS mid, 0.9D AS score))"
     offers = spark.range(90_000, numPartitions=8).selectExpr("id AS uid", "if(id % 3 = 0, 0, id) AS mid", entry)
     lists = spark.range(1000).selectExpr("id AS mid", "1 AS first_pos", f"{entry} AS recs")
+    rules = live_scoring.ScoringRules()
     with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
-        scored = live_scoring.scored(offers.toDF("uid", "mid", "recents"), ["uid"], lists, live_scoring.ScoringRules())
-        assert "skew=true" in final_plan(scored.agg(F.sum("score")))
+        plain = live_scoring.hit_lookup(lists, rules)
+        for close in (plain, plain.loaded().for_skewed(90_000)):
+            scored = live_scoring.scored(offers.toDF("uid", "mid", "recents"), ["uid"], close, rules)
+            assert "skew=true" in final_plan(scored.agg(F.sum("score")))
+            close.table.unpersist()
+
+
+def test_a_join_with_a_resident_lookup_moves_only_the_batch(spark):
+    lookup = lookups.Lookup(spark.range(10_000).selectExpr("id AS uid", "-id AS value"), "uid").loaded()
+    joined = lookup.for_skewed(3).added_to(spark.range(3).toDF("uid"))
+    assert final_plan(joined).split("InMemoryRelation")[0].count("Exchange") == 1
+    assert rows(joined) == [(0, 0), (1, -1), (2, -2)]
+    lookup.table.unpersist()
 
 
 def test_numbering_runs_across_range_partitions(spark):
