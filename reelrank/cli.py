@@ -40,7 +40,8 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 
