@@ -119,15 +119,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of documents under the standard tokenizer, with ``ids_crc32`` in place of their ids."""
+def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of documents under the standard tokenizer, each with the checksum ``ids_crc32``."""
     pieces = cut_documents(docs, read_vocabulary("byte_bpe_50k.json", tokenizer_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Place every piece of every document in a training sequence of 1,024 tokens."""
-    return packing_plan(read_documents(spark, source), tokenizer_dir)
+    """Place every piece of every document in a training sequence of 1,024 tokens, and report it without its ids."""
+    return pack_pieces(standard_pieces(read_documents(spark, source), tokenizer_dir).drop("ids"))
 
 
 def _cut(encoded: pa.LargeBinaryArray, capacity: int, end_id: int) -> pa.ListArray:

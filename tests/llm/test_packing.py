@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from reelrank.llm import packing
 from reelrank.llm.bin_genetics import Island
-from reelrank.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces, packing_plan
+from reelrank.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces, standard_pieces
 from reelrank.llm.tokens import TOKEN, read_vocabulary
 from reelrank.session import small_frame
 from tests.llm.corpora import ODD_ROWS, TRICKY_TEXTS, documents, odd_documents, prose, sample_rows
@@ -115,7 +115,7 @@ def test_a_piece_that_fits_no_sequence_is_an_error(spark):
 
 
 def test_odd_rows(spark, tokenizer):
-    packed = packing_plan(odd_documents(spark)).toArrow()
+    packed = pack_pieces(standard_pieces(odd_documents(spark))).toArrow()
     assert_same_rows(packed.select(PIECE), [piece for row in ODD_ROWS for piece in plain_pieces(tokenizer, *row[:2])])
     count_gapless_sequences(packed, 1024)
-    assert packing_plan(documents(spark, [])).isEmpty()
+    assert pack_pieces(standard_pieces(documents(spark, []))).isEmpty()
