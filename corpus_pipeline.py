@@ -6,15 +6,18 @@ sets the run back by more than one stage. All stages but the last return the col
 given, whatever their names, and every stage turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import read_documents
 from reelrank.llm.exact_dedup import drop_exact_duplicates
-from reelrank.llm.packing import packing_plan
+from reelrank.llm.packing import assemble_sequences, pack_pieces, standard_pieces
 from reelrank.llm.quality_rules import drop_by_rules
 from reelrank.llm.simhash import drop_near_duplicates
 from reelrank.llm.substring_dedup import drop_repeats
+from reelrank.session import open_session
 from reelrank.sources.scratch import materialize
 
 
@@ -52,8 +55,11 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 1,024 tokens. A null or empty text is one end token."""
-    return packing_plan(docs)
+    """Place every piece of every row, with its token ``ids``, in a sequence of 1,024 tokens.
+
+    A null or empty text is one end token. Ids may be null or repeat, and other columns are ignored.
+    """
+    return pack_pieces(standard_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
@@ -71,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents into training sequences.")
+    parser.add_argument("source", help="the folder that holds the documents table")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(open_session("corpus pipeline", {}), arguments.source)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
