@@ -33,7 +33,7 @@ class WaveletTree:
     """
 
     def __init__(self, symbols: np.ndarray, n_smaller: np.ndarray):
-        """``n_smaller[s]`` counts the occurrences of symbols below ``s``, up to the size of an alphabet of 2 or more."""
+        """``n_smaller[s]`` counts the symbols below ``s``, up to the size of an alphabet of 2 or more."""
         low, high = np.array([0]), np.array([len(n_smaller) - 1])
         levels, n_nodes = [], 1
         while len(low):
@@ -159,7 +159,7 @@ class FMIndex:
         """Widen ranges of suffixes to all that share their first ``length`` symbols."""
         rows = np.where(length == 0, [[0], [self._n_smaller[-1]]], rows)
         limits = np.maximum(length, 1)
-        return np.stack([self._shared.nearest_below(rows[0], limits, -1), self._shared.nearest_below(rows[1], limits, 1)])
+        return np.stack([self._shared.nearest_below(ends, limits, step) for ends, step in zip(rows, (-1, 1))])
 
 
 def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:

@@ -92,8 +92,8 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         spans = {"start": heads - bounds[text[heads]], "size": np.diff(heads, append=len(labels)), "lang": names}
         return [list_array(spans, np.bincount(text[heads], minlength=len(texts)))]
 
-    labelled = map_texts(docs.select("doc_id", "text"), label, "spans array<struct<start: int, size: int, lang: string>>")
-    return labelled.select("doc_id", F.inline("spans"))
+    columns = "spans array<struct<start: int, size: int, lang: string>>"
+    return map_texts(docs.select("doc_id", "text"), label, columns).select("doc_id", F.inline("spans"))
 
 
 def document_languages(
@@ -106,7 +106,7 @@ def document_languages(
 
 
 def _read_windows(texts: pa.Array, network: Network) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For blocks of the windows that cover the texts: each one's text, its filled positions, and their probabilities."""
+    """The windows that cover the texts, in blocks: each one's text, filled positions and probabilities."""
     data, bounds = flat_bytes(texts)
     n_windows = -(-np.diff(bounds) // WINDOW_BYTES)
     owners = owners_of(n_windows)

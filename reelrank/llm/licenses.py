@@ -57,8 +57,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     bands = materialize(_voted_bands(texts, patterns))
     suspects, others = named_in(texts, bands)
     marked = suspects.join(bands, "doc", "left").unionByName(others, allowMissingColumns=True)
-    verify = partial(_verified, patterns=patterns)
-    return map_texts(marked.select("doc.doc_id", "text", "bands"), verify, f"n_words bigint, matches {MATCHES}", ["bands"])
+    verify, columns = partial(_verified, patterns=patterns), f"n_words bigint, matches {MATCHES}"
+    return map_texts(marked.select("doc.doc_id", "text", "bands"), verify, columns, ["bands"])
 
 
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +81,7 @@ def _pattern(template: Template) -> _Pattern:
     n_words = len(words.values)
     run_words, max_edits = min(RUN_WORDS, n_words), int(template.tolerance * n_words)
     if not n_words or n_words - run_words + 1 <= run_words * max_edits:
-        raise ValueError(f"template {template.text!r} is empty, or so tolerant that a match need not share a run with it")
+        raise ValueError(f"template {template.text!r} is empty, or so tolerant that a match might get no vote")
     runs = rolling_hashes(words.hashes(), run_words).tolist()
     return _Pattern(template.label, words.values.to_pylist(), max_edits, run_words, runs)
 
@@ -98,7 +98,8 @@ def _voted_bands(texts: DataFrame, patterns: list[_Pattern]) -> DataFrame:
     ]
     index = small_frame(texts.sparkSession, places, "run bigint, template int, place int, max_edits int, min_votes int")
     sizes = sorted({pattern.run_words for pattern in patterns})
-    hashed = map_texts(texts, partial(_hash_runs, sizes=sizes), ", ".join(f"runs{size} array<bigint>" for size in sizes))
+    columns = ", ".join(f"runs{size} array<bigint>" for size in sizes)
+    hashed = map_texts(texts, partial(_hash_runs, sizes=sizes), columns)
     runs = hashed.select("doc", F.explode(F.array(*hashed.columns[1:])).alias("runs"))
     hits = runs.select("doc", F.posexplode("runs").alias("word", "run")).join(F.broadcast(index), "run")
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from reelrank.llm.batches import (
@@ -168,7 +169,8 @@ def _bred(members: DataFrame, capacity: int, evolution: Evolution, epoch: int) -
         seed = evolution.seed, epoch, group["shard"][0].as_py(), group["island"][0].as_py()
         island = Island(group["lengths"][0].values.to_numpy().astype(np.int64), capacity, np.random.default_rng(seed))
         settlers = sorted((member.values.to_numpy() for member in group["packing"].drop_null()), key=np.ndarray.tobytes)
-        best = island.evolve(settlers or island.founders(evolution.population), evolution.population, evolution.children)
+        parents = settlers or island.founders(evolution.population)
+        best = island.evolve(parents, evolution.population, evolution.children)
         home = group.select(["shard", "island", "lengths"]).take([0] * len(best))
         return pa.table({
             **dict(zip(home.column_names, home.columns)),
@@ -177,8 +179,9 @@ def _bred(members: DataFrame, capacity: int, evolution: Evolution, epoch: int) -
             "elite": np.arange(len(best)) == 0,
         })
 
-    schema = members.select("shard", "island", "lengths", "packing").schema.add("cost", "double").add("elite", "boolean")
-    return spread(members, "shard", "island").groupBy("shard", "island").applyInArrow(breed, schema)
+    given = members.select("shard", "island", "lengths", "packing")
+    schema = StructType(list(given.schema)).add("cost", "double").add("elite", "boolean")
+    return spread(given, "shard", "island").groupBy("shard", "island").applyInArrow(breed, schema)
 
 
 def _laid_out(pieces: pa.Table, elites: pa.Table) -> pa.Table:

@@ -40,7 +40,8 @@ def new_network(n_labels: int, width: int, random: np.random.Generator) -> Netwo
     embedding[:, 0] += np.linspace(-1.5, 1, width)
     embedding[:, 0, PAD] = -1000
     recurrent, readout = (random.normal(0, width**-0.5, (2, *shape, width)) for shape in ((3, width), (n_labels,)))
-    return Network(*(weights.astype(np.float32) for weights in (embedding, recurrent, readout, np.zeros((n_labels, 1)))))
+    bias = np.zeros((n_labels, 1))
+    return Network(*(weights.astype(np.float32) for weights in (embedding, recurrent, readout, bias)))
 
 
 def position_probabilities(network: Network, symbols: np.ndarray) -> np.ndarray:
@@ -68,7 +69,8 @@ def loss_and_gradients(network: Network, symbols: np.ndarray, labels: np.ndarray
     for direction, order in enumerate(_FORWARD_AND_BACK):
         gradients.readout[direction] = (errors @ states[direction]).sum(axis=0)
         state_errors = errors[order].mT @ network.readout[direction]
-        gate_errors, gradients.recurrent[direction] = _backward(network.recurrent[direction], passes[direction], state_errors)
+        gate_errors, recurrent_gradient = _backward(network.recurrent[direction], passes[direction], state_errors)
+        gradients.recurrent[direction] = recurrent_gradient
         occurrences = (np.arange(PAD + 1)[:, None] == symbols[order].ravel()).astype(errors.dtype)
         gradients.embedding[direction] = occurrences @ gate_errors.reshape(3, symbols.size, -1)
     return loss, gradients

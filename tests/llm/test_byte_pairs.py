@@ -45,7 +45,7 @@ def as_binary(texts: list) -> pa.Array:
 
 def test_job_matches_the_library(spark, sample, library_ids):
     encoded = [(row["doc_id"], library_ids(row["text"]), row["text"].encode()) for row in sample_rows(sample)]
-    expected = [(doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()) for doc_id, ids, text in encoded]
+    expected = [(n, len(ids) // 4, sha256(ids).hexdigest(), sha256(text).hexdigest()) for n, ids, text in encoded]
     assert_same_rows(token_round_trip(spark, sample), expected)
 
 
@@ -58,7 +58,7 @@ def test_any_texts_encode_like_the_library_and_decode_again(codec, library_ids,
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(merged=st.lists(st.text("ab ", min_size=2, max_size=5), unique=True, max_size=25), text=st.text("ab ", max_size=60))
+@given(st.lists(st.text("ab ", min_size=2, max_size=5), unique=True, max_size=25), st.text("ab ", max_size=60))
 def test_any_ranks_even_with_tokens_that_no_merge_reaches(merged, text):
     entries = [bytes([byte]) for byte in range(256)] + [token.encode() for token in merged]
     vocabulary = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(entries))

@@ -104,7 +104,7 @@ def test_a_child_is_made_of_whole_bins_of_its_parents():
     receiver, donor = island.founders(2)
     child = island.crossed(receiver, donor)
     own, given_away, inherited = (
-        {tuple(np.flatnonzero(parent == number)) for number in set(parent) - {-1}} for parent in (receiver, donor, child)
+        {tuple(np.flatnonzero(bins == number)) for number in set(bins) - {-1}} for bins in (receiver, donor, child)
     )
     assert inherited <= own | given_away and inherited - own and (child == -1).any()
 

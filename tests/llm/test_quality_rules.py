@@ -31,7 +31,7 @@ def test_job_matches_brute_force_and_keeps_good_documents(spark, sample):
     result = rule_verdicts(spark, sample)
     assert_same_rows(result.select(*MEASURES), [measured(row["doc_id"], row["text"]) for row in sample_rows(sample)])
     quality = {row["doc_id"]: row["quality"] for row in sample_rows(sample, "labels")}
-    beyond_base = [quality.get(doc_id) for (doc_id,) in rows(result.where("NOT (kept OR base_failed)").select("doc_id"))]
+    beyond_base = [quality.get(doc_id) for doc_id, *_ in rows(result.where("NOT (kept OR base_failed)"))]
     assert 0 in beyond_base and 1 not in beyond_base
 
 
@@ -52,7 +52,8 @@ def test_values_on_a_limit_pass(spark):
 
 
 def test_a_junk_host_loses_its_clean_pages_but_an_unlucky_small_one_does_not(spark):
-    pages = {f"good{number}.example": (18, 2) for number in range(12)} | {"junk.example": (4, 36), "small.example": (1, 2)}
+    pages = {f"good{number}.example": (18, 2) for number in range(12)}
+    pages |= {"junk.example": (4, 36), "small.example": (1, 2)}
     made = [
         (prose(page, 30) if page < n_clean else "too short", "en", f"https://WWW.{host}:8080/{page}")
         for host, (n_clean, n_short) in pages.items()
