@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numbers import COMPARISON_SCALE, hash_block, nine_decimals
 from reelrank.functions.vectors import is_nonzero, rounded, to_lists, to_matrix, unit_rows, unit_vector
 from reelrank.operators.look_alikes import complete_lists
-from reelrank.operators.ranking import best_first, both_ways, flatten, nest_in_pages, ranked
+from reelrank.operators.ranking import best_first, both_ways, flatten, nest_in_pages, ranked_in_full
 from reelrank.operators.skew import skew_join, spread
 from reelrank.operators.top_movies import top_movies
 from reelrank.session import core_count, task_count
@@ -44,6 +44,7 @@ class _Catalog(NamedTuple):
     vectors: DataFrame
     size: int
     rank: int
+    n_movies: int
     members: DataFrame | None = None
 
 
@@ -53,7 +54,17 @@ def neighbor_lists(movies: DataFrame, threshold: float = SIMILAR_ABOVE) -> DataF
     pairs = _exact_pairs(catalog, threshold)
     if catalog.members is not None:
         return _lists_of_copies(pairs, catalog, threshold)
-    return nest_in_pages(ranked(pairs, ["mid"], best_first("other_mid")), "mid", "other_mid")
+    return nest_in_pages(ranked_in_full(pairs, "mid", best_first("other_mid"), catalog.size), "mid", "other_mid")
+
+
+def profile_neighbor_lists(profiles: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """``neighbor_lists`` for movies ``(mid, profile)`` that share non-zero vectors ``(profile, features)``."""
+    groups = members.groupBy("profile").agg(F.min("mid").alias("mid"), F.count("*").alias("n"))
+    named = materialize(profiles.join(groups, "profile"))
+    renamed = members.join(named.selectExpr("profile", "mid AS name"), "profile").selectExpr("mid", "name AS profile")
+    size, rank, n_movies = named.selectExpr("count(*)", "max(size(features))", "ifnull(sum(n), 0)").first()
+    catalog = _Catalog(named.select("mid", "features"), size, rank, n_movies, renamed)
+    return _lists_of_copies(_exact_pairs(catalog, threshold), catalog, threshold)
 
 
 def most_similar_pairs(movies: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
@@ -85,15 +96,15 @@ def _catalog(movies: DataFrame) -> _Catalog:
     census = groups.agg(F.sum("count"), F.count("*"), F.max("rank"), F.max("count")).first()
     n_movies, n_vectors, rank, most_copies = (number or 0 for number in census)
     if most_copies <= MAX_SEPARATE_COPIES:
-        return _Catalog(movies, n_movies, rank)
+        return _Catalog(movies, n_movies, rank, n_movies)
     vectors = materialize(movies.groupBy("features").agg(F.min("mid").alias("mid")))
     members = movies.join(vectors.withColumnRenamed("mid", "profile"), "features").drop("features")
-    return _Catalog(vectors, n_vectors, rank, materialize(members))
+    return _Catalog(vectors, n_vectors, rank, n_movies, materialize(members))
 
 
 def _lists_of_copies(pairs: DataFrame, catalog: _Catalog, threshold: float) -> DataFrame:
     own = catalog.vectors.selectExpr("mid", "mid AS other_mid", "1D AS score").where(F.col("score") > threshold)
-    return complete_lists(pairs.union(own).toDF("profile", "other_profile", "score"), catalog.members)
+    return complete_lists(pairs.union(own).toDF("profile", "other_profile", "score"), catalog.members, catalog.n_movies)
 
 
 def _exact_pairs(catalog: _Catalog, threshold: float) -> DataFrame:

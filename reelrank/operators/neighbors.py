@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import hash_block, is_finite, nine_decimals
-from reelrank.operators.ranking import best_first, ranked, sorted_entries
+from reelrank.operators.ranking import best_first, ranked_in_full, sorted_entries
 from reelrank.operators.skew import skew_join
 
 # A list is searched in maps of about this many entries, and in larger ones beyond so many maps.
@@ -89,10 +89,10 @@ def pair_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, ["mid", "other_mid"], "full").withColumn("outcome", outcome)
 
 
-def blended(pairs: DataFrame, content_share: float) -> DataFrame:
-    """Rank each movie's neighbours by a weighted mean of ``model_sim`` and ``content_sim``."""
+def blended(pairs: DataFrame, content_share: float, longest: int) -> DataFrame:
+    """Rank each movie's neighbours, ``longest`` at most, by a weighted mean of ``model_sim`` and ``content_sim``."""
     score = F.col("model_sim") * (1 - content_share) + F.col("content_sim") * content_share
-    placed = ranked(pairs.withColumn("score", score), ["mid"], best_first("other_mid"))
+    placed = ranked_in_full(pairs.withColumn("score", score), "mid", best_first("other_mid"), longest)
     return placed.select("mid", "other_mid", "pos", "model_sim", "content_sim", "score")
 
 

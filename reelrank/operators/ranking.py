@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import nine_decimals
+from reelrank.operators.skew import numbered, skew_join
 
 # A list without a length limit continues in a further row after this many entries.
 PAGE_ENTRIES = 100_000
+# One task may sort a list of this many entries.
+MAX_TASK_ENTRIES = 1_000_000
 
 
 def best_first(item: str = "mid") -> list[Column]:
@@ -31,6 +34,15 @@ def ranked(rows: DataFrame, owner: Sequence[str], order: Sequence[Column | str],
     return placed if limit is None else placed.where(f"pos <= {limit}")
 
 
+def ranked_in_full(rows: DataFrame, owner: str, order: Sequence[Column | str], longest: int) -> DataFrame:
+    """``ranked`` without a limit, for lists of at most ``longest`` entries. A huge one is sorted by many tasks."""
+    if longest <= MAX_TASK_ENTRIES:
+        return ranked(rows, [owner], order)
+    placed = numbered(rows, [owner, *order], "_index")
+    starts = placed.groupBy(owner).agg(F.min("_index").alias("_start"))
+    return skew_join(placed, starts, owner).selectExpr(*rows.columns, "int(_index - _start + 1) AS pos")
+
+
 def latest(rows: DataFrame, key: Sequence[str], *newest: str) -> DataFrame:
     """Each key's row with the greatest values in the ``newest`` columns; nulls are lowest."""
     return ranked(rows, key, [F.desc_nulls_last(column) for column in newest], 1).drop("pos")

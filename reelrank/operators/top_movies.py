@@ -22,6 +22,8 @@ LIST_LENGTH = 20
 
 # The most users, and the most movies, in one tile.
 TILE_SIDE = 200_000
+# About the most pairs of a user and a seen movie in one tile.
+TILE_SEEN_PAIRS = 5_000_000
 # How many scores a task holds at a time.
 SLAB_SCORES = 2**21
 
@@ -39,7 +41,8 @@ def top_movies(model: FactorModel, length: int = LIST_LENGTH, seen: DataFrame |
     spark = users.sparkSession
     n_users, n_movies = side_by_side(spark, users.count, movies.count)
     movie_blocks = blocks_for(n_movies)
-    user_blocks = max(blocks_for(n_users), core_count(spark) // movie_blocks)
+    n_tiles = max(core_count(spark), 0 if seen is None else math.ceil(seen.count() / TILE_SEEN_PAIRS))
+    user_blocks = max(blocks_for(n_users), math.ceil(n_tiles / movie_blocks))
     grid = {"first_tile": F.lit(0), "user_blocks": F.lit(user_blocks), "movie_blocks": F.lit(movie_blocks)}
     users, movies = tiled(users.withColumns(grid), movies.withColumns(grid))
     if seen is not None:

@@ -37,6 +37,7 @@ EAGER_SPLITTING = {
 @pytest.fixture
 def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr(top_movies, "TILE_SIDE", 25)
+    monkeypatch.setattr(top_movies, "TILE_SEEN_PAIRS", 20)
     monkeypatch.setattr(top_movies, "SLAB_SCORES", 100)
     monkeypatch.setattr(dense_similarity, "BLOCK_VECTORS", 8)
     monkeypatch.setattr(dense_similarity, "SLAB_SCORES", 20)
@@ -47,6 +48,7 @@ def tiny_limits(spark, monkeypatch):
     monkeypatch.setattr("reelrank.operators.neighbors.MAP_ENTRIES", 3)
     monkeypatch.setattr("reelrank.operators.neighbors.MAX_MAPS", 6)
     monkeypatch.setattr(ranking, "PAGE_ENTRIES", 7)
+    monkeypatch.setattr(ranking, "MAX_TASK_ENTRIES", 7)
     monkeypatch.setattr(skew, "SEGMENT_ROWS", 23)
     monkeypatch.setattr(unseen, "FIRST_TIER_PLACES", 4)
     monkeypatch.setattr(unseen, "COPY_REQUESTS", 2)
@@ -69,6 +71,7 @@ def tiny_limits(spark, monkeypatch):
         content.content_top_neighbors,
         content.content_genre_pairs,
         content.tag_top_neighbors,
+        content.hybrid_neighbors,
         replay.realtime_candidates,
         replay.realtime_scores_replay,
         replay.realtime_hit_rate,
@@ -94,7 +97,7 @@ def test_movies_that_share_a_vector_are_compared_once(spark, awkward, tiny_limit
 def test_the_lists_of_many_look_alikes_are_made_by_many_tasks(spark):
     members = spark.range(3000).selectExpr("id AS mid", "0 AS profile")
     pairs = spark.range(1).selectExpr("0 AS profile", "0 AS other_profile", "1D AS score")
-    lists = look_alikes.complete_lists(materialize(pairs), materialize(members))
+    lists = look_alikes.complete_lists(materialize(pairs), materialize(members), 3000)
     per_task = [n_lists for _, n_lists in rows(lists.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 3000 and max(per_task) < 1200
 
@@ -131,7 +134,7 @@ def test_a_candidate_that_is_offered_to_many_users_is_split(spark):
     rules = live_scoring.ScoringRules()
     with settings(spark, NO_BROADCASTS | EAGER_SPLITTING):
         plain = live_scoring.hit_lookup(lists, rules)
-        for close in (plain, plain.loaded().for_skewed(90_000)):
+        for close in (plain, plain.loaded().for_skewed(lookups.MAX_UNSPLIT_ROWS + 1)):
             scored = live_scoring.scored(offers.toDF("uid", "mid", "recents"), ["uid"], close, rules)
             assert "skew=true" in final_plan(scored.agg(F.sum("score")))
             close.table.unpersist()
