@@ -1,6 +1,6 @@
 """What live scoring gives in batch form, in DuckDB SQL."""
 
-from reelrank.plans.shared_sql import EVENTS, LATEST_RATINGS, STORED_PAIRS, place, utc_day
+from reelrank.plans.shared_sql import EVENTS, LATEST_RATINGS, STORED_PAIRS, STORED_RECENTS, place, utc_day
 
 # ``compared`` is the similarity as it is ranked and held against the threshold.
 PAIRS = f"{STORED_PAIRS}, pairs AS (SELECT *, sim AS compared FROM stored_pairs)"
@@ -74,3 +74,39 @@ requests AS (SELECT uid AS request, uid, mid AS trigger_mid FROM latest_ratings
 recents AS (SELECT uid AS request, mid, score FROM latest_ratings),
 {LIST_PER_USER}
 """
+
+LISTS_AS_PUBLISHED = f"""
+WITH {EVENTS}, {STORED_RECENTS},
+lists AS (
+    SELECT from_offset, mid, arg_max(recs, row_id) AS recs FROM neighbor_publications GROUP BY ALL
+    UNION ALL
+    SELECT NULL, mid, recs FROM stored_neighbors
+),
+pairs AS (
+    SELECT from_offset, mid, entry.mid AS other_mid, arg_max(entry.score, i) AS sim
+    FROM (SELECT from_offset, mid, unnest(recs) AS entry, generate_subscripts(recs, 1) AS i FROM lists)
+    WHERE entry.mid IS NOT NULL AND isfinite(entry.score)
+    GROUP BY ALL
+),
+requests AS (
+    SELECT uid, mid, (SELECT max(from_offset) FROM neighbor_publications WHERE from_offset <= msg_offset) AS in_force
+    FROM (SELECT * FROM events QUALIFY {place('uid', 'msg_offset DESC')} = 1)
+),
+candidates AS (
+    SELECT uid, in_force, other_mid AS mid
+    FROM requests r JOIN pairs p ON p.mid = r.mid AND from_offset IS NOT DISTINCT FROM in_force
+    WHERE NOT EXISTS (SELECT 1 FROM ratings s WHERE s.uid = r.uid AND s.mid = other_mid)
+    QUALIFY {place('uid', 'sim DESC, other_mid')} <= 20
+),
+scored AS (
+    SELECT uid, c.mid, avg(sim * r.score) + log10(greatest(1, count(*) FILTER (r.score > 3)))
+        - log10(greatest(1, count(*) FILTER (r.score <= 3))) AS score
+    FROM candidates c JOIN stored_recents r USING (uid)
+    JOIN pairs p ON p.mid = c.mid AND other_mid = r.mid AND from_offset IS NOT DISTINCT FROM in_force
+    WHERE sim > 0.7
+    GROUP BY uid, c.mid
+)
+SELECT uid, in_force AS from_offset, if(s.mid IS NULL, 0, {place('uid', 'round(score, 9) DESC, s.mid')}) AS pos,
+    s.mid, score
+FROM requests LEFT JOIN scored s USING (uid)
+"""

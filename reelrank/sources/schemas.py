@@ -46,6 +46,9 @@ RECENT_LISTS = Dataset("recent_lists", {"list_key": "string", "entries": "array<
 NEIGHBOR_LISTS = Dataset(
     "stored_neighbors", {"mid": "bigint", "first_pos": "int", "recs": RECS}, optional=("first_pos",)
 )
+NEIGHBOR_PUBLICATIONS = Dataset(
+    "neighbor_publications", {"row_id": "bigint", "from_offset": "bigint", "mid": "bigint", "recs": RECS}
+)
 NEIGHBOR_PAIRS = Dataset("neighbor_pairs", {"mid": "bigint", "other_mid": "bigint", "pos": "int", "score": "double"})
 USER_FACTORS = Dataset("user_factors", {"uid": "bigint", "features": "array<float>"})
 MOVIE_FACTORS = Dataset("movie_factors", {"mid": "bigint", "features": "array<float>"})

@@ -165,3 +165,8 @@ class _Site(Random):
 
     def user_factors(self) -> list[tuple]:
         return self.vectors([*UIDS[:4], 99, *UIDS[15:]])
+
+    def neighbor_publications(self) -> list[tuple]:
+        starts = [n**4 - 5 for n in (540, 540, 580)]
+        written = [(start, *row) for start in starts for row in self.sample(self.stored_neighbors(), 120)]
+        return [(row_id, *row) for row_id, row in enumerate(written)]

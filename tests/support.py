@@ -15,6 +15,7 @@ from reelrank.sources.schemas import MOVIE_TEXTS
 
 ID, NUMBER, TEXT, TIME = pa.int64(), pa.float64(), pa.string(), pa.timestamp("us", "UTC")
 LINES = {"line_no": ID, "line": TEXT}
+RECS = pa.list_(pa.struct({"mid": ID, "score": NUMBER}))
 COLUMNS = {
     "movie_lines": LINES,
     "rating_lines": LINES,
@@ -25,9 +26,10 @@ COLUMNS = {
     "app_log": {"log_offset": ID, "received_at": TIME, "host": TEXT, "payload": pa.binary()},
     "rating_messages": {"msg_offset": ID, "received_at": TIME, "payload": TEXT},
     "recent_lists": {"list_key": TEXT, "entries": pa.list_(TEXT)},
-    "stored_neighbors": {"mid": ID, "recs": pa.list_(pa.struct({"mid": ID, "score": NUMBER}))},
+    "stored_neighbors": {"mid": ID, "recs": RECS},
     "movie_factors": {"mid": ID, "features": pa.list_(pa.float32())},
     "user_factors": {"uid": ID, "features": pa.list_(pa.float32())},
+    "neighbor_publications": {"row_id": ID, "from_offset": ID, "mid": ID, "recs": RECS},
 }
 
 

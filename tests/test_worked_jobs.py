@@ -12,15 +12,16 @@ from tests.support import assert_same_rows, movie, rows, write_tables
 JANUARY, FEBRUARY, APRIL = 1735689600, 1738368000, 1743465600
 
 
-def movie_line(row_id: int, mid: int, genres: str) -> str:
-    return "^".join(map(str, movie(row_id, mid, genres)[1:]))
+def movie_line(mid: int, genres: str) -> str:
+    return "^".join(map(str, movie(mid, mid, genres)[1:]))
 
 
 def test_the_latest_rating_wins_and_a_delivered_one_wins_a_tie(spark, tmp_path):
-    stored = [(1, 1, 2.0, 10), (1, 2, 2.0, 10), (1, 3, 1.0, 10), (1, 3, 4.0, 10), (1, 4, 3.0, None), (1, 5, math.nan, 9)]
+    stored = [(1, 1, 2.0, 10), (1, 2, 2.0, 10), (1, 3, 1.0, 10), (1, 3, 4.0, 10)]
+    stored += [(1, 4, 3.0, None), (1, 5, math.nan, 9)]
     lines = ["1,1,5,9", "1,2,5,10", "1,2,0.5,10", "1,4,1,-7", "2,1,3,0"]
-    merged = history.ratings_delivery_merge(spark, write_tables(tmp_path, ratings=stored, rating_lines=enumerate(lines)))
-    assert rows(merged) == [
+    source = write_tables(tmp_path, ratings=stored, rating_lines=enumerate(lines))
+    assert rows(history.ratings_delivery_merge(spark, source)) == [
         (1, 1, 2.0, 10, "stored", 2),
         (1, 2, 0.5, 10, "delivered", 3),
         (1, 3, 4.0, 10, "stored", 2),
@@ -34,7 +35,7 @@ def test_a_delivery_inserts_updates_or_leaves_search_documents(spark, tmp_path):
         tmp_path,
         movies=[movie(mid, mid, "Drama") for mid in (1, 2, 3)],
         user_tags=[(1, 1, "dark", 0), (1, 4, "old", 0)],
-        movie_lines=enumerate([movie_line(1, 1, "Drama"), movie_line(2, 2, "Tv"), movie_line(2, 2, "War"), "4^^^^^^^Tv^^"]),
+        movie_lines=enumerate([movie_line(1, "Drama"), movie_line(2, "Tv"), movie_line(2, "War"), "4^^^^^^^Tv^^"]),
         tag_lines=enumerate(["1,1, dark ,0", "1,3,slow,0", "1,4,new,0", "1,5,orphan,0"]),
     )
     assert rows(documents.search_documents_upsert(spark, source).select("mid", "genres", "tags", "outcome")) == [
@@ -108,6 +109,19 @@ def test_the_hit_rate_counts_events_that_have_a_successor(spark, four_events):
     assert rows(replay.realtime_hit_rate(spark, four_events)) == expected
 
 
+def test_a_publication_replaces_all_lists_from_its_own_offset_on(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        rating_messages=[(uid, datetime(2025, 2, 1, tzinfo=UTC), f"{uid}|50|4|0") for uid in (1, 2, 3)],
+        stored_neighbors=[(50, [(60, 0.9)]), (60, [(7, 0.75)])],
+        neighbor_publications=[(1, 2, 50, []), (2, 2, 50, [(61, 0.9)]), (3, 2, 61, [(7, 1)]), (4, 3, 50, [(61, 0.9)])],
+        recent_lists=[(f"uid:{uid}", ["7:4"]) for uid in (1, 2, 3)],
+        ratings=[],
+    )
+    expected = [(1, None, 1, 60, 3.0), (2, 2, 1, 61, 4.0), (3, 3, 0, None, None)]
+    assert rows(replay.realtime_recs_as_published(spark, source)) == expected
+
+
 def test_ranking_quality(spark, tmp_path):
     events = ["1|8|4|0", "1|8|1|0", "1|404|5|0", "1|7|3|0", "2|7|5|0", "3|7|5|0"]
     source = write_tables(
@@ -169,7 +183,8 @@ def test_bursts_are_found_across_the_ends_of_minutes_and_hours(spark, tmp_path):
     }
     ratings = [(uid, mid, 3.0, ts) for uid, seconds in times.items() for mid, ts in enumerate(seconds)]
     ratings += [(5, second % 4, 3.0, JANUARY + second) for second in range(200)]
-    assert rows(history.rating_bursts(spark, write_tables(tmp_path, ratings=ratings))) == [(1, 5, 1, 5, 5), (2, 12, 2, 11, 6)]
+    bursts = history.rating_bursts(spark, write_tables(tmp_path, ratings=ratings))
+    assert rows(bursts) == [(1, 5, 1, 5, 5), (2, 12, 2, 11, 6)]
 
 
 def test_a_missing_time_is_no_first_visit(spark, tmp_path):
