@@ -46,9 +46,12 @@ class Folder:
     def bytes_in(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()
 
-    def modified_at(self, name: str) -> int:
-        """When a file, or the newest entry of a subfolder, was written, in epoch milliseconds."""
-        return max((status.getModificationTime() for status in self._files.listStatus(self._entry(name))), default=0)
+    def fingerprint(self, name: str) -> str:
+        """Changes when a file is rewritten, or when a subfolder is rewritten by Spark or gains or loses files."""
+        summary = self._files.getContentSummary(self._entry(name))
+        stamped = [entry for entry in (name, f"{name}/_SUCCESS") if self.has_file(entry)]
+        times = [self._files.getFileStatus(self._entry(entry)).getModificationTime() for entry in stamped]
+        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, written at {times}"
 
     def write_rows(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a new subfolder of Parquet files; fail if the name is taken."""

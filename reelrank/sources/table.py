@@ -90,7 +90,7 @@ class Table:
         partition_by: Sequence[str] = (),
         origin: Batch | None = None,
     ) -> "Table":
-        """Make these rows the whole table, and note their ``origin``. A partitioned table can only be replaced again."""
+        """Make these rows, from that ``origin``, the whole table. A partitioned table can only be replaced again."""
         previous = self.version()
         number = previous.number + 1 if previous else 0
         folders, batches = self._write(rows, partition_by), dict([origin] if origin else [])

@@ -1,6 +1,5 @@
 """A folder of named tables: the input or the output of a job."""
 
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path or shared_folder(spark) / f"output-{uuid4().hex}")
         self._checked: set[str] = set()
-        self._modified_at = cache(self.folder.modified_at)
 
     @property
     def path(self) -> str:
@@ -50,10 +48,10 @@ class Warehouse:
         return self.spark.read.schema(dataset.schema).parquet(path)
 
     def edition(self, name: str) -> Batch:
-        """Names the present content of a dataset: its published version, or its plain files as they were first seen."""
+        """Names the present content of a dataset: its published version, or the state of its plain files."""
         if version := self.table(name).version():
             return Batch(f"{name} in {' '.join(version.folders)}")
-        return Batch(f"{self.folder / name} as of {self._modified_at(f'{name}.parquet')}")
+        return Batch(f"{self.folder / name}: {self.folder.fingerprint(f'{name}.parquet')}")
 
     def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace a table with these rows and return it as read back."""

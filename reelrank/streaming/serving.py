@@ -7,7 +7,6 @@ in. It always reads a user's list as it is by then, which makes a repeated note
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,7 @@ def live_serving_job(
         raise ValueError(f"choose the roles from {KEEPER} and {SCORER}")
     job = StreamJob(spark, source, output, options)
     if not outlet.sink_format:
-        outlet = replace(outlet, sink_format="parquet", sink_path=outlet.sink_path or job.output.folder / DELIVERED_LISTS)
+        outlet = Outlet("parquet", outlet.sink_path or job.output.folder / DELIVERED_LISTS, outlet.sink_options)
     job.output.folder.create_folder(f"{CHANGED_USERS.name}.parquet")
     with ExitStack() as lookups:
         starters = {

@@ -75,7 +75,8 @@ def test_training_reads_the_merged_and_the_streamed_ratings(spark, small_site, t
 def test_the_scorer_reads_the_recents_that_the_stream_keeps(spark, small_site, tmp_path):
     assert_same_rows(recommender.realtime_recs_job(spark, small_site), [(1, 1, 60, 0.9 * 2)])
     recents.stream_recent_ratings(spark, small_site, str(tmp_path))
-    assert_same_rows(recommender.realtime_recs_job(spark, small_site, str(tmp_path)), [(1, 1, 60, (0.8 * 5 + 0.9 * 2) / 2)])
+    lists = recommender.realtime_recs_job(spark, small_site, str(tmp_path))
+    assert_same_rows(lists, [(1, 1, 60, (0.8 * 5 + 0.9 * 2) / 2)])
 
 
 def test_batches_share_the_published_lookups_and_never_read_the_ratings(spark, awkward, tmp_path, reads):
@@ -139,7 +140,7 @@ def test_the_scorer_waits_for_the_keeper_and_delivers_plain_json(spark, small_si
 
     assert run("scorer") == run("keeper") == []
     assert_same_rows(run("scorer"), [(1, 2, 3, 1, 60, 2.9)])
-    (document,) = [json.loads(line) for file in (tmp_path / "store").glob("*.json") for line in file.read_text().splitlines()]
+    document = json.loads("".join(file.read_text() for file in (tmp_path / "store").glob("*.json")))
     assert (document["uid"], document["recs"]) == (1, [{"mid": 60, "score": pytest.approx(2.9)}])
     assert rows(Warehouse(spark, str(tmp_path)).table("keeper_rejected").read().select("payload")) == [("oops",)]
 
@@ -151,7 +152,7 @@ def test_a_job_can_start_further_on_in_the_log(spark, small_site):
 
 def test_retraining_takes_in_new_events_and_a_failed_fit_publishes_nothing(spark, awkward, tmp_path):
     feed = Feed(awkward, tmp_path)
-    published = [Warehouse(spark, feed.output).table(name) for name in ("factor_model", "user_lists", NEIGHBOR_LISTS.name)]
+    published = map(Warehouse(spark, feed.output).table, ["factor_model", "user_lists", NEIGHBOR_LISTS.name])
     feed.deliver(0)
     retraining.live_retrain_job(spark, feed.source, feed.output, iterations=1)
     feed.deliver(1, 2)

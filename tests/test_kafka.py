@@ -71,7 +71,8 @@ def test_a_batch_that_was_sent_twice_counts_once(spark, tmp_path, requests):
 
 
 @pytest.mark.parametrize(
-    ("chosen", "start"), [({}, "latest"), ({"catch_up": True}, "earliest"), ({"start": '{"log":{"0":7}}'}, '{"log":{"0":7}}')]
+    ("chosen", "start"),
+    [({}, "latest"), ({"catch_up": True}, "earliest"), ({"start": '{"log":{"0":7}}'}, '{"log":{"0":7}}')],
 )
 def test_the_caller_sets_the_consumer_and_the_forwarded_topic_is_read_whole(spark, tmp_path, requests, chosen, start):
     options = StreamOptions(kafka="broker:9092", consumer=("kafka.group.id=a=b",), **chosen)
