@@ -94,10 +94,10 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    changed = np.ones(len(values), bool)
-    changed[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal values, in all of these columns, starts."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
     return np.flatnonzero(changed)
 
 

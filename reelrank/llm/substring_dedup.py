@@ -43,6 +43,8 @@ from reelrank.session import core_count, task_count
 from reelrank.sources.scratch import ScratchTables, materialize
 
 ANCHOR_WORDS = 6
+# Where text goes in circles and so keeps meeting the same anchor, a passage ends after this many windows.
+PASSAGE_WINDOWS = 64
 # The passages in an average shard, and about the most that one anchor may send to it.
 SHARD_PASSAGES = 20_000
 ANCHOR_PASSAGES = 1_000
@@ -95,7 +97,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """``(doc, spans)`` for the documents with repeats. The spans may overlap."""
     with ScratchTables(texts.sparkSession) as scratch:
-        outlines = "passages array<struct<anchor: bigint, start: int, size: int>>"
+        outlines = "passages array<struct<anchor: bigint, start: int, size: int, loops: boolean>>"
         outlined = map_texts(texts, partial(_outline_passages, window=window), outlines)
         everything = scratch.add(outlined.select("doc", F.inline("passages")))
         shared = scratch.add(_with_shared_anchor(everything))
@@ -107,7 +109,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             undecided = findings[-1].where("text IS NOT NULL")
             if undecided.isEmpty():
                 break
-            anchored = undecided.withColumn("anchor", F.xxhash64(F.lit(len(findings)), "text"))
+            anchored = undecided.selectExpr("*", f"xxhash64({len(findings)}, text) AS anchor", "false AS loops")
             passages = shared = scratch.add(_with_shared_anchor(anchored))
 
         repeats = reduce(DataFrame.union, findings).where("text IS NULL")
@@ -116,13 +118,13 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
 def _with_shared_anchor(passages: DataFrame) -> DataFrame:
     """The passages whose anchor occurs again, with the number of shards, ``spread``, that the anchor needs."""
-    counts = passages.groupBy("anchor").count().where("count > 1")
-    return skew_join(passages, counts.selectExpr("anchor", f"ceil(count / {ANCHOR_PASSAGES}) AS spread"), "anchor")
+    counts = passages.groupBy("anchor").agg(F.expr("sum(if(loops, 2, 1)) AS n")).where("n > 1")
+    return skew_join(passages, counts.selectExpr("anchor", f"ceil(n / {ANCHOR_PASSAGES}) AS spread"), "anchor")
 
 
 def _with_words(texts: DataFrame, passages: DataFrame, scratch: ScratchTables) -> DataFrame:
     """The passages with their ``text``."""
-    outline = F.struct("start", "size", "anchor", "spread")
+    outline = F.struct("start", "size", "anchor", "loops", "spread")
     wanted = scratch.add(passages.groupBy("doc").agg(F.collect_set(outline).alias("spans")))
     suspects, _ = named_in(texts, wanted)
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
@@ -130,7 +132,8 @@ def _with_words(texts: DataFrame, passages: DataFrame, scratch: ScratchTables) -
     quoted = map_texts(
         sources.selectExpr("doc", "text", "spans", "spans AS outline"), _quote_spans, "quote array<binary>", ["spans"]
     )
-    return quoted.select("doc", F.inline(F.arrays_zip("outline", "quote"))).selectExpr("doc", "outline.*", "quote AS text")
+    quotes = quoted.select("doc", F.inline(F.arrays_zip("outline", "quote")))
+    return quotes.selectExpr("doc", "outline.*", "quote AS text")
 
 
 def _search(passages: DataFrame, n_passages: int, window: int) -> DataFrame:
@@ -146,7 +149,7 @@ def _search(passages: DataFrame, n_passages: int, window: int) -> DataFrame:
 
 
 def _outline_passages(texts: pa.Array, window: int) -> list:
-    """Each text's passages as ``(anchor, start, size)`` in words."""
+    """Each text's passages as ``(anchor, start, size, loops)`` in words. One that ``loops`` holds its anchor twice."""
     words, anchor_words = Words(texts), min(ANCHOR_WORDS, window)
     runs = rolling_hashes(words.hashes(), anchor_words)
     # With its place in the low half of each hash, a sliding minimum also tells where it lies, leftmost on ties.
@@ -156,15 +159,17 @@ def _outline_passages(texts: pa.Array, window: int) -> list:
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
 
     windows, counts = words.windows(window)
-    anchors = lowest[windows] & 0xFFFFFFFF
-    heads = run_starts(anchors)
-    text = owners_of(counts)[heads]
+    places, text, start = lowest[windows] & 0xFFFFFFFF, owners_of(counts), ranges(0, counts)
+    stretches = np.diff(run_starts(runs[places], text), append=len(windows))
+    heads = np.flatnonzero(ranges(0, stretches) % PASSAGE_WINDOWS == 0)
+    n_windows = np.diff(heads, append=len(windows))
     outlines = {
-        "anchor": runs[anchors[heads]],
-        "start": windows[heads] - words.firsts[text],
-        "size": np.diff(heads, append=len(windows)) + window - 1,
+        "anchor": runs[places[heads]],
+        "start": start[heads],
+        "size": n_windows + window - 1,
+        "loops": places[heads] != places[heads + n_windows - 1],
     }
-    return [list_array(outlines, np.bincount(text, minlength=len(texts)))]
+    return [list_array(outlines, np.bincount(text[heads], minlength=len(texts)))]
 
 
 def _search_shard(passages: pa.Table, window: int) -> pa.Table:
@@ -173,18 +178,19 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     # Passages with the same words share a wording. Wordings are numbered in the order in which they first appear.
     encoded = passages["text"].cast(pa.large_binary()).combine_chunks().dictionary_encode()
     words, wordings = Words(encoded.dictionary), encoded.indices.to_numpy()
-    sources = _first_sources(words, wordings, passages["anchor"].to_numpy(), window)
+    sources = _first_sources(passages, words, wordings, window)
 
     n_windows = words.counts[wordings] - window + 1
     passage, offset = owners_of(n_windows), ranges(0, n_windows)
     first_words = words.firsts[wordings][passage] + offset
-    repeated = sources[first_words] < passage
+    said_before = wordings <= np.maximum.accumulate(np.append(-1, wordings[:-1]))
+    repeated = sources[first_words] < first_words + said_before[passage]
 
     def findings(windows: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> pa.Table:
         starts = passages["start"].to_numpy()[passage[windows]] + offset[windows]
         return pa.table({"doc": passages["doc"].take(passage[windows]), "start": starts, "size": sizes, "text": texts})
 
-    heads = run_starts(2 * passage + repeated)
+    heads = run_starts(passage, repeated)
     run_sizes = (np.diff(heads, append=len(passage)) + window - 1)[repeated[heads]]
     undecided = np.flatnonzero(~repeated & (passages["spread"].to_numpy()[passage] > 1))
     window_sizes = np.full(len(undecided), window)
@@ -194,27 +200,25 @@ def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     ])
 
 
-def _first_sources(words: Words, wordings: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
-    """For each word of the wordings, the first passage that the index shows to hold the window from there on.
+def _first_sources(passages: pa.Table, words: Words, wordings: np.ndarray, window: int) -> np.ndarray:
+    """For each word of the wordings, the first word at which the index finds the same window.
 
-    Where it shows none, the number lies beyond all passages. An anchor's last passage precedes none
-    and is not indexed; its first follows none and is not streamed.
+    Where it finds none, the number lies beyond all words. An anchor's last passage precedes none and
+    is not indexed; its first follows none and is not streamed. A loop may repeat itself and is both.
     """
-    sources = np.full(len(words.values), len(wordings))
+    sources = np.full(len(words.values), len(words.values))
+    anchors, loops = passages["anchor"].to_numpy(), wordings[passages["loops"].to_numpy()]
     by_anchor = np.argsort(anchors, kind="stable")
     followed = anchors[by_anchor[:-1]] == anchors[by_anchor[1:]]
-    if not followed.any():
+    indexed, streamed = (np.union1d(wordings[side[followed]], loops) for side in (by_anchor[:-1], by_anchor[1:]))
+    if not len(indexed):
         return sources
-    indexed, streamed = np.unique(wordings[by_anchor[:-1][followed]]), np.unique(wordings[by_anchor[1:][followed]])
 
     _, symbols = words.vocabulary()
-    index = FMIndex(symbols[ranges(words.firsts[indexed], words.counts[indexed])], words.counts[indexed], window)
-    stream = ranges(words.firsts[streamed], words.counts[streamed])
+    held, stream = (ranges(words.firsts[chosen], words.counts[chosen]) for chosen in (indexed, streamed))
+    index = FMIndex(symbols[held], words.counts[indexed], window)
     lengths, places = index.matching_statistics(symbols[stream], words.counts[streamed])
-
-    _, first_passages = np.unique(wordings, return_index=True)
-    holders = np.repeat(first_passages[indexed], words.counts[indexed])
-    sources[stream[lengths >= window]] = holders[places[lengths >= window]]
+    sources[stream[lengths >= window]] = held[places[lengths >= window]]
     return sources
 
 
@@ -238,7 +242,7 @@ def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> list:
     removed[ranges(firsts, sizes)] = True
 
     text = owners_of(words.counts)
-    heads = run_starts(2 * text + removed)
+    heads = run_starts(text, removed)
     firsts, sizes = heads[removed[heads]], np.diff(heads, append=len(removed))[removed[heads]]
     merged = {"start": firsts - words.firsts[text[firsts]], "size": sizes}
     n_spans = np.bincount(text[firsts], minlength=len(texts))

@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, assert_same_rows, rows
 
 
 def in_a_row(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    return np.array([ord(symbol) for symbol in "".join(strings)], np.int64), np.array([len(s) for s in strings], np.int64)
+    return np.fromiter(map(ord, "".join(strings)), np.int64), np.fromiter(map(len, strings), np.int64)
 
 
 def kept_words(texts: list[str], window: int) -> list[list[str]]:
@@ -66,7 +66,8 @@ def test_overlapping_periodic_and_common_passages(spark, monkeypatch, window, an
     monkeypatch.setattr(substring_dedup, "SHARD_PASSAGES", 100)
     monkeypatch.setattr(batches, "SLICE_BYTES", 2000)
     draw, common = random.Random(window), prose(1, 60).split()
-    texts = [" ".join(draw.choices("aaaaaaab", k=draw.randint(0, 70))) for _ in range(30)] + ["x y z " * 30]
+    texts = [" ".join(draw.choices("aaaaaaab", k=draw.randint(0, 70))) for _ in range(30)]
+    texts += ["x y z " * 30, "q " * 21, "r " * 200]
     for seed in range(2, 90):
         start = draw.randrange(40)
         quote = " ".join(common[start : start + draw.randint(5, 40)])
