@@ -76,7 +76,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, scratch: ScratchTa
     probes = _segment_keys(fingerprints, [(max_distance - segment) // N_SEGMENTS for segment in range(N_SEGMENTS)])
     table = entries.join(crowded, "key", "left_anti").unionByName(crowded, allowMissingColumns=True)
     close = F.expr(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {max_distance}")
-    matches = scratch.add(skew_join(probes, table, "key").where(close | F.isnull("other")).drop("key"))
+    # The planner takes the probes for as small as the fingerprints that they come from, and might broadcast them.
+    matches = scratch.add(skew_join(probes.hint("merge"), table, "key").where(close | F.isnull("other")).drop("key"))
     crowd = matches.where("other IS NULL").select("fingerprint").distinct()
     return matches.unionByName(_midpoint_links(crowd, max_distance)).where(close)
 
@@ -130,7 +131,7 @@ def _midpoint_links(crowd: DataFrame, max_distance: int) -> DataFrame:
         return flips.selectExpr("fingerprint", "fingerprint ^ flip AS midpoint")
 
     hubs = around(max_distance // 2).groupBy("midpoint").agg(F.min("fingerprint").alias("other"))
-    return around((max_distance + 1) // 2).join(hubs, "midpoint").drop("midpoint")
+    return around((max_distance + 1) // 2).join(hubs.hint("merge"), "midpoint").drop("midpoint")
 
 
 def _ball(n_bits: int, radius: int) -> Column:
