@@ -121,10 +121,21 @@ def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     return map_texts(rows, lambda ids: [ids, codec().decode(ids)], "ids binary, decoded binary")
 
 
+def round_trip_documents(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, in one Python worker per task instead of two."""
+    codec = once_per_worker(docs.sparkSession, partial(BytePairCodec, vocabulary, pattern))
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = codec().encode(texts)
+        return [ids, codec().decode(ids)]
+
+    return map_texts(docs.select("doc_id", "text"), there_and_back, "ids binary, decoded binary")
+
+
 def token_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and digest both results."""
     vocabulary = read_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    return decode_documents(encode_documents(read_documents(spark, source), vocabulary), vocabulary).selectExpr(
+    return round_trip_documents(read_documents(spark, source), vocabulary).selectExpr(
         "doc_id",
         f"octet_length(ids) div {TOKEN.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
