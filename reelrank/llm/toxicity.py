@@ -32,8 +32,9 @@ SEED_WORDS = {
 # The terms of a text are its words and their beginnings of these many bytes, which stand in for stems.
 STEM_BYTES = (4, 6, 8)
 N_FOLDS = 4
-# A link uses at most this many terms, and only those that lean toward its category with p < 0.001 in a G-test.
+# A link uses at most this many terms: those that its category uses so many times as often, with p < 0.001 in a G-test.
 MAX_TERMS = 5_000
+MIN_RATE_RATIO = 3
 MIN_G_STATISTIC = 10.83
 PENALTY = 0.3
 
@@ -164,10 +165,11 @@ def _telling_terms(term_sets: TermSets, positive: np.ndarray, negative: np.ndarr
     )
     if not pro.any() or not contra.any():
         return term_sets.hashes[:0]
-    expected = (pro + contra) * (pro.sum() / (pro.sum() + contra.sum()))
-    leaning = np.flatnonzero(pro > expected)
-    pro, contra, expected = pro[leaning], contra[leaning], expected[leaning]
-    g_statistic = 2 * (pro * np.log(pro / expected) + contra * np.log(np.maximum(contra, 1) / (pro + contra - expected)))
+    n_pro, n_contra = pro.sum(), contra.sum()
+    leaning = np.flatnonzero(pro / n_pro > MIN_RATE_RATIO * contra / n_contra)
+    pro, contra = pro[leaning], contra[leaning]
+    rate = (pro + contra) / (n_pro + n_contra)
+    g_statistic = 2 * (pro * np.log(pro / n_pro / rate) + contra * np.log(np.maximum(contra, 1) / n_contra / rate))
     strongest = np.argsort(-g_statistic, kind="stable")[:MAX_TERMS]
     return term_sets.hashes[np.sort(leaning[strongest[g_statistic[strongest] > MIN_G_STATISTIC]])]
 
