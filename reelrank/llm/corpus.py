@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.bloom import filter_of
-from reelrank.operators.skew import skew_join
 from reelrank.sources.schemas import Dataset
 from reelrank.sources.scratch import materialize
 from reelrank.sources.warehouse import Warehouse

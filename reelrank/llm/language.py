@@ -87,7 +87,7 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         blocks = (odds.argmax(axis=1).T[filled.T] for _, filled, odds in _read_windows(texts, model.network))
         labels, (_, bounds) = np.concatenate([np.empty(0, np.int64), *blocks]), flat_bytes(texts)
         text = owners_of(np.diff(bounds))
-        heads = run_starts(text * len(model.languages) + labels)
+        heads = run_starts(text, labels)
         names = pa.array(model.languages).take(labels[heads])
         spans = {"start": heads - bounds[text[heads]], "size": np.diff(heads, append=len(labels)), "lang": names}
         return [list_array(spans, np.bincount(text[heads], minlength=len(texts)))]

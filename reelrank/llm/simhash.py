@@ -92,7 +92,8 @@ def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) ->
 
     rows = materialize(map_texts(docs.select(doc_key(), "text"), fingerprints, "fingerprint bigint"))
     with ScratchTables(docs.sparkSession) as scratch:
-        distinct = scratch.add(rows.groupBy("fingerprint").agg(F.expr("min(doc.doc_id) AS id"), F.expr("count(*) AS n")))
+        copies = F.min("doc.doc_id").alias("id"), F.count("*").alias("n")
+        distinct = scratch.add(rows.groupBy("fingerprint").agg(*copies))
         linked = connected_components(hamming_links(distinct.select("fingerprint"), max_distance, scratch))
         labelled = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
         shared = labelled.where("n > 1 OR node IS NOT NULL").withColumn("group", F.coalesce("component", "fingerprint"))

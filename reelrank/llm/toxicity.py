@@ -76,8 +76,8 @@ def fit_chain(
         truth = np.array([label[number] == "1" for label in sample["label"].to_pylist()], bool)
         chain[category], _ = _fit_link(term_sets, out_of_fold, truth, weights)
         if len(chain) < len(categories):
-            by_fold = [_fit_link(term_sets, out_of_fold, truth, weights * (folds != fold))[1] for fold in range(N_FOLDS)]
-            out_of_fold.append(np.choose(folds, by_fold))
+            fits = [_fit_link(term_sets, out_of_fold, truth, weights * (folds != fold)) for fold in range(N_FOLDS)]
+            out_of_fold.append(np.choose(folds, [probabilities for _, probabilities in fits]))
     return chain
 
 
@@ -109,8 +109,10 @@ def with_seeded_categories(
     suspects, _ = filter_of(labels.where("toxic = 1"), hashed_id).split(docs.select("doc_id", "text"), hashed_id)
     found = suspects.select("doc_id", F.explode(seeds).alias("seed")).groupBy("doc_id").agg(F.collect_set("seed"))
     joined = skew_join(labels.select("doc_id", "toxic"), found.toDF("doc_id", "seeds"), "doc_id", "left")
-    holds = {name: F.arrays_overlap("seeds", F.lit(list(listed))).eqNullSafe(True) for name, listed in seed_words.items()}
-    return joined.withColumns({name: F.col("toxic") * held.cast("int") for name, held in holds.items()}).drop("seeds")
+    for category, listed in seed_words.items():
+        holds_seed = F.arrays_overlap("seeds", F.lit(list(listed))).eqNullSafe(True)
+        joined = joined.withColumn(category, F.col("toxic") * holds_seed.cast("int"))
+    return joined.drop("seeds")
 
 
 def toxicity_scores(spark: SparkSession, source: str, *, limits: SampleLimits = SampleLimits()) -> DataFrame:
@@ -120,8 +122,8 @@ def toxicity_scores(spark: SparkSession, source: str, *, limits: SampleLimits =
     """
     docs = read_documents(spark, source)
     chain = fit_chain(docs, with_seeded_categories(docs, read_labels(spark, source)), [*SEED_WORDS, "toxic"], limits)
-    categories = (f"{name}_score" for name in SEED_WORDS)
-    return predict_categories(docs, chain).selectExpr("doc_id", "toxic_score > 0.5 AS toxic", "toxic_score", *categories)
+    scores = (f"{name}_score" for name in ("toxic", *SEED_WORDS))
+    return predict_categories(docs, chain).selectExpr("doc_id", "toxic_score > 0.5 AS toxic", *scores)
 
 
 def _term_sets(texts: pa.LargeBinaryArray) -> TermSets:
