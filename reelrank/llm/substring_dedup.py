@@ -97,35 +97,41 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """``(doc, spans)`` for the documents with repeats. The spans may overlap."""
     with ScratchTables(texts.sparkSession) as scratch:
-        outlines = "passages array<struct<anchor: bigint, start: int, size: int, loops: boolean>>"
-        outlined = map_texts(texts, partial(_outline_passages, window=window), outlines)
-        everything = scratch.add(outlined.select("doc", F.inline("passages")))
-        shared = scratch.add(_with_shared_anchor(everything))
-        scratch.release(everything)
-
-        passages, findings = _with_words(texts, shared, scratch), []
+        passages, findings = _shared_passages(texts, window, scratch), []
         while True:
-            findings.append(scratch.add(_search(passages, shared.count(), window)))
+            findings.append(scratch.add(_search(passages, window)))
+            scratch.release(passages)
             undecided = findings[-1].where("text IS NOT NULL")
             if undecided.isEmpty():
                 break
             anchored = undecided.selectExpr("*", f"xxhash64({len(findings)}, text) AS anchor", "false AS loops")
-            passages = shared = scratch.add(_with_shared_anchor(anchored))
+            passages = scratch.add(_with_shared_anchor(anchored))
 
         repeats = reduce(DataFrame.union, findings).where("text IS NULL")
         return materialize(repeats.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("spans")))
 
 
+def _shared_passages(texts: DataFrame, window: int, scratch: ScratchTables) -> DataFrame:
+    """A table of the passages whose anchor occurs again, with their ``text``. Each step frees the one before."""
+    columns = "passages array<struct<anchor: bigint, start: int, size: int, loops: boolean>>"
+    outlined = map_texts(texts, partial(_outline_passages, window=window), columns)
+    everything = scratch.add(outlined.select("doc", F.inline("passages")))
+    outlines = F.collect_set(F.struct("start", "size", "anchor", "loops", "spread")).alias("spans")
+    wanted = scratch.add(_with_shared_anchor(everything).groupBy("doc").agg(outlines))
+    scratch.release(everything)
+    quoted = scratch.add(_quoted(texts, wanted))
+    scratch.release(wanted)
+    return quoted
+
+
 def _with_shared_anchor(passages: DataFrame) -> DataFrame:
     """The passages whose anchor occurs again, with the number of shards, ``spread``, that the anchor needs."""
     counts = passages.groupBy("anchor").agg(F.expr("sum(if(loops, 2, 1)) AS n")).where("n > 1")
     return skew_join(passages, counts.selectExpr("anchor", f"ceil(n / {ANCHOR_PASSAGES}) AS spread"), "anchor")
 
 
-def _with_words(texts: DataFrame, passages: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The passages with their ``text``."""
-    outline = F.struct("start", "size", "anchor", "loops", "spread")
-    wanted = scratch.add(passages.groupBy("doc").agg(F.collect_set(outline).alias("spans")))
+def _quoted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each of the ``spans`` of the wanted documents, with its ``text``."""
     suspects, _ = named_in(texts, wanted)
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     sources = suspects.withColumn("copy", copy).where("copy = 1").join(wanted, "doc")
@@ -136,10 +142,10 @@ def _with_words(texts: DataFrame, passages: DataFrame, scratch: ScratchTables) -
     return quotes.selectExpr("doc", "outline.*", "quote AS text")
 
 
-def _search(passages: DataFrame, n_passages: int, window: int) -> DataFrame:
+def _search(passages: DataFrame, window: int) -> DataFrame:
     """``(doc, start, size, text)``: repeated spans, which have no text, and windows that are still undecided."""
     spark = passages.sparkSession
-    n_shards = max(core_count(spark), math.ceil(n_passages / SHARD_PASSAGES))
+    n_shards = max(core_count(spark), math.ceil(passages.count() / SHARD_PASSAGES))
     shard = f"int(pmod(xxhash64(anchor, pmod(xxhash64(doc, start), spread)), {n_shards}))"
     shards = passages.withColumn("shard", F.expr(shard)).repartitionById(min(n_shards, task_count(spark)), "shard")
     schema = StructType.fromDDL("doc struct<doc_id: bigint, hash: bigint>, start int, size int, text binary")
