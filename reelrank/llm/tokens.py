@@ -14,18 +14,20 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 
-from reelrank.llm.batches import binary_array, flat_bytes
+from reelrank.llm.batches import binary_array, bounds_of, flat_bytes
 
 TOKEN = np.dtype("<u4")
 
 # The usual pattern of byte-level vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers up to twice this many chunks, none longer than so many bytes.
-MEMO_CHUNKS = 250_000
-MEMO_CHUNK_BYTES = 64
+# The slots of a worker's memo, which take 64 bytes each: a chunk and its ids, both with their lengths.
+MEMO_SLOTS = 2**21
 
+_CHUNK_BYTES, _IDS_BYTES = 24, 40
 _CHUNKS_AT_ONCE = 1024
+# Odd multipliers that hash the three 64-bit words of a chunk.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -52,34 +54,49 @@ class ChunkMemo:
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
         self._encode_chunks = encode_chunks
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._slots = np.zeros((MEMO_SLOTS, _CHUNK_BYTES + _IDS_BYTES), np.uint8)
 
     def encode(self, texts: pa.LargeBinaryArray, uncut: np.ndarray) -> pa.LargeBinaryArray:
         """The ids of each text. Texts flagged as ``uncut`` go to the tokenizer in one piece."""
         data, bounds = flat_bytes(texts)
         cuts = _safe_cuts(data, bounds, uncut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
         return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._recent) > MEMO_CHUNKS:
-            self._recent, self._older = {}, self._recent
-        found, unseen = list(map(self._recent.get, chunks)), []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            if ids := self._older.pop(chunks[place], None):
-                found[place] = self._recent[chunks[place]] = ids
-            else:
-                unseen.append(place)
-        for group in batched(unseen, _CHUNKS_AT_ONCE):
-            encoded = self._encode_chunks([chunks[place].decode(errors="replace") for place in group])
-            for place, ids in zip(group, encoded):
-                found[place] = struct.pack(f"<{len(ids)}I", *ids)
-                if len(chunks[place]) <= MEMO_CHUNK_BYTES:
-                    self._recent[chunks[place]] = found[place]
-        return found
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """A chunk's hash names the one slot that it may be in. If it is not, and is short, it takes the slot over."""
+        keys, is_short = _as_rows(chunks, _CHUNK_BYTES)
+        slots = (keys.view(np.uint64) @ _MIXERS >> 40) % len(self._slots)
+        found = self._slots[slots]
+        known = is_short & (found[:, :_CHUNK_BYTES] == keys).all(axis=1)
+        hits, unseen = np.flatnonzero(known), np.flatnonzero(~known)
+
+        fresh = self._encoded(chunks.take(unseen))
+        values, are_few = _as_rows(fresh, _IDS_BYTES)
+        fits = is_short[unseen] & are_few
+        self._slots[slots[unseen[fits]]] = np.hstack([keys[unseen], values])[fits]
+        ids = pa.concat_arrays([_from_rows(found[hits, _CHUNK_BYTES:]), fresh])
+        return ids.take(np.argsort(np.concatenate([hits, unseen])))
+
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        texts = (chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False))
+        encoded = (ids for group in batched(texts, _CHUNKS_AT_ONCE) for ids in self._encode_chunks(list(group)))
+        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.large_binary())
+
+
+def _as_rows(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Binary values as padded rows that end in their length, and which of them fit; the others are left empty."""
+    data, bounds = flat_bytes(values)
+    lengths = np.diff(bounds)
+    rows, fits = np.zeros((len(values), width), np.uint8), lengths < width
+    rows[:, -1] = lengths * fits
+    rows[np.arange(width, dtype=np.uint8) < rows[:, -1:]] = data[np.repeat(fits, lengths)]
+    return rows, fits
+
+
+def _from_rows(rows: np.ndarray) -> pa.LargeBinaryArray:
+    return binary_array(rows[np.arange(rows.shape[1], dtype=np.uint8) < rows[:, -1:]], bounds_of(rows[:, -1]))
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray) -> np.ndarray:

@@ -75,7 +75,7 @@ def test_one_huge_piece_takes_linear_time(codec, library_ids, unit):
 
 
 def test_a_tiny_memo_changes_nothing(vocabulary, library_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "MEMO_CHUNKS", 5)
+    monkeypatch.setattr(tokens, "MEMO_SLOTS", 5)
     forgetful = BytePairCodec(vocabulary)
     for text in (prose(seed % 3, 10 + seed) for seed in range(10)):
         assert forgetful.encode(as_binary([text]))[0].as_py() == library_ids(text)
