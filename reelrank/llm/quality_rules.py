@@ -108,9 +108,19 @@ def _words_in_repeats(words: Column, window: int) -> Column:
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, _covered(_repeated_places(windows), window)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, window)))
-    return F.when(F.size(words) > window, _once(windows, count)).otherwise(0)
+    return F.when(F.size(words) > window, _once(_window_hashes(words, window), count)).otherwise(0)
+
+
+def _window_hashes(words: Column, window: int) -> Column:
+    """A 64-bit hash of each run of ``window`` words, made from those of its first and its second half."""
+    if window == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def paired(halves: Column) -> Column:
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - window // 2) for start in (1, window // 2 + 1))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return _once(_window_hashes(words, (window + 1) // 2), paired)
 
 
 def _repeated_places(values: Column) -> Column:
