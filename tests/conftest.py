@@ -44,6 +44,12 @@ def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger() -> str:
+    """Tables ten times the size of the sample's."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     """Small tables full of nulls, repeats, ties, heavy keys and values on the edge of a rule."""

@@ -1,12 +1,9 @@
 """The approximate jobs stay within their error bounds, and really do less than the exact ones."""
 
-import os
-from pathlib import Path
-
 import numpy as np
 import pytest
 
-from reelrank.operators import dense_similarity, top_movies
+from reelrank.operators import dense_similarity, movie_cells, top_movies
 from reelrank.plans import neighbors, neighbors_sql, scoring, scoring_sql, statistics, statistics_sql
 from reelrank.streaming import statistics as live_statistics
 from reelrank.streaming.runner import StreamOptions
@@ -14,11 +11,6 @@ from reelrank.streaming.statistics_sql import EXACT_EVENT_COUNTS
 from tests.support import query, rows, write_tables
 
 
-@pytest.fixture(scope="module")
-def larger() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
 def assert_nearly_all_pairs(spark, folder: str) -> None:
     exact = {(mid, other): score for mid, other, _, score in rows(query(folder, neighbors_sql.FACTOR_NEIGHBORS))}
     result = rows(neighbors.approx_movie_neighbors(spark, folder))
@@ -46,7 +38,7 @@ def test_neighbors_of_small_catalogs(spark, site):
     assert_nearly_all_pairs(spark, site)
 
 
-def test_neighbors_of_a_catalog_that_is_hashed(spark, larger):
+def test_neighbors_of_a_larger_catalog(spark, larger):
     assert_nearly_all_pairs(spark, larger)
 
 
@@ -63,6 +55,19 @@ def test_user_lists(spark, site):
     assert_nearly_top_movies(spark, site)
 
 
+def test_users_of_a_larger_model_probe_a_minority_of_the_cells(spark, larger, monkeypatch):
+    search, shares = movie_cells._search, []
+
+    def recording(users, n_users, movies, cells, n_probes, length):
+        shares.append(n_probes / len(cells.centres))
+        return search(users, n_users, movies, cells, n_probes, length)
+
+    monkeypatch.setattr(movie_cells, "_search", recording)
+    exact, found = (job(spark, larger) for job in (scoring.factor_user_recs, scoring.approx_user_recs))
+    assert exact.join(found, ["uid", "mid"]).count() >= 0.95 * exact.count()
+    assert shares[0] < 0.5
+
+
 def test_user_lists_of_a_model_without_structure_in_many_tiles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(top_movies, "TILE_SIDE", 150)
     random = np.random.default_rng(0)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import closing
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from reelrank.sources.schemas import MOVIES, NEIGHBOR_LISTS, RATINGS
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming import ingest, ingest_sql, recents, recommender, recommender_sql, retraining, serving
 from reelrank.streaming import statistics as live_statistics
-from reelrank.streaming.runner import StreamOptions
+from reelrank.streaming.runner import StreamJob, StreamOptions
 from tests import brute_force
 from tests.stream_jobs import Feed
 from tests.support import assert_matches_sql, assert_same_rows, movie, query, rows, write_tables
@@ -97,6 +98,13 @@ def test_rated_sets_that_newer_ratings_have_outdated_are_not_used(spark, small_s
     assert rows(recommender.realtime_recs_job(spark, small_site, str(tmp_path))) == [(1, 0, None, None)]
 
 
+def test_a_resident_lookup_follows_rewritten_files(spark, small_site):
+    with closing(recents.stored_recents(StreamJob(spark, small_site, None, StreamOptions()), 20)) as resident:
+        assert resident.current() is resident.current()
+        write_tables(Path(small_site), recent_lists=[("uid:2", ["4:1.0", "5:3.0"])])
+        assert rows(resident.current().table) == [(2, ((4, 1.0), (5, 3.0)))]
+
+
 def test_genre_batches_read_the_catalog_once_and_daily_totals_live_in_rocksdb(spark, awkward, tmp_path, reads):
     feed = Feed(awkward, tmp_path)
     feed.deliver(0, 1)
