@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelrank import cli
+from reelrank.llm.__main__ import JOB_MODULES
 from reelrank.llm.packing import standard_pieces
 from tests.llm.corpora import CLASHING_NAMES, documents, odd_documents, prose
 from tests.support import assert_same_rows, rows
@@ -53,3 +55,12 @@ def test_character_counts_follow_the_cut_texts(spark):
     docs = documents(spark, [(1, prose(1, 30)), (2, f"é {prose(1, 30)}")])
     cut = corpus_pipeline.substring_dedup(spark, docs, "").where(F.col("doc_id") == 2)
     assert rows(cut.select("text", "n_chars")) == [("é ", 2)]
+
+
+def test_the_command_line_offers_each_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "open_session", lambda name, settings: spark)
+    documents(spark, [(1, "a"), (2, "A")]).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = ["exact_duplicates", "--source", str(tmp_path), "--save", str(tmp_path / "copies")]
+    cli.main(arguments, cli.build_parser(JOB_MODULES))
+    assert rows(spark.read.parquet(str(tmp_path / "copies")).select("doc_id", "kept")) == [(1, False), (2, True)]
+    assert len(cli.jobs(JOB_MODULES)) == 10
