@@ -42,12 +42,13 @@ class BytePairCodec:
         by_id = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._pattern = regex.compile(pattern)
-        self._compatible = lru_cache(MEMO_PAIRS)(self._merge_into_themselves)
-        self._memo = ChunkMemo(lambda chunks: [self._encode_text(chunk) for chunk in chunks])
+        self._compatible = lru_cache(MEMO_PAIRS)(partial(_merge_into_themselves, self._ranks))
+        self._memo = ChunkMemo()
 
     def encode(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each UTF-8 text."""
-        return self._memo.encode(texts, uncut=np.full(len(texts), self._pattern.pattern != SPLIT_PATTERN))
+        uncut = np.full(len(texts), self._pattern.pattern != SPLIT_PATTERN)
+        return self._memo.encode(texts, uncut, lambda chunks: [self._encode_text(chunk) for chunk in chunks])
 
     def decode(self, ids: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The bytes that each sequence of ids stands for."""
@@ -82,23 +83,6 @@ class BytePairCodec:
                 place += len(token)
         return tokens
 
-    def _merge_into_themselves(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, ends in these very tokens."""
-        parts, n_left, rank_of = [*left, *right], len(left), self._ranks.get
-        ranks = [rank_of(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-        while (lowest := min(ranks, default=math.inf)) < math.inf:
-            at = ranks.index(lowest)
-            if at == n_left - 1:
-                return False
-            n_left -= at < n_left
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], math.inf)
-        return n_left <= 1 and len(parts) == n_left + 1
-
 
 def encode_documents(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``(doc_id, ids)`` for every row: the ids of each match of the pattern, without special tokens.
@@ -141,3 +125,21 @@ def token_round_trip(spark: SparkSession, source: str, *, tokenizer_dir: str | N
         "sha2(ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def _merge_into_themselves(vocabulary: dict[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank and then leftmost first, ends in these very tokens."""
+    parts, n_left, rank_of = [*left, *right], len(left), vocabulary.get
+    ranks = [rank_of(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+    while (lowest := min(ranks, default=math.inf)) < math.inf:
+        at = ranks.index(lowest)
+        if at == n_left - 1:
+            return False
+        n_left -= at < n_left
+        parts[at] += parts.pop(at + 1)
+        del ranks[at]
+        if at > 0:
+            ranks[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
+        if at < len(ranks):
+            ranks[at] = rank_of(parts[at] + parts[at + 1], math.inf)
+    return n_left <= 1 and len(parts) == n_left + 1

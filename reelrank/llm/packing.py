@@ -65,13 +65,13 @@ class Encoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._is_plain = not settings["normalizer"] and plain.items() <= (settings["pre_tokenizer"] or {}).items()
         self._added_tokens = [token["content"] for token in settings["added_tokens"]]
-        self._memo = ChunkMemo(self._encode_chunks)
+        self._memo = ChunkMemo()
 
     def __call__(self, texts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         uncut = np.full(len(texts), not self._is_plain)
         for token in self._added_tokens:
             uncut |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-        return self._memo.encode(texts, uncut)
+        return self._memo.encode(texts, uncut, self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]

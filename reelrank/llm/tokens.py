@@ -18,11 +18,13 @@ from reelrank.llm.batches import binary_array, bounds_of, flat_bytes
 
 TOKEN = np.dtype("<u4")
 
+ChunkTokenizer = Callable[[list[str]], list[list[int]]]
+
 # The usual pattern of byte-level vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The slots of a worker's memo, which take 64 bytes each: a chunk and its ids, both with their lengths.
-MEMO_SLOTS = 2**21
+MEMO_SLOTS = 2**20
 
 _CHUNK_BYTES, _IDS_BYTES = 24, 40
 _CHUNKS_AT_ONCE = 1024
@@ -45,26 +47,25 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 class ChunkMemo:
-    """Encodes texts chunk by chunk, and asks its tokenizer only for the chunks that it has not seen lately.
+    """Encodes texts chunk by chunk, and asks the tokenizer only for the chunks that it has not seen lately.
 
     Texts are cut only where ``SPLIT_PATTERN`` cuts them whatever surrounds the place, so the ids are
     those of the whole text: between an ASCII letter and another kind of ASCII character, and in
     front of a space that no white space follows.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]):
-        self._encode_chunks = encode_chunks
+    def __init__(self):
         self._slots = np.zeros((MEMO_SLOTS, _CHUNK_BYTES + _IDS_BYTES), np.uint8)
 
-    def encode(self, texts: pa.LargeBinaryArray, uncut: np.ndarray) -> pa.LargeBinaryArray:
+    def encode(self, texts: pa.LargeBinaryArray, uncut: np.ndarray, tokenize: ChunkTokenizer) -> pa.LargeBinaryArray:
         """The ids of each text. Texts flagged as ``uncut`` go to the tokenizer in one piece."""
         data, bounds = flat_bytes(texts)
         cuts = _safe_cuts(data, bounds, uncut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(chunks.dictionary, tokenize).take(chunks.indices))
         return binary_array(ids, id_bounds[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+    def _ids_of(self, chunks: pa.Array, tokenize: ChunkTokenizer) -> pa.Array:
         """A chunk's hash names the one slot that it may be in. If it is not, and is short, it takes the slot over."""
         keys, is_short = _as_rows(chunks, _CHUNK_BYTES)
         slots = (keys.view(np.uint64) @ _MIXERS >> 40) % len(self._slots)
@@ -72,17 +73,18 @@ class ChunkMemo:
         known = is_short & (found[:, :_CHUNK_BYTES] == keys).all(axis=1)
         hits, unseen = np.flatnonzero(known), np.flatnonzero(~known)
 
-        fresh = self._encoded(chunks.take(unseen))
+        fresh = _encoded(chunks.take(unseen), tokenize)
         values, are_few = _as_rows(fresh, _IDS_BYTES)
         fits = is_short[unseen] & are_few
         self._slots[slots[unseen[fits]]] = np.hstack([keys[unseen], values])[fits]
         ids = pa.concat_arrays([_from_rows(found[hits, _CHUNK_BYTES:]), fresh])
         return ids.take(np.argsort(np.concatenate([hits, unseen])))
 
-    def _encoded(self, chunks: pa.Array) -> pa.Array:
-        texts = (chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False))
-        encoded = (ids for group in batched(texts, _CHUNKS_AT_ONCE) for ids in self._encode_chunks(list(group)))
-        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.large_binary())
+
+def _encoded(chunks: pa.Array, tokenize: ChunkTokenizer) -> pa.Array:
+    texts = (chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False))
+    encoded = (ids for group in batched(texts, _CHUNKS_AT_ONCE) for ids in tokenize(list(group)))
+    return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.large_binary())
 
 
 def _as_rows(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
