@@ -73,9 +73,10 @@ def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     ``members`` is ``(doc, group, eligible)``. Among several eligible rows, the lowest key stays.
     """
-    members = materialize(members.select("doc", "group", "eligible").distinct())
+    # Made distinct any earlier, the members would stay partitioned by group, and a large one could not be split.
+    members = materialize(members.select("doc", "group", "eligible"))
     suspects, others = named_in(docs.select(doc_key(), F.struct("*").alias("row")), members)
-    contenders = suspects.join(members, "doc", "left").where("eligible IS NOT FALSE")
+    contenders = suspects.join(members.distinct(), "doc", "left").where("eligible IS NOT FALSE")
     rivals = Window.partitionBy("group", F.when(F.isnull("eligible"), F.col("doc"))).orderBy("doc")
     winners = contenders.withColumn("place", F.row_number().over(rivals)).where("place = 1")
     return others.select("row.*").union(winners.select("row.*"))
