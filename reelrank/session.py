@@ -23,6 +23,8 @@ STARTUP_SETTINGS = {
 # streams in any session that has not chosen otherwise.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Batches for Python lie outside the heap, once on either side.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Parquet skips pages by a list of ids only if the list is no longer than this.
     "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     "spark.sql.streaming.stateStore.providerClass": (
