@@ -6,10 +6,12 @@ There are no biases. An iteration fits all users and then all movies.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import uniform_draw
@@ -17,6 +19,7 @@ from reelrank.functions.vectors import dot_products
 from reelrank.operators.least_squares import RatingMatrix, Setting
 from reelrank.operators.prediction import with_vectors
 from reelrank.operators.ratings import split_copies, with_score
+from reelrank.session import side_by_side
 from reelrank.sources.models import FactorModel
 from reelrank.sources.scratch import ScratchTables, materialize
 
@@ -27,6 +30,11 @@ SEED = 1
 
 TUNING_RANKS = (20, 50, 100)
 TUNING_REGS = (0.1, 0.01, 0.001)
+# A grid is fitted in at most this many parts side by side. Each shuffles the ratings again, but fewer vectors.
+MAX_LANES = 3
+
+# From a random start, single precision is as good as double and halves what is shuffled.
+_RANDOM_START_NUMBER = np.float32
 
 
 class Trial(NamedTuple):
@@ -52,7 +60,8 @@ class Progress(NamedTuple):
 
 def train(ratings: DataFrame, setting: Setting, iterations: int, seed: int) -> FactorModel:
     """Fit a model to the ratings with a finite score, from start values that the seed fixes."""
-    model = _alternate(*_started_at_random(_training_rows(ratings), [setting], seed), iterations)
+    matrix = RatingMatrix(_training_rows(ratings), [setting], _RANDOM_START_NUMBER)
+    model = _alternate(matrix, _random_movies(matrix, seed), iterations)
     return model._replace(movies=model.movies.select("mid", "n_ratings", "features"))
 
 
@@ -92,18 +101,34 @@ def convergence(
 
 
 def tune(ratings: DataFrame, settings: Sequence[Setting], iterations: int, seed: int) -> list[Trial]:
-    """Fit all settings together on one random 80% of the ratings and measure them on the rest."""
+    """Fit all settings on one random 80% of the ratings and measure them on the rest."""
     split = materialize(split_copies(with_score(ratings), seed))
     training = split.where("n_train > 0").withColumnRenamed("n_train", "copies")
-    model = _alternate(*_started_at_random(training, settings, seed), iterations, packed=True)
-    predictions = dot_products("user_vector", "movie_vector", [setting.rank for setting in settings], np.float32)
-    scored = with_vectors(split.where("n_test > 0"), model).withColumn("guess", predictions)
-    errors = [f"sqrt(sum(n_test * pow(score - guess[{i}], 2)) / sum(n_test))" for i in range(len(settings))]
-    n_scored, *rmses = scored.selectExpr("ifnull(sum(n_test), 0)", *errors).first()
     n_rows, n_test = split.selectExpr("ifnull(sum(n_train + n_test), 0)", "ifnull(sum(n_test), 0)").first()
-    trials = [Trial(s.rank, s.reg, n_rows, n_test, n_scored, rmse) for s, rmse in zip(settings, rmses)]
-    best = min(trials, key=lambda trial: (trial.rmse or 0, trial.factor_rank, trial.reg))
-    return [trial._replace(is_best=trial is best) for trial in trials]
+    # Dealt by falling rank, the lanes get about equal work, and the first has the longest vectors.
+    by_rank = sorted(settings, key=lambda setting: -setting.rank)
+    lanes = [by_rank[first::MAX_LANES] for first in range(min(MAX_LANES, len(settings)))]
+    matrix = RatingMatrix(training, lanes[0], _RANDOM_START_NUMBER, lanes=len(lanes))
+
+    def measure(lane: list[Setting]) -> list[Trial]:
+        n_scored, *rmses = _test_errors(matrix.for_settings(lane), split.where("n_test > 0"), iterations, seed)
+        return [Trial(s.rank, s.reg, n_rows, n_test, n_scored, rmse) for s, rmse in zip(lane, rmses)]
+
+    measured = side_by_side(ratings.sparkSession, *(partial(measure, lane) for lane in lanes))
+    by_setting = dict(zip(chain(*lanes), chain(*measured)))
+    trials = [by_setting[setting] for setting in settings]
+    best = trials.index(min(trials, key=lambda trial: (trial.rmse or 0, trial.factor_rank, trial.reg)))
+    return [trial._replace(is_best=place == best) for place, trial in enumerate(trials)]
+
+
+def _test_errors(matrix: RatingMatrix, held_out: DataFrame, iterations: int, seed: int) -> Row:
+    """How many held-out ratings a fit of the matrix can score, and then each setting's error on them."""
+    model = _alternate(matrix, _random_movies(matrix, seed), iterations, packed=True)
+    ranks = [setting.rank for setting in matrix.settings]
+    predictions = dot_products("user_vector", "movie_vector", ranks, _RANDOM_START_NUMBER)
+    scored = with_vectors(held_out, model).withColumn("guess", predictions)
+    errors = [f"sqrt(sum(n_test * pow(score - guess[{i}], 2)) / sum(n_test))" for i in range(len(ranks))]
+    return scored.selectExpr("ifnull(sum(n_test), 0)", *errors).first()
 
 
 def _training_rows(ratings: DataFrame) -> DataFrame:
@@ -116,12 +141,11 @@ def _started_from(ratings: DataFrame, movies: DataFrame, setting: Setting) -> tu
     return matrix, matrix.owners("mid").join(movies, "mid")
 
 
-def _started_at_random(rows: DataFrame, settings: Sequence[Setting], seed: int) -> tuple[RatingMatrix, DataFrame]:
-    """From a random start, single precision is as good as double and halves what is shuffled."""
-    matrix = RatingMatrix(rows, settings, np.float32)
-    by_rank = {rank: _start_vector(rank, seed) for rank in {setting.rank for setting in settings}}
-    start = F.concat(*(by_rank[setting.rank] for setting in settings)).cast("array<float>")
-    return matrix, matrix.owners("mid").withColumn("features", start)
+def _random_movies(matrix: RatingMatrix, seed: int) -> DataFrame:
+    """The movies of a matrix with start vectors for each of its settings."""
+    by_rank = {rank: _start_vector(rank, seed) for rank in {setting.rank for setting in matrix.settings}}
+    start = F.concat(*(by_rank[setting.rank] for setting in matrix.settings)).cast("array<float>")
+    return matrix.owners("mid").withColumn("features", start)
 
 
 def _start_vector(rank: int, seed: int) -> Column:

@@ -17,7 +17,7 @@ from reelrank.sources.models import FactorModel
 from reelrank.sources.schemas import RATINGS
 from reelrank.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, query, rows, settings, write_tables
+from tests.support import assert_same_rows, losing_executors, query, rows, settings, write_tables
 
 
 def vectors_of(model_rows: list[tuple], kind: str) -> brute_force.Vectors:
@@ -107,9 +107,18 @@ def test_the_seed_and_not_the_partitioning_decides_the_model(spark, awkward):
     assert rows(training.train(ratings, Setting(4, 0.1), 2, seed=2).movies) != rows(first)
 
 
-def test_tuning_in_one_pass_equals_separate_fits_on_the_training_rows(spark, awkward):
+def test_lost_executors_do_not_change_the_model(spark, sample):
+    ratings = Warehouse(spark, sample).read(RATINGS)
+    with losing_executors(spark):
+        recovered = training.train(ratings, Setting(4, 0.1), 2, seed=1)
+    assert_same_rows(recovered.movies, training.train(ratings, Setting(4, 0.1), 2, seed=1).movies)
+
+
+@pytest.mark.parametrize("lanes", [1, 2])
+def test_tuning_equals_separate_fits_on_the_training_rows(spark, awkward, monkeypatch, lanes):
+    monkeypatch.setattr(training, "MAX_LANES", lanes)
     ratings = Warehouse(spark, awkward).read(RATINGS)
-    grid = [Setting(2, 0.1), Setting(30, 0.001)]
+    grid = [Setting(2, 0.1), Setting(30, 0.001), Setting(4, 0.01)]
     split = split_copies(ratings.where("abs(score) < 99"), seed=5)
     training_rows = split.selectExpr("uid", "mid", "explode(array_repeat(score, int(n_train))) AS score")
     for setting, trial in zip(grid, training.tune(ratings, grid, iterations=2, seed=5)):
