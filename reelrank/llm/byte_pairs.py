@@ -7,11 +7,13 @@ compatible with the one before, and backs up where there is none. No dead end is
 
 import base64
 import math
-from functools import lru_cache, partial
+import sys
+from functools import cached_property, lru_cache, partial
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +64,24 @@ class BytePairCodec:
         return binary_array(text, text_bounds[bounds // TOKEN.itemsize])
 
     def _encode_text(self, text: str) -> list[int]:
-        pieces = (piece.encode().decode("latin-1") for piece in self._pattern.findall(text))
+        pieces = (piece.encode().decode("latin-1") for piece in self._split(text))
         return [self._ranks[token] for piece in pieces for token in self._tokenize(piece)]
 
+    def _split(self, text: str) -> list[str]:
+        masked = text if text.isascii() else text.translate(self._stand_ins)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+    @cached_property
+    def _stand_ins(self) -> dict[int, str]:
+        """A symbol in place of each letter or digit that ``regex`` knows and Arrow does not.
+
+        Arrow and tiktoken both follow Unicode 16, in which later characters are unassigned and so split like symbols.
+        """
+        characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        alphanumerics = pa.array(regex.findall(r"[\p{L}\p{N}]", characters))
+        too_new = alphanumerics.filter(pc.invert(pc.utf8_is_alnum(alphanumerics)))
+        return dict.fromkeys(map(ord, too_new.to_pylist()), "\N{REPLACEMENT CHARACTER}")
+
     def _tokenize(self, piece: str) -> list[str]:
         if piece in self._ranks:
             return [piece]

@@ -1,12 +1,14 @@
 """The backtracking encoder against the tiktoken library, and round trips."""
 
 import base64
+import sys
 import time
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,6 +68,19 @@ def test_any_ranks_even_with_tokens_that_no_merge_reaches(merged, text):
     assert ids[0].as_py() == library_encoder(vocabulary, ".+")(text)
 
 
+def test_every_letter_and_digit_splits_as_in_the_library(codec, library_ids):
+    # A contraction is a piece of its own after a letter or digit, but loses its apostrophe to any other character.
+    alphanumerics = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = "'s".join(alphanumerics)
+    assert sha256(codec.encode(as_binary([text]))[0].as_py()).digest() == sha256(library_ids(text)).digest()
+
+
+def test_groups_in_a_pattern_do_not_shorten_its_matches(vocabulary):
+    pattern, text = r"( ?)(\S+)|\s", "two  words"
+    ids = BytePairCodec(vocabulary, pattern).encode(as_binary([text]))
+    assert ids[0].as_py() == library_encoder(vocabulary, pattern)(text)
+
+
 @pytest.mark.parametrize("unit", ["a", " ", "ab", "=", "日本", "0"])
 def test_one_huge_piece_takes_linear_time(codec, library_ids, unit):
     started = time.process_time()
