@@ -2,42 +2,58 @@
 
 The filters are blocked: a 64-bit hash chooses one 64-bit word and four bits in it. So building one
 is a grouped ``bit_or`` and testing one is a broadcast join, both without Python.
+
+A filter grows with its hashes until it reaches ``word_limit``, which follows from the memory of the
+cluster and not from the data. With 4 hashes per word it stops 99% of the other rows, and with 16
+still over 80%. A fuller filter lets more rows into the shuffle, and results stay the same.
 """
 
+import math
+import re
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 
-# The most rows of a broadcast filter, whatever the data. With 8 million hashes in it, it stops 99% of the others;
-# a fuller filter lets more rows into the shuffle, and results stay the same.
-MAX_WORDS = 2**21
+# A filter takes at most this share of the smallest heap, and a quarter of the largest broadcast that Spark allows.
+HEAP_SHARE = 1 / 16
+MAX_BYTES = 2**31
 
+# Words are broadcast in pages, since a row for each would be mostly overhead. The bytes include that of a page.
+_PAGE_WORDS, _PAGE_BYTES = 32, 384
 _HASHES_PER_WORD = 4
 _BIT_FIELDS = (40, 46, 52, 58)
 
 
 class BloomFilter(NamedTuple):
-    """The non-zero words of a filter as ``(_word, _bits)``: at most ``n_words`` rows."""
+    """A filter of ``n_words`` words as ``(_page, _words)``. Empty pages are left out, and empty words are null."""
 
-    words: DataFrame
+    pages: DataFrame
     n_words: int
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the filter, and those whose hash is surely not. Neither is shuffled."""
-        probed = rows.withColumn("_word", F.pmod(hashed, self.n_words)).join(F.broadcast(self.words), "_word", "left")
-        present = F.col("_bits").bitwiseAND(_mask(hashed)).eqNullSafe(_mask(hashed))
+        page, slot = _place(F.pmod(hashed, self.n_words))
+        probed = rows.withColumn("_page", page).join(F.broadcast(self.pages), "_page", "left")
+        present = F.get("_words", slot).bitwiseAND(_mask(hashed)).eqNullSafe(_mask(hashed))
         return probed.where(present).select(rows.columns), probed.where(~present).select(rows.columns)
 
 
-def filter_of(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
-    """A filter that holds the hash of every row."""
-    n_words = min(rows.count() // _HASHES_PER_WORD + 1, max_words)
-    words = rows.groupBy(F.pmod(hashed, n_words).alias("_word")).agg(F.bit_or(_mask(hashed)).alias("_bits"))
-    return BloomFilter(words, n_words)
+def word_limit(settings: RuntimeConfig | Mapping[str, str]) -> int:
+    """The most words that a filter may have under the memory settings of a session."""
+    heap = min(_size(settings.get(key, "1g"), "m") for key in ("spark.driver.memory", "spark.executor.memory"))
+    results = _size(settings.get("spark.driver.maxResultSize", "1g"), "b") or math.inf
+    return max(int(min(heap * HEAP_SHARE, results / 2, MAX_BYTES)) // _PAGE_BYTES, 1) * _PAGE_WORDS
+
+
+def filter_of(rows: DataFrame, hashed: Column, max_words: int | None = None) -> BloomFilter:
+    """A filter that holds the hash of every row, in at most ``max_words`` words or else the session's limit."""
+    return _folded(rows.select(hashed, _mask(hashed)), _word_count(rows, rows.count(), max_words))
 
 
-def filter_of_repeats(rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
+def filter_of_repeats(rows: DataFrame, hashed: Column, max_words: int | None = None) -> BloomFilter:
     """A filter that holds every hash that two or more rows have.
 
     All hashes go into a filter with a word per row, which stays spread over the cluster. Only its
@@ -45,16 +61,34 @@ def filter_of_repeats(rows: DataFrame, hashed: Column, max_words: int = MAX_WORD
     parity was hit again; if those bits do not explain all hits of a word, the whole word counts.
     """
     n_rows = max(rows.count(), 1)
-    n_words = min(n_rows, max_words)
-    masks = rows.select(F.pmod(hashed, n_rows - n_rows % n_words).alias("word"), _mask(hashed).alias("mask"))
-    tallies = masks.groupBy("word").agg(
+    n_words = _word_count(rows, n_rows, max_words)
+    word = F.pmod(hashed, math.ceil(n_rows / n_words) * n_words)
+    tallies = rows.select(word.alias("word"), _mask(hashed).alias("mask")).groupBy("word").agg(
         F.bit_or("mask").alias("seen"),
         F.expr("bit_or(mask) & ~bit_xor(mask) AS even"),
         F.sum(F.bit_count("mask")).alias("hits"),
     )
     again = tallies.selectExpr("word", "if(hits = bit_count(seen) + bit_count(even), even, seen) AS bits")
-    folded = again.where("bits != 0").groupBy(F.pmod("word", n_words).alias("_word"))
-    return BloomFilter(folded.agg(F.bit_or("bits").alias("_bits")), n_words)
+    return _folded(again.where("bits != 0"), n_words)
+
+
+def _word_count(rows: DataFrame, n_rows: int, max_words: int | None) -> int:
+    return min(n_rows // _HASHES_PER_WORD + 1, max_words or word_limit(rows.sparkSession.conf))
+
+
+def _folded(masks: DataFrame, n_words: int) -> BloomFilter:
+    """The filter of rows that hold a number, whose remainder names a word, and bits to set in that word."""
+    by_word = masks.toDF("number", "bits").groupBy(F.pmod("number", n_words).alias("word"))
+    page, slot = _place(F.col("word"))
+    words = by_word.agg(F.bit_or("bits").alias("bits")).select(page.alias("_page"), slot.alias("slot"), "bits")
+    slots = ", ".join(f"bit_or(bits) FILTER (WHERE slot = {slot})" for slot in range(_PAGE_WORDS))
+    # Grouped ahead of the shuffle, nearly every word would travel in a page of its own.
+    return BloomFilter(words.repartition("_page").groupBy("_page").agg(F.expr(f"array({slots}) AS _words")), n_words)
+
+
+def _place(word: Column) -> tuple[Column, Column]:
+    """The page of a word, and its slot there."""
+    return F.floor(word / _PAGE_WORDS), (word % _PAGE_WORDS).cast("int")
 
 
 def _mask(hashed: Column) -> Column:
@@ -63,3 +97,9 @@ def _mask(hashed: Column) -> Column:
         bit = F.shiftrightunsigned(hashed, field).bitwiseAND(63).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     return mask
+
+
+def _size(setting: str, bare_unit: str) -> int:
+    """The bytes of a size such as ``512m``. A bare number counts in ``bare_unit``."""
+    number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or bare_unit)

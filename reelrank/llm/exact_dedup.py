@@ -10,26 +10,27 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.bloom import MAX_WORDS, filter_of_repeats
+from reelrank.llm.bloom import filter_of_repeats
 from reelrank.llm.corpus import doc_key, one_per_group, read_documents, whole_text
 from reelrank.operators.skew import skew_join
 from reelrank.sources.scratch import materialize
 
 
-def find_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, max_filter_words: int | None = None) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row.
 
     Texts are equal if they differ only in the case of A to Z, and the largest id among them stays.
     A null text equals the empty text, and long texts are compared whole. A null id is the smallest.
     Repeated rows each count in ``group_size`` and share their verdict. Other columns are ignored,
-    and no rows give no rows. ``max_filter_words`` bounds the broadcast and does not affect results.
+    and no rows give no rows. ``max_filter_words`` bounds the broadcast in place of the session's
+    ``bloom.word_limit``, and does not affect results.
     """
     return _grouped(docs, max_filter_words).selectExpr(
         "doc.doc_id", "keep_id", "group_size", "doc.doc_id <=> keep_id AS kept", "lower(hex(digest)) AS text_sha256"
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, max_filter_words: int | None = None) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns; of those that tie on the id, one."""
     copies = _grouped(docs, max_filter_words).where("group_size > 1")
     return one_per_group(docs, copies.selectExpr("doc", "digest AS group", "doc.doc_id <=> keep_id AS eligible"))
@@ -40,7 +41,7 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return find_exact_duplicates(read_documents(spark, source))
 
 
-def _grouped(docs: DataFrame, max_filter_words: int) -> DataFrame:
+def _grouped(docs: DataFrame, max_filter_words: int | None) -> DataFrame:
     """``(doc, digest, keep_id, group_size)`` for every row."""
     digests = materialize(docs.select(doc_key(), F.unhex(F.sha2(_lower_ascii(whole_text()), 256)).alias("digest")))
     hashed = F.xxhash64("digest")

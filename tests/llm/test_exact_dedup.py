@@ -51,3 +51,22 @@ def test_filter_passes_every_repeat_and_few_other_rows(spark, copies):
     n_suspects, n_repeats = suspects.selectExpr("count(*)", "count_if(value < 50)").first()
     assert n_repeats == 50 * copies and n_suspects - n_repeats < 600
     assert others.count() == 20_000 - n_suspects
+
+
+@pytest.mark.parametrize(("hashes_per_word", "stopped"), [(4, 0.99), (16, 0.8)])
+def test_a_full_filter_keeps_its_size_and_stops_the_stated_share(spark, hashes_per_word, stopped):
+    n_held = 3200 * hashes_per_word
+    full = bloom.filter_of(spark.range(n_held), F.xxhash64("id"), max_words=3200)
+    _, others = full.split(spark.range(n_held + 100_000), F.xxhash64("id"))
+    lowest, n_stopped = others.selectExpr("min(id)", "count(*)").first()
+    assert lowest >= n_held and n_stopped > stopped * 100_000 and full.pages.count() == 100
+
+
+@pytest.mark.parametrize(
+    ("own_heap", "executor_heap", "results", "megabytes"),
+    [("1g", "1g", "1g", 64), ("16G", "8192", "0", 512), ("1t", "64gb", "600m", 300), ("64g", "64g", "0", 2048)],
+)
+def test_the_memory_of_the_cluster_bounds_a_filter(own_heap, executor_heap, results, megabytes):
+    keys = "spark.driver.memory", "spark.executor.memory", "spark.driver.maxResultSize"
+    n_words = bloom.word_limit(dict(zip(keys, (own_heap, executor_heap, results))))
+    assert megabytes - 1 < 12 * n_words / 2**20 <= megabytes
