@@ -1,5 +1,7 @@
 """Each stage's decisions reach the next, and every stage takes odd rows."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from reelrank import cli
 from reelrank.llm.__main__ import JOB_MODULES
 from reelrank.llm.packing import standard_pieces
 from tests.llm.corpora import CLASHING_NAMES, documents, odd_documents, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, losing_executors, rows
 
 SURVIVING_IDS = {
     corpus_pipeline.quality_rules: [4, 5, 5, 6, 6, None],
@@ -18,7 +20,8 @@ SURVIVING_IDS = {
 }
 
 
-def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path):
+@pytest.mark.parametrize("cluster", [nullcontext, losing_executors], ids=["stable", "losing executors"])
+def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path, cluster):
     book, passage = prose(1, 20_000), prose(2, 60)
     planted = {
         1: "too short",
@@ -33,7 +36,9 @@ def test_planted_cases_go_and_clean_documents_are_packed(spark, tmp_path):
     documents(spark, planted.items()).write.parquet(str(tmp_path / "documents.parquet"))
     left = {doc_id: planted[doc_id] for doc_id in (3, 4, 6, 8)} | {7: prose(5, 200)}
     expected = standard_pieces(documents(spark, left.items()))
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).select(expected.columns), expected)
+    with cluster(spark):
+        packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert_same_rows(packed.select(expected.columns), expected)
 
 
 @pytest.mark.parametrize("stage", SURVIVING_IDS)
