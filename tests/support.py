@@ -130,6 +130,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
