@@ -18,13 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.functions.numbers import COMPARISON_SCALE, hash_block
 from reelrank.functions.vectors import rounded, split_into_lists, to_matrix
-from reelrank.session import core_count, side_by_side, task_count
+from reelrank.session import core_count, side_by_side
 from reelrank.sources.models import FactorModel
 
 LIST_LENGTH = 20
 
 # The most users, and the most movies, in one tile.
 TILE_SIDE = 200_000
+# About the most scores in one tile, which bounds the time of its task.
+TILE_SCORES = 2**35
 # About the most pairs of a user and a seen movie in one tile.
 TILE_SEEN_PAIRS = 5_000_000
 # How many scores a task holds at a time.
@@ -48,7 +50,9 @@ def top_movies(model: FactorModel, length: int = LIST_LENGTH, seen: DataFrame |
     spark = users.sparkSession
     n_users, n_movies = side_by_side(spark, users.count, movies.count)
     movie_blocks = blocks_for(n_movies)
-    n_tiles = max(core_count(spark), 0 if seen is None else math.ceil(seen.count() / TILE_SEEN_PAIRS))
+    least_tiles = max(n_users * n_movies / TILE_SCORES, 0 if seen is None else seen.count() / TILE_SEEN_PAIRS)
+    cores = core_count(spark)
+    n_tiles = cores * math.ceil(max(least_tiles, blocks_for(n_users) * movie_blocks) / cores)
     user_blocks = max(blocks_for(n_users), math.ceil(n_tiles / movie_blocks))
     grid = {"first_tile": F.lit(0), "user_blocks": F.lit(user_blocks), "movie_blocks": F.lit(movie_blocks)}
     users, movies = tiled(users.withColumns(grid), movies.withColumns(grid))
@@ -57,7 +61,7 @@ def top_movies(model: FactorModel, length: int = LIST_LENGTH, seen: DataFrame |
         tile = hash_block("uid", user_blocks) * movie_blocks + hash_block("mid", movie_blocks)
         seen_in_tile = known.groupBy("uid", tile.alias("tile")).agg(F.collect_list("mid").alias("seen"))
         users = users.join(seen_in_tile, ["uid", "tile"], "left")
-    lists = best_per_tile(users, movies, length)
+    lists = best_per_tile(users, movies, user_blocks * movie_blocks, length)
     return lists if movie_blocks == 1 else merge_lists(lists, length)
 
 
@@ -78,10 +82,9 @@ def tiled(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users.selectExpr(tile, "uid", "features"), movies.selectExpr(tile, "mid", "features")
 
 
-def best_per_tile(users: DataFrame, movies: DataFrame, length: int) -> DataFrame:
-    """``(uid, recs)`` for each user and tile, among that tile's movies."""
-    tasks = task_count(users.sparkSession)
-    user_tiles, movie_tiles = (rows.repartitionById(tasks, "tile").groupBy("tile") for rows in (users, movies))
+def best_per_tile(users: DataFrame, movies: DataFrame, n_tiles: int, length: int) -> DataFrame:
+    """``(uid, recs)`` for each user and tile, among that tile's movies. Every tile is a task of its own."""
+    user_tiles, movie_tiles = (rows.repartitionById(n_tiles, "tile").groupBy("tile") for rows in (users, movies))
 
     def search(users: pa.Table, movies: pa.Table) -> pa.Table:
         return _search_tile(users, movies, length) if len(users) and len(movies) else USER_LISTS.empty_table()
