@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.dates import is_valid_time
 from reelrank.operators.ratings import RATING_COLUMNS
+from reelrank.operators.skew import skew_join
 
 # The scale on which users rate.
 LOWEST_SCORE, HIGHEST_SCORE = 0.5, 5.0
@@ -75,7 +76,7 @@ def bursts(ratings: DataFrame, min_movies: int) -> DataFrame:
     stands for a missing one.
     """
     in_block = Window.partitionBy("uid", "block").orderBy("ts")
-    seconds = _movie_changes(ratings).withColumn("n_movies", F.sum("change").over(in_block))
+    seconds = _movie_changes(ratings, min_movies).withColumn("n_movies", F.sum("change").over(in_block))
     # The minutes that hold a rating end at its own second or at one of the next fifty-nine.
     peaks = seconds.withColumn("peak", F.max("n_movies").over(in_block.rangeBetween(0, BURST_SECONDS - 1)))
     hasty = peaks.where(f"n > 0 AND peak >= {min_movies}").withColumn("before", F.lag("ts").over(in_block))
@@ -87,13 +88,16 @@ def bursts(ratings: DataFrame, min_movies: int) -> DataFrame:
     return ratings.groupBy("uid").agg(F.count("*").alias("n_ratings")).join(users, "uid")
 
 
-def _movie_changes(ratings: DataFrame) -> DataFrame:
+def _movie_changes(ratings: DataFrame, min_movies: int) -> DataFrame:
     """``(uid, block, ts, n, change)``: a second's ratings, and how the distinct movies of the last minute change.
 
     Blocks overlap by the minutes that their own seconds depend on, so a robot is split by time and by movie.
+    A block with fewer than ``min_movies`` ratings cannot hold a burst and is not traced.
     """
     nearby = f"sequence((ts - {BURST_SECONDS}) div {BLOCK_SECONDS}, (ts + {2 * BURST_SECONDS}) div {BLOCK_SECONDS})"
     dated = ratings.where(is_valid_time("ts") & (F.col("ts") > 0)).withColumn("block", F.explode(F.expr(nearby)))
+    busy = dated.groupBy("uid", "block").count().where(F.col("count") >= min_movies)
+    dated = skew_join(dated, busy, ["uid", "block"], "left_semi")
     of_movie = Window.partitionBy("uid", "block", "mid").orderBy("ts")
     sightings = dated.groupBy("uid", "block", "mid", "ts").count().withColumn("next", F.lead("ts").over(of_movie))
     comes_and_goes = f"stack(2, ts, count, 1, least(ts + {BURST_SECONDS}, next), 0L, -1) AS (ts, n, change)"
