@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import prediction, skew
+from reelrank.session import small_frame
 from reelrank.sources.models import FactorModel
 from tests.support import rows, settings
 
@@ -22,3 +23,22 @@ def test_the_rows_of_a_hot_key_get_their_vectors_in_many_tasks(spark, monkeypatc
         per_task = rows(predicted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right)))
     _, sizes, right = zip(*per_task)
     assert sum(sizes) == sum(right) == 8000 and max(sizes) < 2000
+
+
+def test_more_pairs_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(prediction, "BLOCK_PREDICTIONS", 250, raising=False)
+    pairs = spark.range(8000).selectExpr("id AS uid", "id % 100 AS mid")
+    vectors = spark.range(8000).selectExpr("id", "array(double(id))")
+    predicted = prediction.predict(pairs, FactorModel(vectors.toDF("uid", "features"), vectors.toDF("mid", "features")))
+    right = predicted.where("prediction = uid * mid")
+    sizes = [size for _, size in rows(right.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 8000 and max(sizes) < 400
+
+
+@pytest.mark.parametrize("keep_cold", [False, True])
+def test_null_and_repeated_ids_are_matched_as_in_a_join(spark, keep_cold):
+    pairs = small_frame(spark, [(1, 1), (1, 1), (1, 2), (None, 1), (1, None), (2, 1)], "uid bigint, mid bigint")
+    users = small_frame(spark, [(1, [2.0]), (None, [9.0])], "uid bigint, features array<float>")
+    movies = small_frame(spark, [(1, [3.0]), (2, [4.0]), (2, [5.0])], "mid bigint, features array<double>")
+    warm, cold = [(1, 1, 6.0), (1, 1, 6.0), (1, 2, 8.0), (1, 2, 10.0)], [(None, 1, None), (1, None, None), (2, 1, None)]
+    assert rows(prediction.predict(pairs, FactorModel(users, movies), keep_cold)) == rows(warm + cold * keep_cold)
