@@ -41,19 +41,26 @@ USER_LISTS = pa.schema(
 )
 
 
-def top_movies(model: FactorModel, length: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
+def top_movies(
+    model: FactorModel,
+    length: int = LIST_LENGTH,
+    seen: DataFrame | None = None,
+    above: float = 0.0,
+    tile_side: int | None = None,
+) -> DataFrame:
     """``(uid, recs)``: each user's movies with the highest positive predictions, if there are any.
 
     ``seen`` holds distinct ``(uid, mid)`` pairs that are left out before the list is cut.
+    Only scores ``above`` a threshold leave a tile; if those are few, a smaller ``tile_side`` costs little.
     """
     users, movies = model.users.select("uid", "features"), model.movies.select("mid", "features")
     spark = users.sparkSession
     n_users, n_movies = side_by_side(spark, users.count, movies.count)
-    movie_blocks = blocks_for(n_movies)
+    least_user_blocks, movie_blocks = blocks_for(n_users, tile_side), blocks_for(n_movies, tile_side)
     least_tiles = max(n_users * n_movies / TILE_SCORES, 0 if seen is None else seen.count() / TILE_SEEN_PAIRS)
     cores = core_count(spark)
-    n_tiles = cores * math.ceil(max(least_tiles, blocks_for(n_users) * movie_blocks) / cores)
-    user_blocks = max(blocks_for(n_users), math.ceil(n_tiles / movie_blocks))
+    n_tiles = cores * math.ceil(max(least_tiles, least_user_blocks * movie_blocks) / cores)
+    user_blocks = max(least_user_blocks, math.ceil(n_tiles / movie_blocks))
     grid = {"first_tile": F.lit(0), "user_blocks": F.lit(user_blocks), "movie_blocks": F.lit(movie_blocks)}
     users, movies = tiled(users.withColumns(grid), movies.withColumns(grid))
     if seen is not None:
@@ -61,12 +68,12 @@ def top_movies(model: FactorModel, length: int = LIST_LENGTH, seen: DataFrame |
         tile = hash_block("uid", user_blocks) * movie_blocks + hash_block("mid", movie_blocks)
         seen_in_tile = known.groupBy("uid", tile.alias("tile")).agg(F.collect_list("mid").alias("seen"))
         users = users.join(seen_in_tile, ["uid", "tile"], "left")
-    lists = best_per_tile(users, movies, user_blocks * movie_blocks, length)
+    lists = best_per_tile(users, movies, user_blocks * movie_blocks, length, above)
     return lists if movie_blocks == 1 else merge_lists(lists, length)
 
 
-def blocks_for(n_vectors: int) -> int:
-    return max(math.ceil(n_vectors / TILE_SIDE), 1)
+def blocks_for(n_vectors: int, side: int | None = None) -> int:
+    return max(math.ceil(n_vectors / min(side or TILE_SIDE, TILE_SIDE)), 1)
 
 
 def tiled(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,12 +89,12 @@ def tiled(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users.selectExpr(tile, "uid", "features"), movies.selectExpr(tile, "mid", "features")
 
 
-def best_per_tile(users: DataFrame, movies: DataFrame, n_tiles: int, length: int) -> DataFrame:
+def best_per_tile(users: DataFrame, movies: DataFrame, n_tiles: int, length: int, above: float = 0.0) -> DataFrame:
     """``(uid, recs)`` for each user and tile, among that tile's movies. Every tile is a task of its own."""
     user_tiles, movie_tiles = (rows.repartitionById(n_tiles, "tile").groupBy("tile") for rows in (users, movies))
 
     def search(users: pa.Table, movies: pa.Table) -> pa.Table:
-        return _search_tile(users, movies, length) if len(users) and len(movies) else USER_LISTS.empty_table()
+        return _search_tile(users, movies, length, above) if len(users) and len(movies) else USER_LISTS.empty_table()
 
     return user_tiles.cogroup(movie_tiles).applyInArrow(search, from_arrow_schema(USER_LISTS))
 
@@ -126,7 +133,7 @@ def place_in_run(values: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * (np.diff(values, prepend=values[:1]) != 0))
 
 
-def _search_tile(users: pa.Table, movies: pa.Table, length: int) -> pa.Table:
+def _search_tile(users: pa.Table, movies: pa.Table, length: int, above: float = 0.0) -> pa.Table:
     movies = movies.sort_by("mid")
     mids, movie_vectors = movies["mid"].to_numpy(), to_matrix(movies["features"])
     seen_rows, seen_mids = _seen_pairs(users)
@@ -137,14 +144,15 @@ def _search_tile(users: pa.Table, movies: pa.Table, length: int) -> pa.Table:
     contending = np.isin(seen_mids, mids)
     seen_rows, seen_columns = seen_rows[contending], np.searchsorted(mids, seen_mids[contending])
 
-    screen, found = _Screen(movie_vectors, length), [USER_LISTS.empty_table()]
+    screen, found = _Screen(movie_vectors, length, above), [USER_LISTS.empty_table()]
     for start in range(0, len(users), SLAB_USERS):
         slab = users.slice(start, SLAB_USERS)
         user_vectors, parts = to_matrix(slab["features"]), []
         seen = slice(*np.searchsorted(seen_rows, [start, start + SLAB_USERS]))
         for rows, columns in screen.contenders(user_vectors, seen_rows[seen] - start, seen_columns[seen]):
             scores = np.vecdot(user_vectors[rows], movie_vectors[columns])
-            parts.append(best_entries(rows, mids[columns], scores, length))
+            kept = rounded(scores) > above
+            parts.append(best_entries(rows[kept], mids[columns[kept]], scores[kept], length))
         if parts:
             found.append(user_lists(slab, *best_entries(*map(np.concatenate, zip(*parts)), length)))
     return pa.concat_tables(found)
@@ -153,8 +161,8 @@ def _search_tile(users: pa.Table, movies: pa.Table, length: int) -> pa.Table:
 class _Screen:
     """Movie vectors in single precision, scaled to length 1 at most, in groups with a bound on their scores' error."""
 
-    def __init__(self, vectors: np.ndarray, length: int):
-        self._length, (self._n_movies, rank) = length, vectors.shape
+    def __init__(self, vectors: np.ndarray, length: int, above: float = 0.0):
+        self._length, self._above, (self._n_movies, rank) = length, above, vectors.shape
         self._size = min(max(self._n_movies // (32 * max(length, 1)), 1), GROUP_MOVIES)
         norms, single = np.sqrt(np.vecdot(vectors, vectors)), np.finfo(np.float32)
         self._scale = norms.max() or 1.0
@@ -171,8 +179,9 @@ class _Screen:
         divisors = np.where(norms > 0, norms, 1)
         units = (users / divisors[:, None]).astype(np.float32)
         peaks = self._peaks(units, seen_rows, seen_columns)
-        # Scores just below the assured one may still tie with it at nine decimals.
-        floors = np.maximum(self._assured(peaks) - 2 / COMPARISON_SCALE / divisors / self._scale, 0)
+        needed = np.maximum(self._assured(peaks), self._above / divisors / self._scale)
+        # Scores just below the needed one may still tie with it at nine decimals.
+        floors = np.maximum(needed - 2 / COMPARISON_SCALE / divisors / self._scale, 0)
         floors = np.where(norms > 0, floors, np.inf).astype(np.float32)
         peaks += self._errors[:, None]
         promising = np.flatnonzero(peaks >= floors)

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import rounded, to_lists
-from reelrank.operators import top_movies
+from reelrank.functions.vectors import rounded, to_lists, unit_rows
+from reelrank.operators import dense_similarity, top_movies
 from reelrank.sources.models import FactorModel
 from tests.support import rows
 
@@ -51,3 +51,23 @@ def test_more_scores_make_more_tasks_and_not_longer_ones(spark, monkeypatch):
     lists = top_movies.top_movies(FactorModel(users, movies))
     per_task = [n_lists for _, n_lists in rows(lists.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 3200 and max(per_task) < 150
+
+
+def test_the_closest_movies_are_found_in_small_tiles_that_pass_on_only_similar_ones(spark, monkeypatch):
+    vectors = np.random.default_rng(3).standard_normal((200, 8))
+    movies = spark.createDataFrame(pa.table({"mid": range(len(vectors)), "features": to_lists(vectors)}))
+    best_per_tile, sides, lowest = top_movies.best_per_tile, [], []
+
+    def watched(*arguments):
+        lists = best_per_tile(*arguments)
+        sides.extend(size for side in arguments[:2] for _, size in rows(side.groupBy("tile").count()))
+        lowest.append(lists.selectExpr("min(array_min(recs.score))").first()[0])
+        return lists
+
+    monkeypatch.setattr(dense_similarity, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(top_movies, "best_per_tile", watched)
+    lists = rows(dense_similarity.closest_movies(movies, 0.6, 5).select("mid", F.col("recs.mid").alias("others")))
+    cosines = unit_rows(vectors) @ unit_rows(vectors).T
+    heads = [[other for other in np.argsort(-row)[1:6] if row[other] > 0.6] for row in cosines]
+    assert lists == [(mid, tuple(others)) for mid, others in enumerate(heads) if others]
+    assert max(sides) < 75 and min(lowest) > 0.6
