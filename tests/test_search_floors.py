@@ -81,6 +81,7 @@ def test_floors_lose_no_unseen_entry(spark, early_floors, kind):
     ("job", "sql"),
     [
         (scoring.unseen_recs_with_fallback, scoring_sql.UNSEEN_LISTS),
+        (scoring.factor_movie_exposure, scoring_sql.EXPOSURE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -89,3 +90,15 @@ def test_results_are_the_same_with_floors(spark, awkward, searches, monkeypatch,
         monkeypatch.setattr(top_movies, name, value, raising=False)
     assert_matches_sql(job(spark, awkward), awkward, sql)
     assert not searches[-1][0].where("floor > 0").isEmpty()
+
+
+def test_similar_users_share_tiles_but_equal_ones_do_not_crowd_one(spark, early_floors, searches, monkeypatch):
+    monkeypatch.setattr(top_movies, "core_count", lambda spark: 8)
+    users, movies = tastes(4000, 600)
+    users[::2] = users[0]
+    top_movies.top_movies(model_of(spark, users, movies), 5)
+    placed = searches[-1][0].toArrow()
+    tiles, uids = placed["tile"].to_numpy(), placed["uid"].to_numpy()
+    members = [users[uids[tiles == tile]] for tile in range(8)]
+    assert max(map(len, members)) < 1.5 * len(users) / 8
+    assert sum(len(some) * some.var(axis=0).sum() for some in members) < 0.75 * len(users) * users.var(axis=0).sum()
