@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelrank.functions.score_bounds import Outline, close_groups
 from reelrank.functions.vectors import rounded, to_lists
 from reelrank.operators import top_movies
 from reelrank.operators.ranking import flatten
@@ -82,6 +83,7 @@ def test_floors_lose_no_unseen_entry(spark, early_floors, kind):
     [
         (scoring.unseen_recs_with_fallback, scoring_sql.UNSEEN_LISTS),
         (scoring.factor_movie_exposure, scoring_sql.EXPOSURE),
+        (scoring.factor_user_recs, scoring_sql.USER_LISTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -102,3 +104,15 @@ def test_similar_users_share_tiles_but_equal_ones_do_not_crowd_one(spark, early_
     members = [users[uids[tiles == tile]] for tile in range(8)]
     assert max(map(len, members)) < 1.5 * len(users) / 8
     assert sum(len(some) * some.var(axis=0).sum() for some in members) < 0.75 * len(users) * users.var(axis=0).sum()
+
+
+def test_the_share_of_scored_pairs_falls_as_the_model_grows():
+    shares = []
+    for size in (2000, 16_000):
+        users, movies = tastes(size, size)
+        floors = np.concatenate([np.partition(some @ movies.T, -5)[:, -5].copy() for some in np.split(users, 100)])
+        outline = Outline(users, movies)
+        points = outline.points(users, floors)
+        scored = sum(len(group) * len(outline.in_reach(points[group])) for group in close_groups(points, 128))
+        shares.append(scored / size**2)
+    assert shares[1] < shares[0] / 2 < 0.25
