@@ -116,3 +116,22 @@ def test_the_share_of_scored_pairs_falls_as_the_model_grows():
         scored = sum(len(group) * len(outline.in_reach(points[group])) for group in close_groups(points, 128))
         shares.append(scored / size**2)
     assert shares[1] < shares[0] / 2 < 0.25
+
+
+def test_most_movies_in_reach_are_ruled_out_without_their_whole_vectors():
+    random, fetched = np.random.default_rng(6), []
+    users = random.standard_normal((128, 50)) * np.r_[[0.3] * 3, [0.03] * 47] + np.eye(50)[3]
+    movies = random.standard_normal((20_000, 50))
+    scores = users @ movies.T
+    floors = np.sort(scores, axis=1)[:, -5]
+
+    class Watched(np.ndarray):
+        def take(self, places, axis):
+            fetched.append(places.size)
+            return np.asarray(self).take(places, axis)
+
+    sieve = top_movies._Sieve(movies, users)
+    sieve._movies = sieve._movies.view(Watched)
+    points = sieve.outline.points(users, floors)
+    assert set(zip(*sieve.reaching(users, floors, points))) >= set(zip(*np.nonzero(scores >= floors[:, None])))
+    assert 0 < sum(fetched) < len(sieve.outline.in_reach(points)) / 2
