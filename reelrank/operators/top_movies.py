@@ -124,22 +124,36 @@ def best_per_tile(users: DataFrame, movies: DataFrame, n_tiles: int, length: int
 
 
 def merge_lists(lists: DataFrame, length: int) -> DataFrame:
-    """One list per user from the lists of several tiles."""
+    """One list per user from the lists of several tiles, which are merged as they stream past in order of user."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = USER_LISTS.empty_table()
         for batch in batches:
-            rows = batch["recs"].value_parent_indices().to_numpy()
-            mids, scores = (field.to_numpy() for field in batch["recs"].flatten().flatten())
-            yield from user_lists(batch, *best_entries(rows, mids, scores, length)).to_batches()
+            parts = pa.concat_tables([last, pa.table(batch).cast(USER_LISTS)])
+            uids, recs = (column.combine_chunks() for column in parts.columns)
+            users = uids.dictionary_encode(null_encoding="encode")
+            rows = users.indices.take(recs.value_parent_indices()).to_numpy()
+            mids, scores = (field.to_numpy() for field in recs.flatten().flatten())
+            merged = user_lists(pa.table({"uid": users.dictionary}), *best_entries(rows, mids, scores, length))
+            # The last user's lists may continue in the next batch.
+            n_done = max(len(merged) - 1, 0)
+            yield from merged.slice(0, n_done).to_batches()
+            last = merged.slice(n_done)
+        yield from last.to_batches()
 
-    joined = lists.repartition("uid").groupBy("uid").agg(F.flatten(F.collect_list("recs")).alias("recs"))
-    return joined.mapInArrow(cut, from_arrow_schema(USER_LISTS))
+    return lists.repartition("uid").sortWithinPartitions("uid").mapInArrow(merge, from_arrow_schema(USER_LISTS))
 
 
 def best_entries(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, length: int) -> list[np.ndarray]:
     """The entries with each row's best positive scores, by rising row and best first; lower items win ties."""
     compared = rounded(scores)
-    order = np.lexsort((items, -compared, rows))
+    # Sorting by three keys is slow, and only ties need the third. Small integers sort in linear time.
+    order = np.argsort(-compared)
+    order = order[np.argsort(rows.astype(np.min_scalar_type(rows.max(initial=0)))[order], kind="stable")]
+    ties = np.flatnonzero(compared[order[1:]] == compared[order[:-1]])
+    places = np.union1d(ties, ties + 1)
+    tied = order[places]
+    order[places] = tied[np.lexsort((items[tied], -compared[tied], rows[tied]))]
     best = order[(place_in_run(rows[order]) < length) & (compared[order] > 0)]
     return [rows[best], items[best], scores[best]]
 
@@ -207,8 +221,9 @@ def _search_tile(users: pa.Table, movies: pa.Table, length: int, above: float =
             scores = np.vecdot(user_vectors[rows], movie_vectors[columns])
             kept = rounded(scores) > above
             parts.append(best_entries(rows[kept], mids[columns[kept]], scores[kept], length))
-        if parts:
-            found.append(user_lists(slab, *best_entries(*map(np.concatenate, zip(*parts)), length)))
+        if len(parts) > 1:
+            parts = [best_entries(*map(np.concatenate, zip(*parts)), length)]
+        found += [user_lists(slab, *entries) for entries in parts]
     return pa.concat_tables(found)
 
 

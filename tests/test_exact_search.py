@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import rounded, to_lists, unit_rows
 from reelrank.operators import dense_similarity, top_movies
 from reelrank.sources.models import FactorModel
-from tests.support import rows
+from tests.support import final_plan, rows, settings
 
 NOTHING = np.empty(0, np.int64)
 
@@ -71,3 +71,17 @@ def test_the_closest_movies_are_found_in_small_tiles_that_pass_on_only_similar_o
     heads = [[other for other in np.argsort(-row)[1:6] if row[other] > 0.6] for row in cosines]
     assert lists == [(mid, tuple(others)) for mid, others in enumerate(heads) if others]
     assert max(sides) < 75 and min(lowest) > 0.6
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_the_lists_of_tiles_are_merged_across_batches_without_gathering_them(spark, batch_rows):
+    scores = np.random.default_rng(4).integers(-1, 5, (20, 12)).astype(float)
+    scores[3] = 0
+    entries = {uid or None: list(enumerate(row)) for uid, row in enumerate(scores.tolist())}
+    parts = [{"uid": uid, "recs": recs[tile::3]} for tile in range(3) for uid, recs in entries.items()]
+    lists = spark.createDataFrame(pa.Table.from_pylist(parts, top_movies.USER_LISTS))
+    best = {uid: sorted((e for e in recs if e[1] > 0), key=lambda e: -e[1])[:5] for uid, recs in entries.items()}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        merged = top_movies.merge_lists(lists, 5)
+        assert rows(merged) == rows((uid, recs) for uid, recs in best.items() if recs)
+        assert "Aggregate" not in final_plan(merged)
